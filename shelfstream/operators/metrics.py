@@ -81,6 +81,15 @@ def status_panels_selection() -> Column:
             | (F.col("metric") == ACTIVE_CONTROLLERS))
 
 
+def counter_increase(value: Column, prev: Column) -> Column:
+    """Growth of a counter from ``prev`` to ``value``: the difference, or
+    the new value after a reset (a drop).  NaN compares as IEEE does (never
+    a drop), so a NaN on either side gives NaN, as plain float arithmetic
+    would; Spark alone would order NaN above every number."""
+    drop = ~F.isnan(value) & ~F.isnan(prev) & (value < prev)
+    return F.when(drop, value).otherwise(value - prev)
+
+
 def counter_rates(samples: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Per-second growth of counters over a trailing minute, every 15 s.
 
@@ -98,19 +107,27 @@ def counter_rates(samples: DataFrame, metrics: list[str] | None = None) -> DataF
     deduped = dedup_samples(samples.where(F.col("metric").isin(*metrics)))
     with_prev = with_previous(deduped, keys=SERIES, order=["ts"],
                               segment=[F.floor(F.unix_micros("ts") / HOUR_US)], values=["value"])
-    inc = F.when(F.col("prev_value").isNull(), F.lit(0.0)).when(
-        F.col("value") >= F.col("prev_value"), F.col("value") - F.col("prev_value")).otherwise(F.col("value"))
+    inc = F.when(F.col("prev_value").isNull(), F.lit(0.0)).otherwise(
+        counter_increase(F.col("value"), F.col("prev_value")))
     step_us = STEP_SECONDS * 1_000_000
     first_tick = F.ceil(F.unix_micros("ts") / step_us)
     ticks = F.sequence(first_tick, first_tick + (RATE_WINDOW_SECONDS // STEP_SECONDS - 1))
     spread = with_prev.select(*SERIES, "ts", inc.alias("inc"), F.explode(ticks).alias("_tick"))
+    # NaN increments are counted apart from the finite sum, so that the
+    # window's first increment can be taken out exactly (NaN - NaN is not 0).
+    nan = F.isnan("inc")
     per_tick = spread.groupBy(*SERIES, "_tick").agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-        F.sum("inc").alias("_sum"), F.min_by("inc", "ts").alias("_first_inc"))
+        F.sum(F.when(~nan, F.col("inc")).otherwise(0.0)).alias("_sum"),
+        F.count_if(nan).alias("_nans"),
+        F.min_by("inc", "ts").alias("_first_inc"))
     seconds = (F.unix_micros("_last") - F.unix_micros("_first")) / 1e6
+    first_nan = F.isnan("_first_inc")
+    nans_inside = F.col("_nans") - F.when(first_nan, 1).otherwise(0)
+    total = F.col("_sum") - F.when(first_nan, 0.0).otherwise(F.col("_first_inc"))
+    rate = F.when(nans_inside > 0, F.lit(float("nan"))).otherwise(total / seconds)
     return per_tick.where(F.col("_n") >= 2).select(
-        *SERIES, F.timestamp_seconds(F.col("_tick") * STEP_SECONDS).alias("tick"),
-        ((F.col("_sum") - F.col("_first_inc")) / seconds).alias("rate"))
+        *SERIES, F.timestamp_seconds(F.col("_tick") * STEP_SECONDS).alias("tick"), rate.alias("rate"))
 
 
 def scrape_gaps(samples: DataFrame, max_gap_seconds: float = GAP_SECONDS) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.metrics import (
-    BYTES_IN, BYTES_OUT, RATE_WINDOW_SECONDS, SERIES, STEP_SECONDS, with_label_entries)
+    BYTES_IN, BYTES_OUT, RATE_WINDOW_SECONDS, SERIES, STEP_SECONDS, counter_increase,
+    with_label_entries)
 from shelfstream.sources.sinks import batch_folder
 from shelfstream.streaming.runner import Trigger
 
@@ -28,8 +29,7 @@ def rate_of_window(samples: Column) -> Column:
     n = F.size(d)
 
     def step(i: Column) -> Column:
-        cur, prev = F.get(d, i)["value"], F.get(d, i - 1)["value"]
-        return F.when(cur >= prev, cur - prev).otherwise(cur)
+        return counter_increase(F.get(d, i)["value"], F.get(d, i - 1)["value"])
     total = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
                         lambda acc, i: acc + F.coalesce(step(i), F.lit(0.0)))
     seconds = (F.unix_micros(F.get(d, n - 1)["ts"]) - F.unix_micros(F.get(d, 0)["ts"])) / 1e6

@@ -25,23 +25,21 @@ class Trigger:
         return writer
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait for every query; if one fails, stop the others and raise its error.
 
     A failed query is never left unnoticed while the others keep running.
+    Only the given queries are watched, not every query of the session.
     """
     active = list(queries)
     try:
         while active:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            still = []
-            for q in active:
-                if q.isActive:
-                    still.append(q)
-                elif q.exception() is not None:
-                    raise q.exception()
-            active = still
+            for q in list(active):
+                # awaitTermination raises the query's error if it failed.
+                if q.awaitTermination(poll_seconds) or not q.isActive:
+                    active.remove(q)
+                    if q.exception() is not None:
+                        raise q.exception()
     except BaseException:
         for q in queries:
             if q.isActive:
