@@ -60,6 +60,24 @@ def quarantine(products: DataFrame, requests: DataFrame) -> DataFrame:
     return p.select(*cols).unionByName(r.select(*cols))
 
 
+def split_quarantine(products: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(valid_products, valid_requests, quarantined)``: the messages that
+    continue unchanged, and the quarantine rows with their reason."""
+    p = product_status_column(products)
+    r = requests.withColumn("status", request_status(F.col("value")))
+    cols = ["topic", "partition", "offset", "timestamp", "status", "value"]
+    bad = p.where(F.col("status") != "ok").select(*cols).unionByName(
+        r.where(F.col("status") != "ok").select(*cols))
+    return (p.where(F.col("status") == "ok").drop("status"),
+            r.where(F.col("status") == "ok").drop("status"), bad)
+
+
+def write_quarantine(products: DataFrame, requests: DataFrame, path: str) -> None:
+    """Append the messages that cannot be used as sent to the quarantine table."""
+    _, _, bad = split_quarantine(products, requests)
+    bad.write.mode("append").parquet(path)
+
+
 def feed_quality(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Messages per topic, partition, UTC hour and decode status."""
     p = product_status_column(products.select("topic", "partition", "offset", "timestamp", "value"))

@@ -107,3 +107,21 @@ def broker_alert_notify(spark: SparkSession, folder: str) -> DataFrame:
     eps = alerts.episodes(samples, rules)
     rows = alerts.digest(eps, alerts.last_tick_time(samples))
     return alerts.notifications(rows, alerts.render_alerts(eps, rules), eps)
+
+
+def ingest_job(spark: SparkSession, folder: str, metric_table: str) -> None:
+    """Name, relabel and deduplicate exporter readings and append them to the
+    metric table."""
+    jmx_metric_ingest(spark, folder).write.mode("append").parquet(metric_table)
+
+
+def notify_job(spark: SparkSession, folder: str, digest_table: str, outbox_table: str) -> None:
+    """The monitoring job end to end: evaluate the rules and hold times, write
+    the digest table, then the notification messages to the outbox table."""
+    samples = _samples(spark, folder)
+    rules = _rules(spark, folder)
+    eps = alerts.episodes(samples, rules)
+    alerts.digest(eps, alerts.last_tick_time(samples)).write.mode("overwrite").parquet(digest_table)
+    rows = spark.read.parquet(digest_table)
+    alerts.notifications(rows, alerts.render_alerts(eps, rules), eps) \
+        .write.mode("overwrite").parquet(outbox_table)

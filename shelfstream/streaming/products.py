@@ -126,3 +126,36 @@ def start_resend_dedup(spark: SparkSession, records: DataFrame, output_path: str
 def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
     written = read_parquet_or_none(spark, root) if batch_id > 0 else None
     return written.where(F.col("batch") < batch_id) if written is not None else None
+
+
+def start_current_upsert(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
+                         trigger: Trigger = Trigger()):
+    """Merge every micro-batch into the current-state product table.
+
+    Each micro-batch writes, into its own ``changes/batch=<id>`` folder, the
+    latest usable message of every product it carries; the table is the
+    merge of all change folders (``read_current``), where per product the
+    greatest (partition, offset) wins.  Writing costs the size of the
+    micro-batch, not of the table; replaying a micro-batch or rerunning over
+    the same messages leaves the table unchanged.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        decoded = products.decode_products(batch, keep=("partition", "offset", "timestamp"))
+        products.current_products(decoded).write.mode("overwrite").parquet(
+            batch_folder(f"{table_path}/changes", batch_id))
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return trigger.apply(writer).start()
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-state table: changes merged, one row per product_id."""
+    changes = spark.read.parquet(f"{table_path}/changes").drop("batch")
+    cols = [c for c in changes.columns if c != "product_id"]
+    merged = changes.groupBy("product_id").agg(F.max_by(
+        F.struct(*cols), F.struct("src_partition", "src_offset")).alias("_s"))
+    return merged.select("product_id", "_s.*")
+
+
+def compact_current(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
+    """Write the merged table once, for readers that want a plain snapshot."""
+    read_current(spark, table_path).write.mode("overwrite").parquet(snapshot_path)

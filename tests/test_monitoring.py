@@ -109,3 +109,12 @@ def test_digest_and_notifications_end_to_end(spark):
     msgs = sorted((r.status, r.message) for r in notes)
     assert msgs[0] == ("firing", "\U0001F525 [FIRING] KafkaBrokerDown\nBroker down (b1)\nb1 value 0")
     assert msgs[1][1].startswith("✅ [RESOLVED] KafkaBrokerDown\n")
+
+
+def test_notify_job_writes_digest_and_outbox(spark, sf001, scratch):
+    from shelfstream.plans import monitoring
+    monitoring.notify_job(spark, sf001, f"{scratch}/digest", f"{scratch}/outbox")
+    digest = spark.read.parquet(f"{scratch}/digest")
+    outbox = spark.read.parquet(f"{scratch}/outbox")
+    listed = digest.selectExpr("size(firing) + size(resolved) AS n").groupBy().sum("n").first()[0]
+    assert outbox.count() == listed > 0

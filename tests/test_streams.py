@@ -199,3 +199,20 @@ def test_metric_streams_equal_batch(spark, sf001, scratch):
 
 def test_schema_of_record_stream(spark, scratch):
     assert record_stream(spark, scratch).schema == RECORD
+
+
+def test_current_upsert_stream_restart(spark, sf001, scratch, product_parts):
+    for p in product_parts[:2]:
+        release(p)
+
+    def start():
+        return product_streams.start_current_upsert(
+            spark, record_stream(spark, f"{scratch}/in"), f"{scratch}/current", f"{scratch}/ckpt")
+    run(spark, start)
+    release(product_parts[2])
+    run(spark, start)
+    got = product_streams.read_current(spark, f"{scratch}/current")
+    decoded = products.decode_products(spark.read.parquet(f"{sf001}/product_records.parquet"),
+                                       keep=("partition", "offset", "timestamp"))
+    expected = products.current_products(decoded)
+    assert bag(got.collect(), expected.columns) == bag(expected.collect(), expected.columns)
