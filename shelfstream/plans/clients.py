@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import products, recommend, requests, search
 from shelfstream.plans.shop import product_documents
+from shelfstream.session import checkpoint_root
 from shelfstream.sources.tables import BANNED_PRODUCTS, PRODUCT_RECORDS, REQUEST_RECORDS, read_table
 
 
@@ -79,9 +80,13 @@ def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _recommendable(spark: SparkSession, folder: str) -> DataFrame:
     decoded = products.decode_products(read_table(spark, folder, PRODUCT_RECORDS),
+                                       fields=["product_id", "name", "category", "stock"],
                                        keep=("partition", "offset", "timestamp"))
     current = products.current_products(decoded)
-    return recommend.recommendable_products(current, read_table(spark, folder, BANNED_PRODUCTS))
+    # One row per product, read three times by the recommender: written once.
+    checkpoint_root(spark)
+    return recommend.recommendable_products(
+        current, read_table(spark, folder, BANNED_PRODUCTS)).checkpoint(eager=True)
 
 
 def user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +101,9 @@ def client_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommendation_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user product ranking learned with implicit-feedback ALS."""
+    """Per-user product ranking learned with implicit-feedback ALS from the
+    products each user's searches show (the ranked search's top ten)."""
     ok = requests.ok_requests(_decoded(spark, folder)).where(F.col("user_id").isNotNull())
-    return recommend.recommendation_model(ok, _recommendable(spark, folder))
+    checkpoint_root(spark)
+    results = product_ranked_search(spark, folder).select("query", "product_id").checkpoint(eager=True)
+    return recommend.recommendation_model(ok, results)

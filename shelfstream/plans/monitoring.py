@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.operators import alerts, metrics
+from shelfstream.session import checkpoint_root
 from shelfstream.sources.tables import ALERT_RULES, JMX_READINGS, METRIC_SAMPLES, read_table
 
 
@@ -93,6 +94,14 @@ def alert_render(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.render_alerts(alert_episodes(spark, folder), _rules(spark, folder))
 
 
+def _saved_episodes(spark: SparkSession, samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Episodes written once to the checkpoint folder: they are read by the
+    digest, the rendering and the message lookup, and are few compared with
+    the samples they come from."""
+    checkpoint_root(spark)
+    return alerts.episodes(samples, rules).checkpoint(eager=True)
+
+
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Grouped notifications per alert name (30 s wait, 5 min interval, 3 h repeat)."""
     samples = _samples(spark, folder)
@@ -104,7 +113,7 @@ def broker_alert_notify(spark: SparkSession, folder: str) -> DataFrame:
     """Notification messages of firing and resolved broker alerts, end to end."""
     samples = _samples(spark, folder)
     rules = _rules(spark, folder)
-    eps = alerts.episodes(samples, rules)
+    eps = _saved_episodes(spark, samples, rules)
     rows = alerts.digest(eps, alerts.last_tick_time(samples))
     return alerts.notifications(rows, alerts.render_alerts(eps, rules), eps)
 
@@ -120,7 +129,7 @@ def notify_job(spark: SparkSession, folder: str, digest_table: str, outbox_table
     the digest table, then the notification messages to the outbox table."""
     samples = _samples(spark, folder)
     rules = _rules(spark, folder)
-    eps = alerts.episodes(samples, rules)
+    eps = _saved_episodes(spark, samples, rules)
     alerts.digest(eps, alerts.last_tick_time(samples)).write.mode("overwrite").parquet(digest_table)
     rows = spark.read.parquet(digest_table)
     alerts.notifications(rows, alerts.render_alerts(eps, rules), eps) \

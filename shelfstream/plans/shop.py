@@ -52,8 +52,12 @@ def banned_product_filter(spark: SparkSession, folder: str) -> DataFrame:
     return moderation.drop_banned_messages(_records(spark, folder), _banned(spark, folder))
 
 
+# Fields the current-state jobs report; the parser skips the rest.
+CURRENT_FIELDS = ["product_id", "name", "price", "category", "brand", "stock", "store_id", "updated_at"]
+
+
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = products.decode_products(_records(spark, folder),
+    decoded = products.decode_products(_records(spark, folder), fields=CURRENT_FIELDS,
                                        keep=("partition", "offset", "timestamp"))
     return products.current_products(decoded)
 

@@ -22,3 +22,24 @@ def test_recommendations(spark):
                                  (4, "p6", "C2", 1), (5, "p4", None, 0)]
     assert sorted(got["u2"]) == [(1, "p4", None, 0), (2, "p3", "C2", 0), (3, "p2", "C1", 0),
                                  (4, "p5", "C3", 0), (5, "p1", "C1", 0)]
+
+
+def test_dense_ids_are_exact_and_stable(spark):
+    from shelfstream.operators.ids import dense_ids
+    df = spark.range(0, 1000, 1, 7).selectExpr("cast(id * 3 as string) AS k")
+    numbered = dense_ids(df, "n")
+    first = {r.k: r.n for r in numbered.collect()}
+    assert sorted(first.values()) == list(range(1000))
+    assert {r.k: r.n for r in numbered.collect()} == first
+
+
+def test_recommendation_model_ranks_products(spark):
+    reqs = spark.createDataFrame(
+        [("search", f"u{i % 7}", q) for i, q in enumerate(["часы", "ремень", "лампа"] * 20)]
+        + [("recommendations", f"u{i}", None) for i in range(7)],
+        "type string, user_id string, norm_query string")
+    results = spark.createDataFrame([("часы", "p1"), ("часы", "p2"), ("ремень", "p3"), ("лампа", "p5")],
+                                    "query string, product_id string")
+    got = recommend.recommendation_model(reqs, results, k=2, max_iter=3).collect()
+    assert {r.user_id for r in got} == {f"u{i}" for i in range(7)}
+    assert all(1 <= r.rank <= 2 and r.product_id in {"p1", "p2", "p3", "p5"} for r in got)
