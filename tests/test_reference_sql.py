@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from helpers import bag
-from shelfstream.plans import clients, monitoring, reference_sql, shop
+from shelfstream.plans import clients, monitoring, reference_sql, shop, streams
 
 TABLES = ["product_records", "request_records", "catalog_files", "banned_products",
           "metric_samples", "jmx_readings", "alert_rules"]
@@ -15,7 +15,7 @@ OPEN_COLUMNS = {"timestamp"}
 
 
 def job(name):
-    for module in (shop, clients, monitoring):
+    for module in (shop, clients, monitoring, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
