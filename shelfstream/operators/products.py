@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstream.functions.payloads import is_json_object, payload_status, utf8_text
+from shelfstream.operators.once import evaluate_once
 from shelfstream.operators.ordered import with_previous
 from shelfstream.schemas import PRODUCT, PRODUCT_FIELDS
 
@@ -48,23 +49,26 @@ def decode_products(records: DataFrame, fields: list[str] | None = None,
         parse_fields += [f for f in ("price", "stock") if f not in parse_fields]
     schema = _schema(parse_fields, corrupt=with_status)
 
-    stage = records.select(*keep, F.col("value").alias("_value"),
-                           utf8_text(F.col("value")).alias("_text"))
-    stage = stage.select(*keep, "_value", "_text",
-                         F.from_json("_text", schema,
-                                     {"columnNameOfCorruptRecord": CORRUPT}).alias("_p"))
+    keep = list(keep)
     if not with_status:
+        stage = evaluate_once(records, keep, {"_p": F.from_json(
+            utf8_text(F.col("value")), schema, {"columnNameOfCorruptRecord": CORRUPT})})
         return stage.select(*keep, *[F.col("_p")[f].alias(f) for f in fields])
 
+    texts = evaluate_once(records, keep, {"_value": F.col("value"), "_text": utf8_text(F.col("value"))})
+    text = F.col("_text")
+    stage = evaluate_once(texts, keep, {
+        "_head": payload_status(F.col("_value"), text), "_text": text,
+        "_p": F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})})
     corrupt = F.col("_p")[CORRUPT]
-    raw = F.when(corrupt.isNotNull(), F.from_json("_text", NUMERIC_AS_TEXT))
-    p = F.col("_p")
+    stage = evaluate_once(stage, [*keep, "_head", "_p"], {
+        "_raw": F.when(F.col("_head").isNull() & corrupt.isNotNull(),
+                       F.from_json("_text", NUMERIC_AS_TEXT))})
+    raw, p = F.col("_raw"), F.col("_p")
     bad = ((raw["price"]["amount"].isNotNull() & p["price"]["amount"].isNull())
            | (raw["stock"]["available"].isNotNull() & p["stock"]["available"].isNull())
            | (raw["stock"]["reserved"].isNotNull() & p["stock"]["reserved"].isNull()))
-    status = F.coalesce(payload_status(F.col("_value"), F.col("_text")),
-                        F.when(corrupt.isNotNull() & bad, F.lit("bad_field")),
-                        F.lit("ok"))
+    status = F.coalesce(F.col("_head"), F.when(corrupt.isNotNull() & bad, F.lit("bad_field")), F.lit("ok"))
     staged = stage.select(*keep, "_p", status.alias("status"))
     usable = F.col("status").isin(*USABLE)
     return staged.select(*keep, "status",

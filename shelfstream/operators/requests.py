@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.payloads import is_json_object
 from shelfstream.functions.text import normalize_query
 from shelfstream.functions.times import iso_utc_text, parse_iso_timestamp
+from shelfstream.operators.once import evaluate_once
 
 REQUEST_FIELDS = "type string, data struct<action: string, query: string, user_id: string>, timestamp string"
 
@@ -30,11 +31,13 @@ def decode_requests(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     ok.  ``type`` is not normalised; ``norm_query`` is the query without
     outer white space, lower-cased.
     """
-    stage = records.select(*keep, request_status(F.col("value")).alias("status"),
-                           F.col("value").cast("string").alias("_text"))
-    stage = stage.select(*keep, "status",
-                         F.when(F.col("status") == "ok",
-                                F.from_json("_text", REQUEST_FIELDS)).alias("_r"))
+    keep = list(keep)
+    # Status and parse are computed once; fields are masked unless ok (a
+    # non-object payload parses to nulls anyway).
+    stage = evaluate_once(records, keep, {
+        "status": request_status(F.col("value")),
+        "_parsed": F.from_json(F.col("value").cast("string"), REQUEST_FIELDS)})
+    stage = stage.withColumn("_r", F.when(F.col("status") == "ok", F.col("_parsed")))
     r = F.col("_r")
     return stage.select(
         *keep, "status",
