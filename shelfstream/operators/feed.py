@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import epoch_millis_json, set_json_field, utf8_text
+from shelfstream.operators.once import evaluate_once
 from shelfstream.operators.products import decode_products
-from shelfstream.operators.requests import request_status
+from shelfstream.operators.requests import with_request_status
 
 DEFAULT_MIRROR_TOPICS = ["products", "client_queries", "recommendations", "filtered_products"]
 
@@ -19,16 +20,16 @@ def stamp_send_time(records: DataFrame, now: Column | None = None,
     JSON values.  Other messages give no row."""
     now = now if now is not None else F.current_timestamp()
     value = set_json_field(utf8_text(F.col("value")), field, epoch_millis_json(now))
-    return records.select("partition", "offset", value.alias("value")).where(
-        F.col("value").isNotNull())
+    stamped = evaluate_once(records, ["partition", "offset"], {"value": value})
+    return stamped.where(F.col("value").isNotNull())
 
 
 def insert_record_timestamp(records: DataFrame, field: str = "@timestamp") -> DataFrame:
     """Copy each message's timestamp into its JSON object payload as ``field``
     (epoch milliseconds, added or replaced).  Non-object payloads give no row."""
     doc = set_json_field(utf8_text(F.col("value")), field, epoch_millis_json(F.col("timestamp")))
-    return records.select("topic", "partition", "offset", "timestamp",
-                          doc.alias("document")).where(F.col("document").isNotNull())
+    docs = evaluate_once(records, ["topic", "partition", "offset", "timestamp"], {"document": doc})
+    return docs.where(F.col("document").isNotNull())
 
 
 def drop_null_values(records: DataFrame) -> DataFrame:
@@ -54,8 +55,7 @@ def quarantine(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Messages of either topic that cannot be used as sent, with the reason
     (the decode status) and the raw payload unchanged."""
     p = product_status_column(products).where(F.col("status") != "ok")
-    r = requests.withColumn("status", request_status(F.col("value"))).where(
-        F.col("status") != "ok")
+    r = with_request_status(requests).where(F.col("status") != "ok")
     cols = ["topic", "partition", "offset", "timestamp", "status", "value"]
     return p.select(*cols).unionByName(r.select(*cols))
 
@@ -64,7 +64,7 @@ def split_quarantine(products: DataFrame, requests: DataFrame) -> tuple[DataFram
     """``(valid_products, valid_requests, quarantined)``: the messages that
     continue unchanged, and the quarantine rows with their reason."""
     p = product_status_column(products)
-    r = requests.withColumn("status", request_status(F.col("value")))
+    r = with_request_status(requests)
     cols = ["topic", "partition", "offset", "timestamp", "status", "value"]
     bad = p.where(F.col("status") != "ok").select(*cols).unionByName(
         r.where(F.col("status") != "ok").select(*cols))
@@ -81,7 +81,7 @@ def write_quarantine(products: DataFrame, requests: DataFrame, path: str) -> Non
 def feed_quality(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Messages per topic, partition, UTC hour and decode status."""
     p = product_status_column(products.select("topic", "partition", "offset", "timestamp", "value"))
-    r = requests.withColumn("status", request_status(F.col("value")))
+    r = with_request_status(requests.select("topic", "partition", "offset", "timestamp", "value"))
     cols = ["topic", "partition", F.date_trunc("hour", F.col("timestamp")).alias("hour"), "status"]
     both = p.select(*cols).unionByName(r.select(*cols))
     return both.groupBy("topic", "partition", "hour", "status").agg(

@@ -23,6 +23,11 @@ def request_status(value: Column) -> Column:
             .otherwise(F.lit("ok")))
 
 
+def with_request_status(records: DataFrame) -> DataFrame:
+    """Request messages with their status as a column, computed once."""
+    return evaluate_once(records, list(records.columns), {"status": request_status(F.col("value"))})
+
+
 def decode_requests(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per request message: status, type, action, query, user_id,
     the raw and parsed event time, and the normalised query.
