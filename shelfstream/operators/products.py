@@ -226,3 +226,38 @@ def object_payloads(records: DataFrame) -> DataFrame:
     """Messages whose payload is a JSON object, with its text as ``_text``."""
     text = utf8_text(F.col("value"))
     return records.withColumn("_text", text).where(is_json_object(F.col("_text")))
+
+
+def send_delays(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per shop and UTC hour of arrival: usable messages, those carrying a
+    send stamp, and the delay from the producer's ``kafka_timestamp`` to the
+    message time (median, 95th percentile and maximum, in milliseconds).
+
+    Negative delays (clock skew) are kept; the quantile sketches merge
+    map-side, so no list of delays is shuffled.
+    """
+    schema = "store_id string, kafka_timestamp long"
+    stage = evaluate_once(records, ["timestamp"], {"_p": F.from_json(utf8_text(F.col("value")), schema),
+                                                   "_obj": is_json_object(utf8_text(F.col("value")))})
+    usable = stage.where(F.col("_obj"))
+    delay = F.unix_millis("timestamp") - F.col("_p.kafka_timestamp")
+    return usable.groupBy(F.col("_p.store_id").alias("store_id"),
+                          F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(delay).alias("stamped"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_ms"),
+        F.percentile_approx(delay, 0.95, accuracy).alias("p95_delay_ms"),
+        F.max(delay).alias("max_delay_ms"))
+
+
+def stockout_report(current: DataFrame) -> DataFrame:
+    """Per category of the current state: products, those out of stock
+    (available 0), those whose reservations exceed what is available, and
+    the out-of-stock share among products with a known stock."""
+    available, reserved = F.col("stock.available"), F.col("stock.reserved")
+    return current.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.count(available).alias("with_stock"),
+        F.count_if(available == 0).alias("out_of_stock"),
+        F.count_if(reserved > available).alias("over_reserved"),
+    ).withColumn("out_of_stock_share", F.try_divide(F.col("out_of_stock"), F.col("with_stock")))

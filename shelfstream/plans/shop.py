@@ -183,3 +183,15 @@ def category_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
         F.count(amount).alias("n"),
         F.percentile_approx(amount, 0.5, accuracy).alias("p50"),
         F.percentile_approx(amount, 0.9, accuracy).alias("p90"))
+
+
+def store_send_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and hour: messages and the delay from the producer's send
+    stamp to the message time, to watch feed freshness per shop."""
+    return products.send_delays(_records(spark, folder))
+
+
+def stockout_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category of the current product state: out-of-stock and
+    over-reserved products."""
+    return products.stockout_report(_current(spark, folder))

@@ -180,3 +180,25 @@ def test_stamps_and_publish(spark, feed_rows):
     assert body["name"] == "Умные часы" and "description" not in body and "extra" not in body
     assert "Умные".encode() in got[0].value
     assert sorted(r.offset for r in rejects.collect()) == [7]
+
+
+def test_send_delays_and_stockouts(spark):
+    import datetime as dt
+    from shelfstream.schemas import RECORD
+    base = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    ms = int(base.timestamp() * 1000)
+    rows = [(None, json.dumps({"store_id": "s1", "kafka_timestamp": ms - d}).encode(), "products", 0, i,
+             base) for i, d in enumerate([100, 200, 300, -50])]
+    rows.append((None, b'{"store_id": "s1"}', "products", 0, 9, base))
+    rows.append((None, b"{oops", "products", 0, 10, base))
+    got = products.send_delays(spark.createDataFrame(rows, RECORD)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.store_id, r.messages, r.stamped, r.max_delay_ms) == ("s1", 5, 4, 300)
+    assert r.p50_delay_ms in (100, 200)
+    current = spark.createDataFrame(
+        [("a", "C", (0, 1)), ("b", "C", (5, 9)), ("c", "C", None), ("d", "D", (3, 0))],
+        "product_id string, category string, stock struct<available:int,reserved:int>")
+    rep = {r.category: r for r in products.stockout_report(current).collect()}
+    assert (rep["C"].products, rep["C"].with_stock, rep["C"].out_of_stock, rep["C"].over_reserved) == (3, 2, 1, 2)
+    assert rep["C"].out_of_stock_share == 0.5 and rep["D"].out_of_stock == 0
