@@ -33,3 +33,8 @@ def test_no_python_in_batch_jobs(spark, sf001):
                monitoring.alert_episodes(spark, sf001), shop.product_price_changes(spark, sf001)):
         text = plan(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text
+
+
+def test_ban_list_is_broadcast(spark, sf001):
+    text = plan(shop.banned_product_filter(spark, sf001))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text

@@ -216,3 +216,16 @@ def test_current_upsert_stream_restart(spark, sf001, scratch, product_parts):
                                        keep=("partition", "offset", "timestamp"))
     expected = products.current_products(decoded)
     assert bag(got.collect(), expected.columns) == bag(expected.collect(), expected.columns)
+
+
+def test_analytics_job_stops_on_failure(spark, sf001, scratch, product_parts):
+    for p in product_parts:
+        release(p)
+    blocker = f"{scratch}/not-a-folder"
+    with open(blocker, "w") as fh:
+        fh.write("x")
+    with pytest.raises(Exception):
+        product_streams.run_analytics_job(
+            spark, lambda: record_stream(spark, f"{scratch}/in"), f"{blocker}/archive",
+            {"path": f"{scratch}/recommendations"}, f"{scratch}/c1", f"{scratch}/c2")
+    assert not any(q.isActive for q in spark.streams.active)
