@@ -134,7 +134,7 @@ def product_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "product_resend_dedup")
     q = product_streams.start_resend_dedup(spark, _records(spark, folder), f"{run}/kept", f"{run}/checkpoint")
     await_all(spark, [q])
-    return spark.read.parquet(f"{run}/kept").drop("batch")
+    return spark.read.parquet(f"{run}/kept/kept").drop("batch")
 
 
 def metric_rate_stream(spark: SparkSession, folder: str) -> DataFrame:

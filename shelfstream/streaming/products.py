@@ -102,23 +102,41 @@ def start_product_index(spark: SparkSession, records: DataFrame, banned_path: st
     return trigger.apply(writer).start()
 
 
+def payload_fingerprint(df: DataFrame) -> DataFrame:
+    """(key, payload length, SHA-256 of the payload) of each message: what a
+    copy must share, kept compact for the history of passed messages."""
+    return df.select("key", F.octet_length("value").alias("_len"),
+                     F.sha2(F.col("value"), 256).alias("_sha"))
+
+
 def start_resend_dedup(spark: SparkSession, records: DataFrame, output_path: str, checkpoint: str,
                        trigger: Trigger = Trigger()):
     """Pass each message unless an earlier one had the same key and value.
 
     Within a micro-batch the copy with the least (partition, offset) is
-    kept; messages already passed in earlier micro-batches (the output
-    table) remove their later copies.  A replayed micro-batch overwrites its
-    own folder and only compares against earlier ones.
+    kept (exact byte comparison); copies of messages passed in earlier
+    micro-batches are removed by their fingerprint (key, length and SHA-256
+    of the value), which each micro-batch appends to a compact history
+    instead of comparing against whole 30 KB payloads.  A replayed
+    micro-batch overwrites its own folders and only compares against
+    earlier ones.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         kept = products.drop_resends(batch)
-        earlier = _earlier_batches(spark, output_path, batch_id)
+        earlier = _earlier_batches(spark, f"{output_path}/seen", batch_id)
         if earlier is not None:
-            seen = earlier.select("key", "value")
-            kept = kept.join(seen, kept["key"].eqNullSafe(seen["key"])
-                             & kept["value"].eqNullSafe(seen["value"]), "left_anti")
-        kept.write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
+            mine = kept.select("*", F.octet_length("value").alias("_len"),
+                               F.sha2(F.col("value"), 256).alias("_sha"))
+            cond = (mine["key"].eqNullSafe(earlier["key"]) & mine["_len"].eqNullSafe(earlier["_len"])
+                    & mine["_sha"].eqNullSafe(earlier["_sha"]))
+            kept = mine.join(earlier, cond, "left_anti").drop("_len", "_sha")
+        kept = kept.persist()
+        try:
+            kept.write.mode("overwrite").parquet(batch_folder(f"{output_path}/kept", batch_id))
+            payload_fingerprint(kept).write.mode("overwrite").parquet(
+                batch_folder(f"{output_path}/seen", batch_id))
+        finally:
+            kept.unpersist()
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()
 

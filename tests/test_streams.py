@@ -103,7 +103,7 @@ def test_banned_filter_and_resend_dedup_streams(spark, sf001, scratch, product_p
     assert bag(filtered.collect(), cols) == bag(expected.collect(), cols)
     # Across micro-batches the first copy to arrive is kept (emitted rows are
     # never withdrawn), so compare the copy groups, one message each.
-    kept = spark.read.parquet(f"{scratch}/kept")
+    kept = spark.read.parquet(f"{scratch}/kept/kept")
     groups = ["key", "value"]
     assert bag(kept.collect(), groups) == bag(products.drop_resends(source).collect(), groups)
     assert kept.count() == kept.select(*groups).distinct().count()
