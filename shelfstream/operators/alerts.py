@@ -17,6 +17,7 @@ from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.operators.replay import (
     GROUP_INTERVAL_SECONDS, GROUP_WAIT_SECONDS, REPEAT_INTERVAL_SECONDS, replay_digest)
 from shelfstream.operators.metrics import SERIES, STEP_SECONDS, dedup_samples, with_label_entries
+from shelfstream.operators.ordered import running_max_before
 
 STEP_US = STEP_SECONDS * 1_000_000
 RULE_COLUMNS = ["alertname", "severity", "op", "threshold", "hold_seconds"]
@@ -123,17 +124,20 @@ def digest(eps: DataFrame, until: Column) -> DataFrame:
     one interval apart cannot interact: after the last firing of a stretch
     ends, the next check closes the group within one interval.  Stretches
     split there are replayed in parallel, one pandas call each, fed only
-    with episodes (transitions), never with samples.
+    with episodes (transitions), never with samples.  Stretches are found
+    with running maxima computed per hour in parallel (a stretch is named
+    by its first firing time), so no task orders all episodes of a rule.
     """
     ev = eps.select("alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
                     F.unix_seconds("fired_at").alias("fired"),
                     F.unix_seconds("resolved_at").alias("resolved"))
-    end = F.coalesce(F.col("resolved"), F.lit(2 ** 62))
-    w = Window.partitionBy("alertname").orderBy("fired", "series")
-    prev_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ev = ev.withColumn("_new", F.when(prev_end.isNull() | (F.col("fired") >= prev_end + GROUP_INTERVAL_SECONDS),
-                                      1).otherwise(0))
-    ev = ev.withColumn("_stretch", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ev = ev.withColumn("_end", F.coalesce(F.col("resolved"), F.lit(2 ** 62)))
+    order, hour = ["fired", "series"], [F.floor(F.col("fired") / 3600)]
+    ev = running_max_before(ev, ["alertname"], order, hour, "_end", "_prev_end")
+    ev = ev.withColumn("_start", F.when(
+        F.col("_prev_end").isNull() | (F.col("fired") >= F.col("_prev_end") + GROUP_INTERVAL_SECONDS),
+        F.col("fired")))
+    ev = running_max_before(ev, ["alertname"], order, hour, "_start", "_stretch", inclusive=True)
     ev = ev.withColumn("until", F.unix_seconds(until))
     rows = ev.groupBy("alertname", "_stretch").applyInPandas(replay_digest, DIGEST_SCHEMA)
     return rows.select("alertname", F.timestamp_seconds("sent_at").alias("sent_at"), "firing", "resolved")

@@ -47,3 +47,25 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], segment: lis
           .alias(f"{prefix}{v}") for v in values],
     )
     return out
+
+
+def running_max_before(df: DataFrame, keys: list[str], order: list[str], segment: list[Column],
+                       value: str, name: str, inclusive: bool = False) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the earlier rows of the same
+    key in ``order`` (the current row too when ``inclusive``), null if none.
+
+    Computed per (key, segment) in parallel, then completed with the maxima
+    of all earlier segments, taken from one summary row per segment.
+    ``segment`` must never decrease along ``order``.
+    """
+    seg_names = [f"_rseg{i}" for i in range(len(segment))]
+    base = df.select("*", *[c.alias(n) for c, n in zip(segment, seg_names)])
+    frame_end = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(*keys, *seg_names).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, frame_end)
+    local = base.withColumn("_local", F.max(value).over(within))
+    summary = base.groupBy(*keys, *seg_names).agg(F.max(value).alias("_seg_max"))
+    across = Window.partitionBy(*keys).orderBy(*seg_names).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, *seg_names, F.max("_seg_max").over(across).alias("_carry"))
+    joined = local.join(carry, on=[*keys, *seg_names], how="left")
+    return joined.select(*df.columns, F.greatest("_local", "_carry").alias(name))

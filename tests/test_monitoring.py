@@ -118,3 +118,23 @@ def test_notify_job_writes_digest_and_outbox(spark, sf001, scratch):
     outbox = spark.read.parquet(f"{scratch}/outbox")
     listed = digest.selectExpr("size(firing) + size(resolved) AS n").groupBy().sum("n").first()[0]
     assert outbox.count() == listed > 0
+
+
+def test_digest_split_equals_whole_replay(spark, sf001):
+    from pyspark.sql import functions as F
+    from shelfstream.functions.monitoring import series_name
+    samples = spark.read.parquet(f"{sf001}/metric_samples.parquet")
+    eps = alerts.episodes(samples, spark.read.parquet(f"{sf001}/alert_rules.parquet"))
+    until = spark.range(1).select(F.unix_seconds(alerts.last_tick_time(samples))).first()[0]
+    ev = eps.select("alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
+                    F.unix_seconds("fired_at").alias("fired"),
+                    F.unix_seconds("resolved_at").cast("double").alias("resolved")).toPandas()
+    ev["until"] = until
+    whole = set()
+    for _, group in ev.groupby("alertname"):
+        for r in replay_digest(group.reset_index(drop=True)).itertuples():
+            whole.add((r.alertname, r.sent_at, tuple(r.firing), tuple(r.resolved)))
+    split = {(r.alertname, r.sent_s, tuple(r.firing), tuple(r.resolved)) for r in
+             alerts.digest(eps, alerts.last_tick_time(samples))
+             .withColumn("sent_s", F.unix_seconds("sent_at")).collect()}
+    assert split == whole and len(whole) > 0
