@@ -29,6 +29,16 @@ def _records(spark: SparkSession, folder: str, table: str = PRODUCT_RECORDS) ->
     return table_stream(spark, folder, table, RECORD)
 
 
+def topic_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The products topic streamed from its earliest offset with the record
+    schema into a record folder (exactly-once file sink), read back."""
+    run = run_folder(spark, "topic_stream_scan")
+    q = (_records(spark, folder).writeStream.format("parquet").option("path", f"{run}/records")
+         .option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True).start())
+    await_all(spark, [q])
+    return spark.read.schema(RECORD).parquet(f"{run}/records")
+
+
 def product_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every decoded product message appended to a Parquet archive; the
     archive read back."""
