@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from shelfstream.functions.payloads import is_json_object, payload_status, utf8_text
 from shelfstream.operators.once import evaluate_once
-from shelfstream.operators.ordered import with_previous
+from shelfstream.operators.ordered import running_max_before, with_previous
 from shelfstream.schemas import PRODUCT, PRODUCT_FIELDS
 
 CORRUPT = "_corrupt_record"
@@ -261,3 +261,26 @@ def stockout_report(current: DataFrame) -> DataFrame:
         F.count_if(available == 0).alias("out_of_stock"),
         F.count_if(reserved > available).alias("over_reserved"),
     ).withColumn("out_of_stock_share", F.try_divide(F.col("out_of_stock"), F.col("with_stock")))
+
+
+def late_arrivals(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per shop and UTC day of the message time: messages, late messages
+    (timestamp older than the newest one at an earlier offset of the same
+    partition) and how late they are (median and maximum, in seconds).
+
+    The newest earlier timestamp is a running maximum along offsets, taken
+    per partition and offset range in parallel and completed from one
+    summary row per range, so no task reads a whole partition's history.
+    """
+    parsed = evaluate_once(records, ["partition", "offset", "timestamp"], {
+        "_p": F.from_json(utf8_text(F.col("value")), "store_id string")})
+    stage = parsed.select("partition", "offset", "timestamp", F.col("_p.store_id").alias("store_id"))
+    newest = running_max_before(stage, ["partition"], ["offset"],
+                                [F.floor(F.col("offset") / OFFSET_SEGMENT)], "timestamp", "_newest")
+    lateness = (F.unix_micros("_newest") - F.unix_micros("timestamp")) / 1e6
+    late = F.when(lateness > 0, lateness)
+    return newest.groupBy("store_id", F.date_trunc("day", "timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(late).alias("late_messages"),
+        F.percentile_approx(late, 0.5, accuracy).alias("p50_late_seconds"),
+        F.max(late).alias("max_late_seconds"))

@@ -195,3 +195,9 @@ def stockout_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per category of the current product state: out-of-stock and
     over-reserved products."""
     return products.stockout_report(_current(spark, folder))
+
+
+def product_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop and day: messages that arrived with a time older than an
+    earlier message of their partition, and how late they were."""
+    return products.late_arrivals(_records(spark, folder))

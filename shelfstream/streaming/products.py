@@ -96,7 +96,7 @@ def start_product_index(spark: SparkSession, records: DataFrame, banned_path: st
     without stopping, and nothing is deleted."""
     def write(batch: DataFrame, batch_id: int) -> None:
         banned = spark.read.parquet(banned_path)
-        docs = search.product_documents(batch, banned).drop("description", "brand")
+        docs = search.product_documents(batch, banned).drop("description", "brand", "value")
         docs.write.mode("overwrite").parquet(batch_folder(index_path, batch_id))
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()

@@ -202,3 +202,29 @@ def test_send_delays_and_stockouts(spark):
     rep = {r.category: r for r in products.stockout_report(current).collect()}
     assert (rep["C"].products, rep["C"].with_stock, rep["C"].out_of_stock, rep["C"].over_reserved) == (3, 2, 1, 2)
     assert rep["C"].out_of_stock_share == 0.5 and rep["D"].out_of_stock == 0
+
+
+def test_running_max_before_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("ab"), i, rng.randint(0, 50)) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, o long, v long")
+    got = ordered.running_max_before(df, ["k"], ["o"], [F.floor(F.col("o") / 11)], "v", "m")
+    got = {(r.k, r.o): r.m for r in got.collect()}
+    best = {}
+    for k, o, v in rows:
+        assert got[(k, o)] == best.get(k), (k, o)
+        best[k] = max(best.get(k, v), v)
+
+
+def test_late_arrivals(spark):
+    import datetime as dt
+    from shelfstream.schemas import RECORD
+    base = dt.datetime(2026, 3, 2, 10, tzinfo=dt.timezone.utc)
+    times = [0, 10, 5, 20, 2, 30]
+    rows = [(None, b'{"store_id": "s"}', "products", 0, i, base + dt.timedelta(seconds=t))
+            for i, t in enumerate(times)]
+    rows.append((None, b"{oops", "products", 1, 0, base))
+    got = {r.store_id: r for r in products.late_arrivals(spark.createDataFrame(rows, RECORD)).collect()}
+    s = got["s"]
+    assert (s.messages, s.late_messages, s.max_late_seconds) == (6, 2, 18.0)
+    assert got[None].late_messages == 0
