@@ -30,8 +30,3 @@ def iso_utc_text(ts: Column) -> Column:
     seconds = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     return F.when(micros == 0, seconds).otherwise(
         F.concat(seconds, F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
-
-
-def utc_floor(ts: Column, unit: str) -> Column:
-    """A timestamp truncated to the UTC ``unit`` (hour, day, minute)."""
-    return F.date_trunc(unit, ts)

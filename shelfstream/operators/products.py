@@ -213,21 +213,6 @@ def publish_products(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     return messages, rejects
 
 
-def decoded_with_status_only(records: DataFrame) -> DataFrame:
-    """Just (partition, offset, status) of product messages."""
-    return decode_products(records, fields=["product_id"], keep=("partition", "offset"))
-
-
-def usable_products(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("status").isin(*USABLE))
-
-
-def object_payloads(records: DataFrame) -> DataFrame:
-    """Messages whose payload is a JSON object, with its text as ``_text``."""
-    text = utf8_text(F.col("value"))
-    return records.withColumn("_text", text).where(is_json_object(F.col("_text")))
-
-
 def send_delays(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per shop and UTC hour of arrival: usable messages, those carrying a
     send stamp, and the delay from the producer's ``kafka_timestamp`` to the

@@ -56,11 +56,6 @@ def top_queries_approx(spark: SparkSession, folder: str) -> DataFrame:
     return requests.top_queries_share(_decoded(spark, folder))
 
 
-def request_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per one-minute event-time window and type (batch form)."""
-    return requests.request_counts_per_minute(_decoded(spark, folder))
-
-
 def _searches(spark: SparkSession, folder: str) -> DataFrame:
     ok = requests.ok_requests(_decoded(spark, folder))
     return ok.where(F.col("type") == "search")

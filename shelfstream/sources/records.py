@@ -44,12 +44,6 @@ def parquet_record_stream(spark: SparkSession, folder: str, file_glob: str | Non
     return reader.parquet(folder)
 
 
-def table_record_stream(spark: SparkSession, folder: str, table: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored record table ``<folder>/<table>.parquet``."""
-    return parquet_record_stream(spark, folder, f"{table}.parquet", max_files_per_trigger)
-
-
 def as_records(df: DataFrame) -> DataFrame:
     """Cast a DataFrame with the six record columns to the record schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD.fields])
