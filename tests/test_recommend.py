@@ -43,3 +43,37 @@ def test_recommendation_model_ranks_products(spark):
     got = recommend.recommendation_model(reqs, results, k=2, max_iter=3).collect()
     assert {r.user_id for r in got} == {f"u{i}" for i in range(7)}
     assert all(1 <= r.rank <= 2 and r.product_id in {"p1", "p2", "p3", "p5"} for r in got)
+
+
+def test_model_ranks_held_out_group_products_first(spark):
+    # Made-up activity: two groups of users whose searches show disjoint
+    # product sets; every user lacks one product of their group's set.
+    group_a, group_b = [f"a{i}" for i in range(6)], [f"b{i}" for i in range(6)]
+    pages_a = [f"pa{i}" for i in range(6)]
+    pages_b = [f"pb{i}" for i in range(6)]
+    rows, results = [], []
+    for i, p in enumerate(pages_a):
+        results.append((f"qa{i}", p))
+    for i, p in enumerate(pages_b):
+        results.append((f"qb{i}", p))
+    for j, u in enumerate(group_a):
+        rows += [("search", u, f"qa{i}") for i in range(6) if i != j] + [("recommendations", u, None)]
+    for j, u in enumerate(group_b):
+        rows += [("search", u, f"qb{i}") for i in range(6) if i != j] + [("recommendations", u, None)]
+    reqs = spark.createDataFrame(rows, "type string, user_id string, norm_query string")
+    res = spark.createDataFrame(results, "query string, product_id string")
+    got = recommend.recommendation_model(reqs, res, k=3, rank=4, max_iter=10).collect()
+    in_group = sum(1 for r in got if r.product_id[1] == r.user_id[0])
+    assert in_group / len(got) >= 0.9
+
+
+def test_segments_separate_clear_behaviours(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 2)
+    rows = [(f"s{i}", 40 + i, 0, 30, t0, t0 + dt.timedelta(hours=20)) for i in range(10)]
+    rows += [(f"r{i}", 0, 5 + i % 3, 0, t0, t0 + dt.timedelta(minutes=5)) for i in range(10)]
+    behaviour = spark.createDataFrame(rows, "user_id string, searches long, recommendation_requests long, "
+                                            "distinct_queries long, first_seen timestamp, last_seen timestamp")
+    seg = {r.user_id: r.segment for r in recommend.client_segments(behaviour, k=2).collect()}
+    assert len({seg[f"s{i}"] for i in range(10)}) == 1 and len({seg[f"r{i}"] for i in range(10)}) == 1
+    assert seg["s0"] != seg["r0"]
