@@ -229,3 +229,30 @@ def test_analytics_job_stops_on_failure(spark, sf001, scratch, product_parts):
             spark, lambda: record_stream(spark, f"{scratch}/in"), f"{blocker}/archive",
             {"path": f"{scratch}/recommendations"}, f"{scratch}/c1", f"{scratch}/c2")
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_ban_applies_to_later_micro_batches_only(spark, sf001, scratch, product_parts):
+    bans = f"{scratch}/bans"
+    spark.createDataFrame([("no such product",)], "product_id string").write.parquet(bans)
+    release(product_parts[0])
+
+    def start():
+        return product_streams.start_banned_filter(
+            spark, record_stream(spark, f"{scratch}/in"), bans, {"path": f"{scratch}/filtered"},
+            f"{scratch}/ckpt")
+    run(spark, start)
+    first = spark.read.parquet(f"{scratch}/filtered").count()
+    first_file = spark.read.parquet(product_parts[0][: -len(".staged")])
+    assert first == first_file.count()
+    # Ban the most frequent product of the first file, then let the rest through.
+    decoded = products.decode_products(first_file, fields=["product_id"])
+    hot = decoded.where("product_id IS NOT NULL").groupBy("product_id").count() \
+        .orderBy(F.desc("count"), "product_id").first().product_id
+    spark.createDataFrame([(hot,)], "product_id string").write.mode("overwrite").parquet(bans)
+    for p in product_parts[1:]:
+        release(p)
+    run(spark, start)
+    out = spark.read.parquet(f"{scratch}/filtered")
+    ids = products.decode_products(out, fields=["product_id"], keep=("batch", "partition", "offset"))
+    assert ids.where((F.col("batch") == 0) & (F.col("product_id") == hot)).count() > 0
+    assert ids.where((F.col("batch") > 0) & (F.col("product_id") == hot)).count() == 0
