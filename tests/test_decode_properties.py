@@ -24,6 +24,7 @@ product = st.fixed_dictionaries({}, optional={
     "price": st.one_of(values, st.fixed_dictionaries({}, optional={"amount": values, "currency": values})),
     "stock": st.one_of(values, st.fixed_dictionaries({}, optional={"available": values, "reserved": values})),
     "tags": values, "specifications": values, "extra": values})
+# Generated payloads are made up; some are deliberately truncated.
 payload = st.one_of(product.map(lambda d: json.dumps(d, ensure_ascii=False)),
                     product.map(lambda d: json.dumps(d)[:-3]), st.just("null"), st.just("[]"), st.just(""))
 

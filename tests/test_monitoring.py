@@ -10,6 +10,7 @@ from shelfstream.operators import alerts, metrics
 from shelfstream.operators.replay import replay_digest
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+# Made-up alert rules and series for the tests.
 RULES = [("KafkaBrokerDown", "up", "kafka-brokers", "==", 0.0, 60, "critical",
           "Broker down ({{ $labels.instance }})", "{{ $labels.instance }} value {{ $value }}"),
          ("Under", "under", None, ">", 0.0, 300, "warning", "s", "d")]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from helpers import bag, records
 from shelfstream.operators import feed, moderation, ordered, products
 
+# Made-up payloads for the tests, deliberately corrupted ones included.
 PAYLOADS = [
     '{"product_id": "p1", "name": "Умные часы", "price": {"amount": 10, "currency": "RUB"},'
     ' "category": "A", "stock": {"available": 5, "reserved": 1}, "extra": {"x": 1}}',

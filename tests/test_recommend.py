@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from shelfstream.operators import recommend
 
+# Made-up products and requests for the tests.
 PRODUCTS = [("p1", "часы A", "C1", 5), ("p2", "часы B", "C1", 9), ("p3", "ремень", "C2", 50),
             ("p4", "часы C", None, 100), ("p5", "лампа", "C3", 7), ("p6", "ремень X", "C2", 1)]
 

@@ -20,6 +20,7 @@ def req(type_, user, query=None, ts="2026-03-02T10:00:00"):
 
 
 def test_decode_requests(spark):
+    # Made-up requests, with deliberately broken payloads.
     rows = records(spark, [
         (0, 0, req("search", "u1", "  Смарт ЧАСЫ ")),
         (0, 1, json.dumps({"type": "Search", "data": {"user_id": 7, "query": 12}, "timestamp": "x"})),
