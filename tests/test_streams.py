@@ -256,3 +256,38 @@ def test_ban_applies_to_later_micro_batches_only(spark, sf001, scratch, product_
     ids = products.decode_products(out, fields=["product_id"], keep=("batch", "partition", "offset"))
     assert ids.where((F.col("batch") == 0) & (F.col("product_id") == hot)).count() > 0
     assert ids.where((F.col("batch") > 0) & (F.col("product_id") == hot)).count() == 0
+
+
+def test_index_and_mirror_streams_restart(spark, sf001, scratch, product_parts):
+    from shelfstream.operators import search
+    banned = f"{sf001}/banned_products.parquet"
+    request_parts = split_table(f"{sf001}/request_records.parquet", f"{scratch}/req", 2)
+
+    def start_all():
+        return [
+            product_streams.start_product_index(spark, record_stream(spark, f"{scratch}/in"), banned,
+                                                f"{scratch}/pindex", f"{scratch}/c1"),
+            request_streams.start_request_index(spark, record_stream(spark, f"{scratch}/req"),
+                                                f"{scratch}/rindex", f"{scratch}/c2", lenient=True),
+            topics.start_mirror(record_stream(spark, f"{scratch}/in"), {"path": f"{scratch}/mirror"},
+                                f"{scratch}/c3"),
+        ]
+    release(product_parts[0])
+    release(request_parts[0])
+    await_all(spark, start_all())
+    for p in product_parts[1:] + request_parts[1:]:
+        release(p)
+    await_all(spark, start_all())
+
+    records = spark.read.parquet(f"{sf001}/product_records.parquet")
+    docs = spark.read.parquet(f"{scratch}/pindex")
+    expected = search.product_documents(records, spark.read.parquet(banned))
+    key = ["src_partition", "src_offset", "product_id", "name"]
+    assert bag(docs.collect(), key) == bag(expected.collect(), key)
+    req_docs = spark.read.parquet(f"{scratch}/rindex")
+    ok = requests.decode_requests(spark.read.parquet(f"{sf001}/request_records.parquet")).where("status = 'ok'")
+    assert bag(req_docs.collect(), ["partition", "offset"]) == bag(ok.collect(), ["partition", "offset"])
+    mirror = spark.read.parquet(f"{scratch}/mirror")
+    assert bag(mirror.collect(), ["src_partition", "src_offset", "key", "value"]) == bag(
+        records.withColumnRenamed("partition", "src_partition").withColumnRenamed("offset", "src_offset")
+        .collect(), ["src_partition", "src_offset", "key", "value"])
