@@ -9,9 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for the three time encodings of the feeds,
 # AQE for runtime re-planning (partition coalescing, skew splitting and
-# broadcast conversion once the real size of a join side is known).
+# broadcast conversion once the real size of a join side is known).  Joins
+# are broadcast only after a size check: explicitly (a bounded row count) or
+# by AQE from the measured shuffle size, never from a planner estimate.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
