@@ -7,6 +7,8 @@ job needs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 PRODUCT_RECORDS = "product_records"
@@ -29,8 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a stored table as they appear, from the earliest."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the files of a stored table as they appear, from the earliest.
+
+    A table stored as a folder of Parquet files is streamed as that folder;
+    a table stored as one local file is streamed from its parent folder,
+    restricted to that file name.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)
