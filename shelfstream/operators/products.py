@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,3 +269,59 @@ def late_arrivals(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(late).alias("late_messages"),
         F.percentile_approx(late, 0.5, accuracy).alias("p50_late_seconds"),
         F.max(late).alias("max_late_seconds"))
+
+
+def category_daily_state(decoded: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:
+    """Per category and UTC day, from the category's first day to the last
+    day of the messages: products, mean price and total available stock of
+    the product state as of the end of that day (days without a change
+    repeat the previous totals; categories left by every product drop out).
+
+    A product's state as of a day is its usable message with the greatest
+    (partition, offset) among those that arrived by then.  Each change of a
+    product's state becomes signed deltas (leave the old category and price,
+    join the new); running sums of the deltas per category over days give
+    every day's totals, so no product-by-day grid is built.  Per-product and
+    per-category windows run over days, bounded by the time span.  Price sums
+    are floating-point running sums.
+    """
+    usable = decoded.where(F.col("status").isin(*USABLE) & F.col("product_id").isNotNull())
+    daily = usable.groupBy("product_id", F.to_date(timestamp_col).alias("day")).agg(F.max(F.struct(
+        F.struct("partition", "offset").alias("pos"), F.col("category"),
+        F.col("price.amount").alias("amount"), F.col("stock.available").alias("available"))).alias("_s"))
+    by_day = Window.partitionBy("product_id").orderBy("day")
+    state = daily.withColumn("_now", F.max("_s").over(by_day.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_before", F.lag("_now").over(by_day)) \
+        .where(F.col("_before").isNull() | (F.col("_now")["pos"] != F.col("_before")["pos"]))
+
+    def contribution(s: Column, sign: int) -> Column:
+        def present(c: Column) -> Column:
+            return F.when(c.isNotNull(), 1).otherwise(0)
+        return F.struct(s["category"].alias("category"), F.lit(sign).alias("products"),
+                        (F.lit(sign) * s["amount"]).alias("amount_sum"),
+                        (F.lit(sign) * present(s["amount"])).alias("amounts"),
+                        (F.lit(sign) * s["available"].cast("bigint")).alias("available_sum"),
+                        (F.lit(sign) * present(s["available"])).alias("availables"))
+    deltas = state.select("day", F.explode(F.array(
+        contribution(F.col("_now"), 1),
+        F.when(F.col("_before").isNotNull(), contribution(F.col("_before"), -1)))).alias("_d")) \
+        .where(F.col("_d").isNotNull()).select("day", "_d.*")
+    per_day = deltas.groupBy("category", "day").agg(
+        *[F.sum(c).alias(c) for c in ("products", "amount_sum", "amounts", "available_sum", "availables")])
+
+    last_day = usable.select(F.max(F.to_date(timestamp_col))).scalar()
+    firsts = per_day.groupBy("category").agg(F.min("day").alias("_from"))
+    grid = firsts.select("category", F.explode(F.sequence(F.col("_from"), last_day)).alias("day"))
+    g, d = grid.alias("g"), per_day.alias("d")
+    on = F.col("g.category").eqNullSafe(F.col("d.category")) & (F.col("g.day") == F.col("d.day"))
+    full = g.join(d, on, "left").select(
+        "g.category", "g.day", *[F.col(f"d.{c}").alias(c) for c in
+                                 ("products", "amount_sum", "amounts", "available_sum", "availables")])
+    running = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = full.select("category", "day", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(running).alias(c)
+                                              for c in ("products", "amount_sum", "amounts",
+                                                        "available_sum", "availables")])
+    return totals.where(F.col("products") > 0).select(
+        "category", "day", F.col("products").cast("bigint").alias("products"),
+        F.when(F.col("amounts") > 0, F.col("amount_sum") / F.col("amounts")).alias("avg_price"),
+        F.when(F.col("availables") > 0, F.col("available_sum")).cast("bigint").alias("total_available"))

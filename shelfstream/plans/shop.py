@@ -201,3 +201,11 @@ def product_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop and day: messages that arrived with a time older than an
     earlier message of their partition, and how late they were."""
     return products.late_arrivals(_records(spark, folder))
+
+
+def category_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category and day: products, mean price and available stock of the
+    product state as of the end of each day."""
+    decoded = products.decode_products(_records(spark, folder), fields=["product_id", "category", "price", "stock"],
+                                       keep=("partition", "offset", "timestamp"))
+    return products.category_daily_state(decoded)

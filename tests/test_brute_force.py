@@ -81,3 +81,36 @@ def test_user_recommendations_brute_force(spark, sf001):
     got = {(r.user_id, r.rank): (r.product_id, r.category, r.score)
            for r in clients.user_recommendations(spark, sf001).collect()}
     assert got == expected
+
+
+def test_category_price_trend_brute_force(spark, sf001):
+    import datetime as dt
+    rows = [r for r in shop.product_decode(spark, sf001).collect() if r.status in ("ok", "bad_field")
+            and r.product_id is not None]
+    stamps = {(r.partition, r.offset): r.timestamp
+              for r in spark.read.parquet(f"{sf001}/product_records.parquet").collect()}
+    msgs = [((r.partition, r.offset), stamps[(r.partition, r.offset)].date(), r) for r in rows]
+    first, last = min(m[1] for m in msgs), max(m[1] for m in msgs)
+    expected = {}
+    day = first
+    while day <= last:
+        state = {}
+        for pos, d, r in msgs:
+            if d <= day and (r.product_id not in state or pos > state[r.product_id][0]):
+                state[r.product_id] = (pos, r)
+        groups = defaultdict(list)
+        for _, r in state.values():
+            groups[r.category].append(r)
+        for cat, rs in groups.items():
+            amounts = [r.price.amount for r in rs if r.price is not None and r.price.amount is not None]
+            avail = [r.stock.available for r in rs if r.stock is not None and r.stock.available is not None]
+            expected[(cat, day)] = (len(rs), sum(amounts) / len(amounts) if amounts else None,
+                                    sum(avail) if avail else None)
+        day += dt.timedelta(days=1)
+    got = {(r.category, r.day): (r.products, r.avg_price, r.total_available)
+           for r in shop.category_price_trend(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, avg, total) in expected.items():
+        g = got[k]
+        assert g[0] == n and g[2] == total, k
+        assert (g[1] is None and avg is None) or abs(g[1] - avg) <= 1e-6 * max(1.0, abs(avg)), k
