@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import epoch_millis_json, set_json_field, utf8_text
+from shelfstream.functions.times import utc_hour
 from shelfstream.operators.once import evaluate_once
 from shelfstream.operators.products import decode_products
 from shelfstream.operators.requests import with_request_status
@@ -82,7 +83,7 @@ def feed_quality(products: DataFrame, requests: DataFrame) -> DataFrame:
     """Messages per topic, partition, UTC hour and decode status."""
     p = product_status_column(products.select("topic", "partition", "offset", "timestamp", "value"))
     r = with_request_status(requests.select("topic", "partition", "offset", "timestamp", "value"))
-    cols = ["topic", "partition", F.date_trunc("hour", F.col("timestamp")).alias("hour"), "status"]
+    cols = ["topic", "partition", utc_hour(F.col("timestamp")).alias("hour"), "status"]
     both = p.select(*cols).unionByName(r.select(*cols))
     return both.groupBy("topic", "partition", "hour", "status").agg(
         F.count(F.lit(1)).alias("messages"))

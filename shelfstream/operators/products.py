@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfstream.functions.payloads import is_json_object, payload_status, utf8_text
+from shelfstream.functions.times import utc_date, utc_day, utc_hour
 from shelfstream.operators.once import evaluate_once
 from shelfstream.operators.ordered import running_max_before, with_previous
 from shelfstream.schemas import PRODUCT, PRODUCT_FIELDS
@@ -227,7 +228,7 @@ def send_delays(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     usable = stage.where(F.col("_obj"))
     delay = F.unix_millis("timestamp") - F.col("_p.kafka_timestamp")
     return usable.groupBy(F.col("_p.store_id").alias("store_id"),
-                          F.date_trunc("hour", "timestamp").alias("hour")).agg(
+                          utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(delay).alias("stamped"),
         F.percentile_approx(delay, 0.5, accuracy).alias("p50_delay_ms"),
@@ -264,7 +265,7 @@ def late_arrivals(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
                                 [F.floor(F.col("offset") / OFFSET_SEGMENT)], "timestamp", "_newest")
     lateness = (F.unix_micros("_newest") - F.unix_micros("timestamp")) / 1e6
     late = F.when(lateness > 0, lateness)
-    return newest.groupBy("store_id", F.date_trunc("day", "timestamp").alias("day")).agg(
+    return newest.groupBy("store_id", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(late).alias("late_messages"),
         F.percentile_approx(late, 0.5, accuracy).alias("p50_late_seconds"),
@@ -286,7 +287,7 @@ def category_daily_state(decoded: DataFrame, timestamp_col: str = "timestamp") -
     are floating-point running sums.
     """
     usable = decoded.where(F.col("status").isin(*USABLE) & F.col("product_id").isNotNull())
-    daily = usable.groupBy("product_id", F.to_date(timestamp_col).alias("day")).agg(F.max(F.struct(
+    daily = usable.groupBy("product_id", utc_date(F.col(timestamp_col)).alias("day")).agg(F.max(F.struct(
         F.struct("partition", "offset").alias("pos"), F.col("category"),
         F.col("price.amount").alias("amount"), F.col("stock.available").alias("available"))).alias("_s"))
     by_day = Window.partitionBy("product_id").orderBy("day")
@@ -309,7 +310,7 @@ def category_daily_state(decoded: DataFrame, timestamp_col: str = "timestamp") -
     per_day = deltas.groupBy("category", "day").agg(
         *[F.sum(c).alias(c) for c in ("products", "amount_sum", "amounts", "available_sum", "availables")])
 
-    last_day = usable.select(F.max(F.to_date(timestamp_col))).scalar()
+    last_day = usable.select(F.max(utc_date(F.col(timestamp_col)))).scalar()
     firsts = per_day.groupBy("category").agg(F.min("day").alias("_from"))
     grid = firsts.select("category", F.explode(F.sequence(F.col("_from"), last_day)).alias("day"))
     g, d = grid.alias("g"), per_day.alias("d")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import is_json_object
 from shelfstream.functions.text import normalize_query
-from shelfstream.functions.times import iso_utc_text, parse_iso_timestamp
+from shelfstream.functions.times import iso_utc_text, parse_iso_timestamp, utc_day
 from shelfstream.operators.once import evaluate_once
 
 REQUEST_FIELDS = "type string, data struct<action: string, query: string, user_id: string>, timestamp string"
@@ -90,7 +90,7 @@ def request_analytics(decoded: DataFrame) -> DataFrame:
     that is too costly.
     """
     ok = ok_requests(decoded).select(
-        F.date_trunc("day", F.col("event_ts")).alias("day"), "type",
+        utc_day(F.col("event_ts")).alias("day"), "type",
         F.col("norm_query").alias("query"), "user_id")
     return ok.groupBy("day", "type", "query").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -142,7 +142,7 @@ def top_search_queries(decoded: DataFrame, k: int = 10) -> DataFrame:
     query in code-point order), ranked 1 to ``k``."""
     searches = ok_requests(decoded).where(
         (F.col("type") == "search") & F.col("event_ts").isNotNull() & (F.col("norm_query") != ""))
-    counts = searches.groupBy(F.date_trunc("day", "event_ts").alias("day"),
+    counts = searches.groupBy(utc_day(F.col("event_ts")).alias("day"),
                               F.col("norm_query").alias("query")).agg(
         F.count(F.lit(1)).alias("searches"))
     w = Window.partitionBy("day").orderBy(F.col("searches").desc(), F.col("query").asc())
@@ -164,7 +164,7 @@ def request_users_approx(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
     distinct users (relative standard deviation ``rsd``).  The sketch merges
     map-side, so no user list is ever shuffled."""
     ok = ok_requests(decoded).where(F.col("event_ts").isNotNull())
-    return ok.groupBy(F.date_trunc("day", "event_ts").alias("day"), "type").agg(
+    return ok.groupBy(utc_day(F.col("event_ts")).alias("day"), "type").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("users_approx"))
 

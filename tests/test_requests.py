@@ -94,3 +94,23 @@ def test_top_queries_and_shares(spark):
     assert share == {"d": 91, "a": 4, "b": 3}
     users = requests.request_users_approx(decoded).first()
     assert users.requests == 100 and users.users_approx == 3.0
+
+
+def test_days_and_texts_do_not_depend_on_session_time_zone(spark):
+    rows = records(spark, [(0, i, req("search", f"u{i}", "q", ts)) for i, ts in enumerate(
+        ["2026-03-02T23:30:00", "2026-03-03T00:30:00", "2026-03-02T20:00:00-05:00"])])
+
+    def run():
+        decoded = requests.decode_requests(rows)
+        days = sorted(r.d for r in requests.request_analytics(decoded)
+                      .select(F.unix_seconds("day").alias("d")).collect())
+        env = [json.loads(r.value)["timestamp"] for r in requests.request_envelopes(
+            decoded, F.lit(1772493000).cast("timestamp")).collect()]
+        return days, env
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc[0] == [1772409600, 1772496000] and utc[1][0] == "2026-03-02T23:10:00"
