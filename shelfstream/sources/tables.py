@@ -24,9 +24,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A stored table as a DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """A stored table as a DataFrame.
+
+    A table stored as fewer splits than the cluster has cores (one small
+    file with one row group, say) would leave the per-row work, above all
+    JSON parsing, to one task; with ``spread`` such a table is dealt round
+    robin over the default parallelism first.  A large table already scans
+    in many splits and is never reshuffled.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    return df
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,

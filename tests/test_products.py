@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bag, records
+from helpers import assert_same_rows, records
 from shelfstream.operators import feed, moderation, ordered, products
 
 # Made-up payloads for the tests, deliberately corrupted ones included.
@@ -119,7 +119,7 @@ def test_current_state_takes_latest_usable_message(spark):
     assert cur["a"].name == "later partition" and cur["a"].src_partition == 1
     assert cur["b"].stock.available is None and cur["b"].src_offset == 10
     merged = products.merge_current(products.current_products(decoded), products.current_products(decoded))
-    assert bag(merged.collect(), merged.columns) == bag(products.current_products(decoded).collect(), merged.columns)
+    assert_same_rows(merged.collect(), products.current_products(decoded).collect(), merged.columns)
 
 
 def test_with_previous_across_segments_matches_brute_force(spark):

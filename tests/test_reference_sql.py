@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from helpers import bag
+from helpers import assert_same_rows
 from shelfstream.plans import clients, monitoring, reference_sql, shop, streams
 
 TABLES = ["product_records", "request_records", "catalog_files", "banned_products",
@@ -40,4 +40,4 @@ def test_reference_sql_agrees(spark, duck, name):
     rel = con.execute(reference_sql()[name])
     names = [d[0] for d in rel.description]
     expected = [dict(zip(names, row)) for row in rel.fetchall()]
-    assert bag(result.select(*cols).collect(), cols) == bag(expected, cols)
+    assert_same_rows(result.select(*cols).collect(), expected, cols)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import bag
+from helpers import assert_same_rows
 from shelfstream.operators import alerts, metrics, moderation, products, requests
 from shelfstream.schemas import METRIC_SAMPLE, RECORD
 from shelfstream.sources.records import parquet_record_stream
@@ -70,7 +70,7 @@ def test_category_stats_stream_restart(spark, sf001, scratch, product_parts):
     batch = products.category_stats(products.decode_products(
         spark.read.parquet(f"{sf001}/product_records.parquet"), with_status=False))
     cols = ["category", "product_count", "avg_price", "total_available"]
-    assert bag(latest.collect(), cols) == bag(batch.collect(), cols)
+    assert_same_rows(latest.collect(), batch.collect(), cols)
 
 
 def test_archive_restart_no_loss_no_duplicates(spark, sf001, scratch, product_parts):
@@ -84,7 +84,7 @@ def test_archive_restart_no_loss_no_duplicates(spark, sf001, scratch, product_pa
     archive = spark.read.parquet(f"{scratch}/archive")
     expected = products.decode_products(spark.read.parquet(f"{sf001}/product_records.parquet"), keep=())
     cols = archive.columns
-    assert bag(archive.collect(), cols) == bag(expected.select(*cols).collect(), cols)
+    assert_same_rows(archive.collect(), expected.select(*cols).collect(), cols)
 
 
 def test_banned_filter_and_resend_dedup_streams(spark, sf001, scratch, product_parts):
@@ -100,12 +100,12 @@ def test_banned_filter_and_resend_dedup_streams(spark, sf001, scratch, product_p
     cols = ["partition", "offset", "key", "value"]
     filtered = spark.read.parquet(f"{scratch}/filtered")
     expected = moderation.drop_banned_messages(source, spark.read.parquet(banned_path))
-    assert bag(filtered.collect(), cols) == bag(expected.collect(), cols)
+    assert_same_rows(filtered.collect(), expected.collect(), cols)
     # Across micro-batches the first copy to arrive is kept (emitted rows are
     # never withdrawn), so compare the copy groups, one message each.
     kept = spark.read.parquet(f"{scratch}/kept/kept")
     groups = ["key", "value"]
-    assert bag(kept.collect(), groups) == bag(products.drop_resends(source).collect(), groups)
+    assert_same_rows(kept.collect(), products.drop_resends(source).collect(), groups)
     assert kept.count() == kept.select(*groups).distinct().count()
 
 
@@ -122,7 +122,7 @@ def test_request_streams(spark, sf001, scratch):
     got = latest_per_key(spark.read.parquet(f"{scratch}/counts"), ["window_start", "type"])
     decoded = requests.decode_requests(spark.read.parquet(f"{sf001}/request_records.parquet"))
     cols = ["window_start", "window_end", "type", "requests"]
-    assert bag(got.collect(), cols) == bag(requests.request_counts_per_minute(decoded).collect(), cols)
+    assert_same_rows(got.collect(), requests.request_counts_per_minute(decoded).collect(), cols)
 
     run(spark, lambda: request_streams.start_request_log(
         spark, record_stream(spark, f"{scratch}/in"), f"{scratch}/log", f"{scratch}/ckpt_log"))
@@ -169,7 +169,7 @@ def test_mirror_copies_bytes(spark, sf001, scratch):
                                            {"path": f"{scratch}/mirror"}, f"{scratch}/ckpt"))
     copies = spark.read.parquet(f"{scratch}/mirror")
     source = spark.read.parquet(f"{sf001}/request_records.parquet")
-    assert bag(copies.collect(), ["topic", "key", "value"]) == bag(source.collect(), ["topic", "key", "value"])
+    assert_same_rows(copies.collect(), source.collect(), ["topic", "key", "value"])
 
 
 def test_metric_streams_equal_batch(spark, sf001, scratch):
@@ -190,11 +190,11 @@ def test_metric_streams_equal_batch(spark, sf001, scratch):
     samples = spark.read.parquet(f"{sf001}/metric_samples.parquet")
     key = ["metric", "job", "instance", "labels", "tick"]
     rates = latest_per_key(spark.read.parquet(f"{scratch}/rates"), key)
-    assert bag(rates.collect(), key + ["rate"]) == bag(metrics.counter_rates(samples).collect(), key + ["rate"])
+    assert_same_rows(rates.collect(), metrics.counter_rates(samples).collect(), key + ["rate"])
     got = alert_streams.read_alert_stream(spark.read.parquet(f"{scratch}/alerts"))
     cols = ["alertname", "severity", "metric", "job", "instance", "labels", "started_at", "fired_at",
             "resolved_at", "fire_value"]
-    assert bag(got.collect(), cols) == bag(alerts.episodes(samples, rules).collect(), cols)
+    assert_same_rows(got.collect(), alerts.episodes(samples, rules).collect(), cols)
 
 
 def test_schema_of_record_stream(spark, scratch):
@@ -215,7 +215,7 @@ def test_current_upsert_stream_restart(spark, sf001, scratch, product_parts):
     decoded = products.decode_products(spark.read.parquet(f"{sf001}/product_records.parquet"),
                                        keep=("partition", "offset", "timestamp"))
     expected = products.current_products(decoded)
-    assert bag(got.collect(), expected.columns) == bag(expected.collect(), expected.columns)
+    assert_same_rows(got.collect(), expected.collect(), expected.columns)
 
 
 def test_analytics_job_stops_on_failure(spark, sf001, scratch, product_parts):
@@ -283,11 +283,11 @@ def test_index_and_mirror_streams_restart(spark, sf001, scratch, product_parts):
     docs = spark.read.parquet(f"{scratch}/pindex")
     expected = search.product_documents(records, spark.read.parquet(banned))
     key = ["src_partition", "src_offset", "product_id", "name"]
-    assert bag(docs.collect(), key) == bag(expected.collect(), key)
+    assert_same_rows(docs.collect(), expected.collect(), key)
     req_docs = spark.read.parquet(f"{scratch}/rindex")
     ok = requests.decode_requests(spark.read.parquet(f"{sf001}/request_records.parquet")).where("status = 'ok'")
-    assert bag(req_docs.collect(), ["partition", "offset"]) == bag(ok.collect(), ["partition", "offset"])
+    assert_same_rows(req_docs.collect(), ok.collect(), ["partition", "offset"])
     mirror = spark.read.parquet(f"{scratch}/mirror")
-    assert bag(mirror.collect(), ["src_partition", "src_offset", "key", "value"]) == bag(
-        records.withColumnRenamed("partition", "src_partition").withColumnRenamed("offset", "src_offset")
-        .collect(), ["src_partition", "src_offset", "key", "value"])
+    assert_same_rows(mirror.collect(), records.withColumnRenamed("partition", "src_partition")
+                     .withColumnRenamed("offset", "src_offset").collect(),
+                     ["src_partition", "src_offset", "key", "value"])
