@@ -18,13 +18,16 @@ def kafka_stream(spark: SparkSession, topics: list[str], options: dict[str, str]
     """Stream the listed topics through Spark's Kafka source.
 
     ``options`` carries ``kafka.bootstrap.servers`` and any security
-    settings; ``maxOffsetsPerTrigger`` and ``minPartitions`` control batch
-    size and source parallelism.
+    settings; ``maxOffsetsPerTrigger`` bounds each micro-batch.  A topic has
+    few partitions (three here), so ``minPartitions`` defaults to the
+    cluster's parallelism: the source then splits offset ranges into that
+    many tasks, without a shuffle, and the JSON decoding runs on every core.
     """
     reader = (spark.readStream.format("kafka")
               .option("subscribe", ",".join(topics))
               .option("startingOffsets", starting_offsets))
-    for key, value in options.items():
+    settings = {"minPartitions": str(spark.sparkContext.defaultParallelism), **options}
+    for key, value in settings.items():
         reader = reader.option(key, value)
     return reader.load().select(*RECORD_COLUMNS)
 
