@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import compact_json, epoch_millis_json, set_json_field
-from shelfstream.operators.requests import decode_requests, request_status
+from shelfstream.functions.times import utc_day
+from shelfstream.operators.requests import decode_requests, with_request_status
 from shelfstream.sources.sinks import batch_folder
 from shelfstream.streaming.runner import Trigger
 
@@ -16,7 +17,7 @@ class BadRequestMessage(ValueError):
 
 
 def _object_requests(batch: DataFrame) -> DataFrame:
-    return batch.withColumn("_status", request_status(F.col("value")))
+    return with_request_status(batch).withColumnRenamed("status", "_status")
 
 
 def start_request_index(spark: SparkSession, records: DataFrame, index_path: str, checkpoint: str,
@@ -91,3 +92,22 @@ def start_request_counts(spark: SparkSession, records: DataFrame, output_path: s
     writer = shaped.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(write)
     return trigger.apply(writer).start()
+
+
+def start_request_users(spark: SparkSession, records: DataFrame, output_path: str, checkpoint: str,
+                        rsd: float = 0.01, trigger: Trigger = Trigger()):
+    """Requests and approximate distinct users per UTC day and type, kept up
+    to date as a stream.  The state is one HyperLogLog++ sketch per (day,
+    type), whatever the number of users; sketches merge by register maxima,
+    so the final estimates equal the batch job's."""
+    decoded = decode_requests(records, keep=())
+    ok = decoded.where((F.col("status") == "ok") & F.col("event_ts").isNotNull())
+    counts = ok.groupBy(utc_day(F.col("event_ts")).alias("day"), "type").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_approx"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(output_path, batch_id))
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(write)
+    return trigger.apply(writer).start()

@@ -291,3 +291,15 @@ def test_index_and_mirror_streams_restart(spark, sf001, scratch, product_parts):
     assert_same_rows(mirror.collect(), records.withColumnRenamed("partition", "src_partition")
                      .withColumnRenamed("offset", "src_offset").collect(),
                      ["src_partition", "src_offset", "key", "value"])
+
+
+def test_distinct_users_stream_equals_batch(spark, sf001, scratch):
+    parts = split_table(f"{sf001}/request_records.parquet", f"{scratch}/in", 3)
+    for p in parts:
+        release(p)
+    run(spark, lambda: request_streams.start_request_users(
+        spark, record_stream(spark, f"{scratch}/in"), f"{scratch}/users", f"{scratch}/ckpt"))
+    got = latest_per_key(spark.read.parquet(f"{scratch}/users"), ["day", "type"])
+    decoded = requests.decode_requests(spark.read.parquet(f"{sf001}/request_records.parquet"))
+    cols = ["day", "type", "requests", "users_approx"]
+    assert_same_rows(got.collect(), requests.request_users_approx(decoded).collect(), cols)
