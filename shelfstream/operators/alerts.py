@@ -16,7 +16,7 @@ from shelfstream.functions.monitoring import (
 from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.operators.replay import (
     GROUP_INTERVAL_SECONDS, GROUP_WAIT_SECONDS, REPEAT_INTERVAL_SECONDS, replay_digest)
-from shelfstream.operators.metrics import SERIES, STEP_SECONDS, dedup_samples, with_label_entries
+from shelfstream.operators.metrics import SERIES, STEP_SECONDS, with_label_entries
 from shelfstream.operators.ordered import running_max_before
 
 STEP_US = STEP_SECONDS * 1_000_000
@@ -74,19 +74,24 @@ def episodes(samples: DataFrame, rules: DataFrame) -> DataFrame:
     the run reaches the last tick of the table.  Unfired runs give no row.
     """
     _, last_tick = evaluation_range(samples)
-    values = dedup_samples(samples).groupBy(*SERIES, tick_of(F.col("ts")).alias("tick")).agg(
-        F.max_by("value", "ts").alias("value"))
+    # The value at a tick is the sample with the greatest ts, of equal ts the
+    # greatest value: one aggregate gives both the deduplication and the pick.
+    values = with_label_entries(samples).groupBy(*SERIES, tick_of(F.col("ts")).alias("tick")).agg(
+        F.max_by("value", F.struct("ts", "value")).alias("value"))
     hits = watched(values, rules).where(breaches())
-    run = Window.partitionBy("alertname", *SERIES).orderBy("tick")
+    series = ["alertname", *SERIES]
+    run = Window.partitionBy(*series).orderBy("tick")
     islands = hits.withColumn("_island", F.col("tick") - F.row_number().over(run))
-    runs = islands.groupBy("alertname", "severity", "hold_seconds", *SERIES, "_island").agg(
-        F.min("tick").alias("_start"), F.max("tick").alias("_end"))
-    hold_ticks = F.ceil(F.col("hold_seconds") / STEP_SECONDS)
-    fired = runs.withColumn("_fire", F.col("_start") + hold_ticks).where(F.col("_end") >= F.col("_fire"))
-    fire_values = islands.select("alertname", *SERIES, "_island", F.col("tick").alias("_fire"),
-                                 F.col("value").alias("fire_value"))
-    out = fired.join(fire_values, ["alertname", *SERIES, "_island", "_fire"])
-    return out.select(
+    # Windows and the aggregate below refine the series partitioning, so they
+    # add no shuffle; the value at the firing tick is picked in the same pass.
+    in_run = Window.partitionBy(*series, "_island")
+    islands = islands.withColumn("_start", F.min("tick").over(in_run)).withColumn(
+        "_fire", F.col("_start") + F.ceil(F.col("hold_seconds") / STEP_SECONDS))
+    runs = islands.groupBy(*series, "severity", "_island").agg(
+        F.min("_start").alias("_start"), F.max("tick").alias("_end"), F.min("_fire").alias("_fire"),
+        F.max(F.when(F.col("tick") == F.col("_fire"), F.col("value"))).alias("fire_value"))
+    fired = runs.where(F.col("_end") >= F.col("_fire"))
+    return fired.select(
         "alertname", "severity", *SERIES,
         tick_time(F.col("_start")).alias("started_at"), tick_time(F.col("_fire")).alias("fired_at"),
         F.when(F.col("_end") < last_tick, tick_time(F.col("_end") + 1)).alias("resolved_at"),
