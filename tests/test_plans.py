@@ -38,3 +38,14 @@ def test_no_python_in_batch_jobs(spark, sf001):
 def test_ban_list_is_broadcast(spark, sf001):
     text = plan(shop.banned_product_filter(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftAnti" in text
+
+
+def test_tables_are_spread_only_when_under_partitioned(spark, sf001, scratch):
+    from shelfstream.sources.tables import read_table
+    small = plan(read_table(spark, sf001, "product_records"))
+    assert "RoundRobinPartitioning" in small
+    cores = spark.sparkContext.defaultParallelism
+    spark.read.parquet(f"{sf001}/product_records.parquet").repartition(cores * 2) \
+        .write.parquet(f"{scratch}/product_records.parquet")
+    wide = plan(read_table(spark, scratch, "product_records"))
+    assert "RoundRobinPartitioning" not in wide
