@@ -159,33 +159,36 @@ def notifications(digest_rows: DataFrame, rendered: DataFrame, eps: DataFrame) -
 
     A firing series takes the texts of its episode firing at ``sent_at``; a
     resolved one those of its most recently resolved episode.  Both are
-    as-of lookups, done as a union ordered per (alertname, series) with the
-    last episode carried forward, so no series is joined to all its episodes.
+    as-of lookups, done in one union ordered per (alertname, series, status)
+    with the last episode carried forward, so no series is joined to all its
+    episodes and the digest is read once.
     """
     texts = rendered.join(eps.select("alertname", *SERIES, "started_at", "fired_at", "resolved_at"),
                           ["alertname", *SERIES, "started_at"]).select(
         "alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
         "fired_at", "resolved_at", "summary", "description")
-    listed = digest_rows.select("alertname", "sent_at", F.explode("firing").alias("series"),
-                                F.lit("firing").alias("status")).unionByName(
-        digest_rows.select("alertname", "sent_at", F.explode("resolved").alias("series"),
-                           F.lit("resolved").alias("status")))
-
-    def as_of(status: str, episode_time: str) -> DataFrame:
-        mine = listed.where(F.col("status") == status)
-        ev = texts.where(F.col(episode_time).isNotNull()).select(
-            "alertname", "series", F.col(episode_time).alias("_t"), F.lit(0).alias("_kind"),
-            F.lit(None).cast("timestamp").alias("sent_at"), F.lit(None).cast("string").alias("status"),
-            F.struct("summary", "description").alias("_text"))
-        req = mine.select("alertname", "series", F.col("sent_at").alias("_t"), F.lit(1).alias("_kind"),
-                          "sent_at", "status", F.lit(None).cast("struct<summary:string,description:string>")
-                          .alias("_text"))
-        w = Window.partitionBy("alertname", "series").orderBy("_t", "_kind").rowsBetween(
-            Window.unboundedPreceding, 0)
-        both = ev.unionByName(req).withColumn("_carry", F.last("_text", ignorenulls=True).over(w))
-        return both.where(F.col("_kind") == 1).select("alertname", "sent_at", "series", "status", "_carry")
-
-    found = as_of("firing", "fired_at").unionByName(as_of("resolved", "resolved_at"))
+    # Both lists in one pass, so the digest is computed once.
+    tagged = F.concat(
+        F.transform("firing", lambda x: F.struct(x.alias("series"), F.lit("firing").alias("status"))),
+        F.transform("resolved", lambda x: F.struct(x.alias("series"), F.lit("resolved").alias("status"))))
+    listed = digest_rows.select("alertname", "sent_at", F.explode(tagged).alias("_l")).select(
+        "alertname", "sent_at", "_l.series", "_l.status")
+
+    # One ordered pass per (alertname, series, status): a firing row takes the
+    # latest episode fired by then, a resolved row the latest one resolved.
+    text = F.struct("summary", "description").alias("_text")
+    events = texts.select("alertname", "series", F.lit("firing").alias("status"),
+                          F.col("fired_at").alias("_t"), text).unionByName(
+        texts.where(F.col("resolved_at").isNotNull()).select(
+            "alertname", "series", F.lit("resolved").alias("status"), F.col("resolved_at").alias("_t"), text))
+    events = events.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("sent_at"))
+    asked = listed.select("alertname", "series", "status", F.col("sent_at").alias("_t"),
+                          F.lit(None).cast("struct<summary:string,description:string>").alias("_text"),
+                          F.lit(1).alias("_kind"), "sent_at")
+    w = Window.partitionBy("alertname", "series", "status").orderBy("_t", "_kind").rowsBetween(
+        Window.unboundedPreceding, 0)
+    found = events.unionByName(asked).withColumn("_carry", F.last("_text", ignorenulls=True).over(w)) \
+        .where(F.col("_kind") == 1)
     head = F.concat(F.when(F.col("status") == "firing", F.lit(FIRING_MARK)).otherwise(F.lit(RESOLVED_MARK)),
                     F.lit(" ["), F.upper("status"), F.lit("] "), F.col("alertname"))
     message = F.concat_ws("\n", head, F.col("_carry.summary"), F.col("_carry.description"))
