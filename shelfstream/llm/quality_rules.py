@@ -81,7 +81,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * rows / max(total, 1))
     stats = [PREFIX + s for s in STATISTICS]
     chosen = with_statistics(docs.select("doc_id", "text").join(known, "doc_id")).select("_label", *stats)
-    chosen = saved(chosen, "quality-rules")
+    chosen = saved(chosen, "quality-rules").coalesce(4)  # some thousand rows, read in every round of the fit
     seen = chosen.agg(F.avg("_label"), F.count_distinct("_label")).first()
     if seen[1] < 2:
         return F.lit(0.5 if seen[0] is None else float(seen[0]))
@@ -93,7 +93,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS
     table = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="_x").transform(
         chosen.select("_label", *held))
     lasso = LogisticRegression(labelCol="_label", featuresCol="_x", elasticNetParam=1.0, regParam=penalty,
-                               standardization=False).fit(table)
+                               standardization=False, maxIter=25).fit(table)
     terms = [F.when(_holds(rule), F.lit(float(w))).otherwise(F.lit(0.0))
              for rule, w in zip(rules, lasso.coefficients) if w]
     return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, terms, F.lit(float(lasso.intercept)))))
