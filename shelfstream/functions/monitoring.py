@@ -36,10 +36,16 @@ def metric_name(bean: Column, rules: list[tuple[str, str]] = NAMING_RULES) -> Co
 
 def shortest_number(value: Column) -> Column:
     """A double written as the shortest decimal that reads back the same,
-    with no trailing ``.0`` (3.0 gives ``3``, 2.5 gives ``2.5``)."""
-    integral = (value == F.floor(value)) & (F.abs(value) < F.lit(1e15))
-    return F.when(F.isnan(value), F.lit("NaN")).when(
-        integral, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    with no exponent and no trailing ``.0`` (3.0 gives ``3``, 1e20 gives ``1`` and 20 zeros)."""
+    text = value.cast("string")
+    form = r"\A(-?)(\d)\.(\d+)E(-?\d+)\z"
+    sign, digits = F.regexp_extract(text, form, 1), F.concat(F.regexp_extract(text, form, 2), F.regexp_extract(text, form, 3))
+    power = F.when(text.rlike(form), F.regexp_extract(text, form, 4).cast("int"))
+    wide = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    large = F.concat(sign, wide.substr(F.lit(1), power + 1), F.lit("."), wide.substr(power + 2, F.length(wide)))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.when(power.isNull(), text).when(power >= 0, large).otherwise(small)
+    return F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?)0+\z", "$1"), r"\.\z", "")
 
 
 def render_template(template: Column, instance: Column, value: Column) -> Column:

@@ -17,9 +17,18 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Standard JSON only: no single quotes, no bare or quoted NaN and Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is one whole JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one whole JSON object (``{}`` included).
+
+    A parser stops behind the first value, so the text is read as the only
+    element of an array: whatever follows the object then shows.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
 
 
 def payload_status(value: Column, text: Column) -> Column:
@@ -38,21 +47,30 @@ def set_json_field(text: Column, name: str, json_value: Column) -> Column:
     ``json_value`` is JSON text (for example a number's digits).  The field
     is added when absent and replaced when present; every other field keeps
     its JSON value, unknown fields included.  Text that is not a JSON object
-    gives null.
+    gives null.  An object that repeats a key further inside can't be taken
+    apart; it stays as it is, with the field added at its end, where readers
+    let it win.
     """
     fields = F.from_json(text, "map<string,variant>")
     kept = F.map_filter(fields, lambda k, v: k != F.lit(name))
     body = F.to_json(kept)
     member = F.concat(F.lit(json.dumps(name, ensure_ascii=False) + ":"), json_value)
-    return (F.when(fields.isNull(), F.lit(None).cast("string"))
+    whole = F.rtrim(F.regexp_replace(text, r"\s+\z", ""))
+    added = F.concat(whole.substr(F.lit(1), F.length(whole) - 1), F.lit(","), member, F.lit("}"))
+    return (F.when(~is_json_object(text), F.lit(None).cast("string"))
+            .when(fields.isNull(), added)
             .when(F.size(kept) == 0, F.concat(F.lit("{"), member, F.lit("}")))
             .otherwise(F.concat(body.substr(F.lit(1), F.length(body) - 1),
                                 F.lit(","), member, F.lit("}"))))
 
 
 def compact_json(text: Column) -> Column:
-    """A JSON object re-written on one line with non-ASCII text unescaped."""
-    return F.to_json(F.from_json(text, "map<string,variant>"))
+    """A JSON object re-written on one line with non-ASCII text unescaped.
+
+    An object that repeats a key further inside keeps its text, put on one line.
+    """
+    one_line = F.regexp_replace(text, r"[\r\n]+", " ")
+    return F.when(is_json_object(text), F.coalesce(F.to_json(F.from_json(text, "map<string,variant>")), one_line))
 
 
 def epoch_millis_json(ts: Column) -> Column:

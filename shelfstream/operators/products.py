@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfstream.functions.payloads import is_json_object, payload_status, utf8_text
+from shelfstream.functions.payloads import STRICT_JSON, is_json_object, payload_status, utf8_text
 from shelfstream.functions.times import utc_date, utc_day, utc_hour
 from shelfstream.operators.once import evaluate_once
 from shelfstream.operators.ordered import running_max_before, with_previous
@@ -42,7 +42,8 @@ def decode_products(records: DataFrame, fields: list[str] | None = None,
 
     ``fields`` limits the decoded fields (the JSON parser then skips the
     rest, which matters for 30 KB descriptions); ``with_status=False`` also
-    skips the status, for aggregates that count every message alike.
+    skips the status, for aggregates that count every message alike;
+    unusable payloads still have all fields null.
     """
     fields = list(fields or PRODUCT_FIELDS)
     parse_fields = list(fields)
@@ -52,15 +53,17 @@ def decode_products(records: DataFrame, fields: list[str] | None = None,
 
     keep = list(keep)
     if not with_status:
-        stage = evaluate_once(records, keep, {"_p": F.from_json(
-            utf8_text(F.col("value")), schema, {"columnNameOfCorruptRecord": CORRUPT})})
+        # The parser returns the fields before a break, so broken text is told apart first.
+        texts = evaluate_once(records, keep, {"_text": utf8_text(F.col("value"))})
+        stage = evaluate_once(texts, keep, {"_p": F.when(is_json_object(F.col("_text")), F.from_json(
+            "_text", schema, STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT}))})
         return stage.select(*keep, *[F.col("_p")[f].alias(f) for f in fields])
 
     texts = evaluate_once(records, keep, {"_value": F.col("value"), "_text": utf8_text(F.col("value"))})
     text = F.col("_text")
     stage = evaluate_once(texts, keep, {
         "_head": payload_status(F.col("_value"), text), "_text": text,
-        "_p": F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT})})
+        "_p": F.from_json(text, schema, STRICT_JSON | {"columnNameOfCorruptRecord": CORRUPT})})
     corrupt = F.col("_p")[CORRUPT]
     stage = evaluate_once(stage, [*keep, "_head", "_p"], {
         "_raw": F.when(F.col("_head").isNull() & corrupt.isNotNull(),

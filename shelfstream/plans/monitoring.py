@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.operators import alerts, metrics
 from shelfstream.session import checkpoint_root
+from shelfstream.sources.sinks import stored
 from shelfstream.sources.tables import ALERT_RULES, JMX_READINGS, METRIC_SAMPLES, read_table
 
 
@@ -65,8 +66,8 @@ def metric_relabel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jmx_metric_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Exporter readings turned into stored broker samples."""
-    return metrics.ingest_readings(read_table(spark, folder, JMX_READINGS))
+    """Exporter readings turned into broker samples; the metric table written by this run."""
+    return stored(metrics.ingest_readings(read_table(spark, folder, JMX_READINGS)), "metric_table")
 
 
 def metric_threshold(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,19 +104,21 @@ def _saved_episodes(spark: SparkSession, samples: DataFrame, rules: DataFrame) -
 
 
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
-    """Grouped notifications per alert name (30 s wait, 5 min interval, 3 h repeat)."""
+    """Grouped notifications per alert name (30 s wait, 5 min interval, 3 h
+    repeat); the digest table written by this run."""
     samples = _samples(spark, folder)
-    eps = alerts.episodes(samples, _rules(spark, folder))
-    return alerts.digest(eps, alerts.last_tick_time(samples))
+    eps = _saved_episodes(spark, samples, _rules(spark, folder))
+    return stored(alerts.digest(eps, alerts.last_tick_time(samples)), "alert_digest")
 
 
 def broker_alert_notify(spark: SparkSession, folder: str) -> DataFrame:
-    """Notification messages of firing and resolved broker alerts, end to end."""
+    """Notification messages of firing and resolved broker alerts, end to end:
+    the digest table and the outbox table of this run, the latter read back."""
     samples = _samples(spark, folder)
     rules = _rules(spark, folder)
     eps = _saved_episodes(spark, samples, rules)
-    rows = alerts.digest(eps, alerts.last_tick_time(samples))
-    return alerts.notifications(rows, alerts.render_alerts(eps, rules), eps)
+    rows = stored(alerts.digest(eps, alerts.last_tick_time(samples)), "alert_digest")
+    return stored(alerts.notifications(rows, alerts.render_alerts(eps, rules), eps), "alert_outbox")
 
 
 def ingest_job(spark: SparkSession, folder: str, metric_table: str) -> None:

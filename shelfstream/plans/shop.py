@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators import feed, moderation, products, search
 from shelfstream.sources import catalog
+from shelfstream.sources.sinks import stored
 from shelfstream.sources.tables import (
     BANNED_PRODUCTS, CATALOG_FILES, PRODUCT_RECORDS, REQUEST_RECORDS, read_table)
 
@@ -62,13 +63,6 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return products.current_products(decoded)
 
 
-def product_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current state per product_id: the latest usable message's fields."""
-    return _current(spark, folder).select(
-        "product_id", "name", "price", "category", "brand", "stock", "store_id", "updated_at",
-        "src_partition", "src_offset", "src_timestamp")
-
-
 def category_stats_current(spark: SparkSession, folder: str) -> DataFrame:
     """Per category of the current product state: products, mean price, stock."""
     return products.category_stats_current(_current(spark, folder))
@@ -103,9 +97,11 @@ def processing_time_stamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable decoded products turned back into messages keyed by product_id."""
-    messages, _ = products.publish_products(products.decode_products(_records(spark, folder)))
-    return messages
+    """Usable decoded products turned back into messages keyed by product_id.
+    Messages and rejects are stored as tables of this run; the messages are read back."""
+    messages, rejects = products.publish_products(products.decode_products(_records(spark, folder)))
+    stored(rejects, "record_publish_rejects")
+    return stored(messages, "record_publish")
 
 
 def record_publish_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,8 +132,9 @@ def drop_null_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages of both topics that cannot be used as sent, with the reason."""
-    return feed.quarantine(_records(spark, folder), read_table(spark, folder, REQUEST_RECORDS))
+    """Messages of both topics that cannot be used as sent, with the reason;
+    the quarantine table written by this run."""
+    return stored(feed.quarantine(_records(spark, folder), read_table(spark, folder, REQUEST_RECORDS)), "quarantine")
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +166,11 @@ def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Products-topic messages for every publishable catalog element."""
-    return catalog.catalog_messages(read_table(spark, folder, CATALOG_FILES))
+    """Products-topic messages for every publishable catalog element.
+    Messages and rejects are stored as tables of this run; the messages are read back."""
+    files = read_table(spark, folder, CATALOG_FILES)
+    stored(catalog.catalog_rejects(files), "catalog_rejects")
+    return stored(catalog.catalog_messages(files), "catalog_publish")
 
 
 def category_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:

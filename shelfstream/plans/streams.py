@@ -147,6 +147,17 @@ def product_resend_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{run}/kept/kept").drop("batch")
 
 
+def product_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current-state product table after every micro-batch of the product
+    stream has been merged into it."""
+    run = run_folder(spark, "product_current_upsert")
+    q = product_streams.start_current_upsert(spark, _records(spark, folder), f"{run}/table", f"{run}/checkpoint")
+    await_all(spark, [q])
+    return product_streams.read_current(spark, f"{run}/table").select(
+        "product_id", "name", "price", "category", "brand", "stock", "store_id", "updated_at",
+        "src_partition", "src_offset", "src_timestamp")
+
+
 def metric_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-counter rates computed as samples stream in; the last emission
     per series and tick."""

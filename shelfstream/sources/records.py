@@ -45,8 +45,3 @@ def parquet_record_stream(spark: SparkSession, folder: str, file_glob: str | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
-
-
-def as_records(df: DataFrame) -> DataFrame:
-    """Cast a DataFrame with the six record columns to the record schema."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD.fields])

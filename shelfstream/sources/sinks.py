@@ -1,6 +1,6 @@
 """Writers for topics, document tables, logs and result tables.
 
-Batch writers take a DataFrame; the ``*_batch_writer`` factories return
+Batch writers take a DataFrame; ``topic_batch_writer`` returns
 functions for ``writeStream.foreachBatch`` that write each micro-batch into
 its own ``batch=<id>`` folder with overwrite, so a replayed micro-batch after
 a restart replaces its earlier output instead of duplicating it.
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.session import run_folder
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -57,10 +58,11 @@ def topic_batch_writer(destination: dict[str, str], topic: str | None = None,
     return write
 
 
-def table_batch_writer(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
-                       fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(batch_folder(path, batch_id))
-    return write
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as the table of one run of ``job``, in a new folder, and read back.
+
+    A rerun writes its own folder, so rows are never repeated.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -49,8 +49,8 @@ def start_counter_rates(samples: DataFrame, output_path: str, checkpoint: str,
     """
     metrics = metrics or [BYTES_IN, BYTES_OUT]
     chosen = with_label_entries(samples.where(F.col("metric").isin(*metrics)))
-    shifted = chosen.withWatermark("ts", LATENESS).withColumn(
-        "_t", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    # The watermark has to be on the very column that the window is made of, or no state is ever dropped.
+    shifted = chosen.withColumn("_t", F.col("ts") - F.expr("INTERVAL 1 MICROSECOND")).withWatermark("_t", LATENESS)
     win = F.window("_t", f"{RATE_WINDOW_SECONDS} seconds", f"{STEP_SECONDS} seconds")
     grouped = shifted.groupBy(*SERIES, win.alias("w")).agg(
         F.collect_list(F.struct("ts", "value")).alias("_samples"))

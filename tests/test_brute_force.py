@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import regex
 
-from shelfstream.plans import clients, shop
+from shelfstream.plans import clients, shop, streams
 
 TOKEN = regex.compile(r"[\p{L}\p{Nd}]+")
 
@@ -49,7 +49,7 @@ def test_ranked_search_brute_force(spark, sf001):
 
 def test_user_recommendations_brute_force(spark, sf001):
     banned = {r.product_id for r in spark.read.parquet(f"{sf001}/banned_products.parquet").collect()}
-    current = shop.product_current_upsert(spark, sf001).collect()
+    current = streams.product_current_upsert(spark, sf001).collect()
     products = [(r.product_id, set(tokens(r.name)), r.category, r.stock.available) for r in current
                 if r.product_id not in banned and r.stock is not None
                 and r.stock.available is not None and r.stock.available > 0]
