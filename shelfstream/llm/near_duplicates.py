@@ -65,7 +65,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     links = saved(_confirmed(first, texts, similarity), "near-duplicates")
     found = saved(connected(links), "near-duplicates")
 
-    links = links.unionByName(_confirmed(_outside(members, found, signed, similarity), texts, similarity))
+    links = links.unionByName(_outside(members, found, signed, texts, similarity))
     component = connected(links)
     placed = rows.select("doc_id", "node").join(component, "node", "left").select(
         "doc_id", F.coalesce("component", "node").alias("class"))
@@ -76,46 +76,82 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
         "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
-def _outside(members: DataFrame, found: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of bucket members in different components whose signatures nearly reach ``similarity``.
+def _outside(members: DataFrame, found: DataFrame, signed: DataFrame, texts: DataFrame,
+             similarity: float) -> DataFrame:
+    """Links between bucket members in different components.
 
-    One side of each pair is a text outside its bucket centre's component.
-    The signature test allows for 2.8 standard deviations.
+    One side of each link is a text outside its bucket centre's component.
+    Members meet in blocks of bounded size.  The signatures, allowing for 2.8
+    standard deviations, say which texts to compare, and only links leave a
+    block.
     """
     centre = found.select(F.col("node").alias("centre"), F.col("component").alias("centre_component"))
     placed = members.join(found, "node", "left").join(centre, "centre", "left").select(
         "band", "size", "node", F.coalesce("component", "node").alias("component"),
-        F.coalesce("centre_component", "centre").alias("centre_component")).join(
-        signed.select("node", "signature"), "node")
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_TEXTS)).alias("block")
-    packed = F.collect_list(F.struct("node", "component", "signature"))
+        F.coalesce("centre_component", "centre").alias("centre_component"))
     placed = saved(placed, "near-duplicates")
-    outside = placed.where("component != centre_component").groupBy("band", block).agg(packed.alias("some"))
-    everyone = placed.join(outside.select("band").distinct(), "band", "left_semi").groupBy("band", block).agg(
-        packed.alias("all"))
-    slack = 2.8 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
-
-    def close(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for some, every in zip(batch.column("some"), batch.column("all")):
-            left, right = _unpack(some.values), _unpack(every.values)
-            for node, component, signature in zip(*left):
-                near = (right[2] == signature).sum(axis=1) >= REGISTERS * (similarity - slack)
-                near &= right[1] != component
-                if near.any():
-                    others = right[0][near]
-                    yield pa.RecordBatch.from_arrays([pa.array([node] * len(others), pa.binary()),
-                                                      pa.array(others.tolist(), pa.binary())], ["a", "b"])
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK_TEXTS)).alias("block")
+    packed = F.collect_list(F.struct("node", "component", "signature", "text"))
 
-    pairs = outside.join(everyone.drop("block"), "band").select("some", "all").mapInArrow(
-        by_batch(close), "a binary, b binary")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        full = rows.join(signed.select("node", "signature"), "node").join(texts, "node")
+        return full.groupBy("band", block).agg(packed.alias(name)).drop("block")
 
+    outside = placed.where("component != centre_component")
+    everyone = placed.join(outside.select("band").distinct(), "band", "left_semi")
+    slack = 2.8 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
-def _unpack(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nodes, components and signatures of a block of texts."""
-    nodes, components = (np.array(members.field(c).to_pylist(), object) for c in ("node", "component"))
-    signature = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint32)
-    return nodes, components, signature.reshape(len(nodes), REGISTERS)
+    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for band, some, every in zip(batch.column("band").to_pylist(), batch.column("some"), batch.column("all")):
+            left, right = _Block(some.values), _Block(every.values)
+            for i in range(len(left.nodes)):
+                near = (right.signatures == left.signatures[i]).sum(axis=1) >= REGISTERS * (similarity - slack)
+                near &= right.components != left.components[i]
+                shared = np.where(right.bands == left.bands[i], right.bands, np.iinfo(np.int64).max)
+                near &= shared.min(axis=1) == band  # of all buckets that a pair shares, one compares it
+                if not near.any():
+                    continue
+                hashes, counts = left.shingles_of(i)
+                some_rows = near[right.rows]
+                h, r, c = right.hashes[some_rows], right.rows[some_rows], right.counts[some_rows]
+                at = np.minimum(np.searchsorted(hashes, h), len(hashes) - 1)
+                same = hashes[at] == h
+                common = np.bincount(r[same], np.minimum(counts[at], c)[same], len(near))
+                linked = near & (common >= similarity * (counts.sum() + right.sizes - common) - 1e-9)
+                if linked.any():
+                    others = right.nodes[linked].tolist()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([left.nodes[i]] * len(others), pa.binary()), pa.array(others, pa.binary())], ["a", "b"])
+
+    return blocks(outside, "some").join(blocks(everyone, "all"), "band").mapInArrow(
+        by_batch(compare), "a binary, b binary").distinct()
+
+
+class _Block:
+    """Some texts with their components, signatures and counted shingles, sorted within each text."""
+
+    def __init__(self, members: pa.StructArray):
+        self.nodes, self.components = (np.array(members.field(c).to_pylist(), object) for c in ("node", "component"))
+        n = len(self.nodes)
+        self.signatures = np.frombuffer(b"".join(members.field("signature").to_pylist()), np.uint32).reshape(n, REGISTERS)
+        self.bands = _band_keys(self.signatures)
+        hashes, rows, counts = counted(*shingles(hash_words(members.field("text"))))
+        order = np.lexsort((hashes, rows))
+        self.hashes, self.rows, self.counts = hashes[order], rows[order], counts[order]
+        self.sizes = np.bincount(rows, counts, n)
+
+    def shingles_of(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        a, b = np.searchsorted(self.rows, [i, i + 1])
+        return self.hashes[a:b], self.counts[a:b]
+
+
+def _band_keys(signatures: np.ndarray) -> np.ndarray:
+    n = len(signatures)
+    parts = signatures[:, :BANDS * BAND_ROWS].reshape(n, BANDS, BAND_ROWS)
+    key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
+    for i in range(BAND_ROWS):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, i])
+    return key.view(np.int64)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -147,13 +183,9 @@ def _sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, row, weight = counted(*shingles(hash_words(texts.slice(start, n))))
         sign = signatures(hashes, row, weight, n, REGISTERS)
         filled = np.bincount(row, minlength=n) > 0
-        parts = sign[:, :BANDS * BAND_ROWS].reshape(n, BANDS, BAND_ROWS)
-        key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (n, BANDS))
-        for i in range(BAND_ROWS):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, i])
         bands = pa.ListArray.from_arrays(
             pa.array(np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)),
-            pa.array(key[filled].ravel().view(np.int64)))
+            pa.array(_band_keys(sign)[filled].ravel()))
         packed = pa.Array.from_buffers(pa.binary(REGISTERS * 4), n, [None, pa.py_buffer(sign.tobytes())])
         yield pa.RecordBatch.from_arrays(
             [batch.column("node").slice(start, n), packed.cast(pa.binary()), bands], ["node", "signature", "bands"])
