@@ -22,9 +22,9 @@ from shelfstream.llm.storage import by_batch, saved
 from shelfstream.llm.suffix_tree import DEPTH, fit_suffix_tree, packed
 from shelfstream.llm.words import hash_words, row_slices
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BUCKET_WORDS = 2_000_000
-LEAST_SHARE = 1e-4  # of all tokens, for a word to be a symbol of its own: 10,000 at most
+LEAST_SHARE = 5e-4  # of all tokens, for a word to be a symbol of its own: 2,000 at most
 OTHER, END, FIRST_WORD = 0, 1, 2
 
 
