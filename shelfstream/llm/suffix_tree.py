@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.llm.storage import saved
+
 DEPTH = 3
 BITS = 16  # per symbol: a context and the symbol after it are packed into 64 bits
 
@@ -68,7 +70,7 @@ def fit_suffix_tree(grams: DataFrame, symbols: int, least_share: float = 1e-6, e
     divergence of what follows it from what follows its shorter ending, times
     its count, reaches ``evidence`` nats.
     """
-    left = grams.groupBy("gram").agg(F.sum("n").alias("n"))
+    left = saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "suffix-tree")
     total = left.agg(F.sum("n")).first()[0] or 0
     counts = []
     for depth in range(DEPTH, -1, -1):  # a shorter ending's count is the sum over all that share it
