@@ -91,8 +91,9 @@ def copies(rate: Column, key: Column) -> Column:
 
 def mixed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``docs`` with every row repeated by its rate; a row with no use goes."""
-    uses = docs.withColumn("_uses", copies(mixture.rate, F.col("doc_id"))).where("_uses > 0")
-    return uses.withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_uses")))).drop("_uses", "_use")
+    # The generator over one value keeps the rate from being worked out again for a filter on it.
+    uses = docs.select("*", F.explode(F.array(copies(mixture.rate, F.col("doc_id")))).alias("_uses"))
+    return uses.select("*", F.explode(F.array_repeat(F.lit(1), F.col("_uses"))).alias("_use")).drop("_uses", "_use")
 
 
 def _buckets(words: Column) -> Column:
