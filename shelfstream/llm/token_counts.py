@@ -14,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -29,6 +30,9 @@ BLANKS = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+".replace(
     r"[^\s", f"[^{BLANKS}").replace(r"\S", f"[^{BLANKS}]").replace(r"\s", f"[{BLANKS}]"))
 CHUNKS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+# Byte-level vocabularies write each byte as one character: printable ones as themselves, others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+LETTERS = [chr(b if b in _PRINTABLE else 256 + sum(a not in _PRINTABLE for a in range(b))) for b in range(256)]
 SLICE_BYTES = 4 << 20
 REMEMBERED = 1_000_000  # chunks whose steps a worker keeps
 
@@ -84,14 +88,12 @@ class PrefixTable:
     def __init__(self, tokenizer_file: str):
         tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = tokenizer.model
-        self.tokens = frozenset(tokenizer.get_vocab(with_added_tokens=False))
-        self.longest = max(map(len, self.tokens))
+        self.endings = ahocorasick.Automaton()
+        for token in tokenizer.get_vocab(with_added_tokens=False):
+            self.endings.add_word(token, token)
+        self.endings.make_automaton()
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
-        # Byte-level vocabularies write each byte as one character: printable ones as themselves, others from 256 on.
-        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        others = iter(range(256, 512))
-        self.letters = {b: chr(b if b in plain else next(others)) for b in range(256)}
         self.apart: dict[tuple[str, str], bool] = {}
         self.chunks: dict[str, bytes] = {}
         self.short: dict[str, list[int]] = {}
@@ -167,9 +169,8 @@ class PrefixTable:
 
     def _piece(self, piece: str) -> list[int]:
         """Token counts of the prefixes of one piece, by character."""
-        coded = piece if piece.isascii() and piece.isalpha() else "".join(map(self.letters.__getitem__, piece.encode()))
-        tokens, apart, longest = self.tokens, self.apart, self.longest
-        same = 0
+        coded = piece if piece.isascii() and piece.isalpha() else "".join(map(LETTERS.__getitem__, piece.encode()))
+        apart, same = self.apart, 0
         for a, b in zip(coded, self.coded):
             if a != b:
                 break
@@ -177,20 +178,20 @@ class PrefixTable:
         last, count = self.last, self.count
         del last[same + 1:], count[same + 1:]
         self.coded = coded
-        for end in range(same + 1, len(coded) + 1):
-            for begin in range(max(0, end - longest), end):
-                token = coded[begin:end]
-                if token in tokens:
-                    pair = last[begin], token
-                    fits = apart.get(pair)
-                    if fits is None:
-                        if len(apart) > REMEMBERED:
-                            apart.clear()
-                        fits = apart[pair] = self._apart(*pair)
-                    if fits:
-                        last.append(token)
-                        count.append(count[begin] + 1)
-                        break
+        for at, token in self.endings.iter(coded):  # by where they end, longest first
+            if at < same:
+                continue
+            begin = at + 1 - len(token)
+            pair = last[begin], token
+            fits = apart.get(pair)
+            if fits is None:
+                if len(apart) > REMEMBERED:
+                    apart.clear()
+                fits = apart[pair] = self._apart(*pair)
+            if fits:
+                last.append(token)
+                count.append(count[begin] + 1)
+                same = at + 1
         if len(coded) == len(piece):
             return count[1:]
         ends = np.cumsum([len(c.encode()) for c in piece])

@@ -8,12 +8,16 @@ documents' ids and lengths, and their token ids compressed by
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +25,15 @@ from tokenizers import Tokenizer
 
 from shelfstream.llm.range_coder import decode, encode
 from shelfstream.llm.storage import by_batch
+from shelfstream.llm.token_counts import LETTERS
 
 BLOCK_IDS = 1 << 21
 REMEMBERED = 1_000_000  # words whose ids a worker keeps
 TEXTS_AT_ONCE = 500
+# The split pattern of lower-case vocabularies with word ends, and words on which it needs no
+# further normalising: no special strings, and only letters that have one form.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PLAIN = re.compile("[\n!-;=-~À-ÖØ-öø-ÿ]+")
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
@@ -35,6 +44,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     have at most 65,536 ids.  Other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    end = np.uint16(end_id).tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
@@ -55,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
             doc_type = batch.schema.field("doc_id").type
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(start, TEXTS_AT_ONCE)
-                coded = _encoded(tokenizer_file, some.column("text").to_pylist(), end_id)
+                coded = _words(tokenizer_file).encode(some.column("text").to_pylist(), end)
                 waiting.append((some.column("doc_id").to_pylist(), coded))
                 held += sum(map(len, coded)) // 2
                 if held >= BLOCK_IDS:
@@ -106,19 +116,41 @@ def _read(spark: SparkSession, path: str, value, column: str, kind: pa.DataType)
         by_batch(documents), f"doc_id {doc_kind}, start long, n_tokens long, {column}")
 
 
+class _Words:
+    """Ids of words as 16-bit integers, each word encoded once by a worker."""
+
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        rules = self.tokenizer.to_str()
+        self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.lower_pieces = json.dumps(PIECES.pattern) in rules and '"Lowercase"' in rules
+
+    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
+        """A space always parts tokens, so a text's ids are those of its words."""
+        known = self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+            self.pieces.clear()
+        split = [(t or "").split(" ") for t in texts]
+        others = []
+        for word in {w for words in split for w in words}.difference(known):
+            if self.lower_pieces and PLAIN.fullmatch(word):
+                known[word] = b"".join(map(self._piece, PIECES.findall(word.lower())))
+            else:
+                others.append(word)
+        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = np.array(coded.ids, np.uint16).tobytes()
+        return [b"".join(map(known.__getitem__, words)) + end for words in split]
+
+    def _piece(self, piece: str) -> bytes:
+        """Most words differ only by case and marks, so their pieces are remembered too."""
+        if (ids := self.pieces.get(piece)) is None:
+            coded = piece if piece.isascii() else "".join(map(LETTERS.__getitem__, piece.encode()))
+            ids = self.pieces[piece] = array("H", [t.id for t in self.tokenizer.model.tokenize(coded)]).tobytes()
+        return ids
+
+
 @lru_cache(maxsize=1)
-def _words(tokenizer_file: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(tokenizer_file), {}
-
-
-def _encoded(tokenizer_file: str, texts: list[str | None], end_id: int) -> list[bytes]:
-    """Each text's ids as 16-bit integers; a space always parts tokens, so words are encoded once."""
-    tokenizer, known = _words(tokenizer_file)
-    if len(known) > REMEMBERED:
-        known.clear()
-    split = [(t or "").split(" ") for t in texts]
-    new = list({w for words in split for w in words}.difference(known))
-    for word, coded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(coded.ids, np.uint16).tobytes()
-    end = np.uint16(end_id).tobytes()
-    return [b"".join(map(known.__getitem__, words)) + end for words in split]
+def _words(tokenizer_file: str) -> _Words:
+    return _Words(tokenizer_file)
