@@ -98,6 +98,7 @@ class PrefixTable:
         self.chunks: dict[str, bytes] = {}
         self.short: dict[str, list[int]] = {}
         self.coded, self.last, self.count = "", [""], [0]
+        self.latest = "", b""
 
     def learn(self, texts: list[str]) -> None:
         """Work out the new chunks of many texts in alphabetical order, so that each starts from its neighbour."""
@@ -138,6 +139,10 @@ class PrefixTable:
         """Steps of white space followed by one run of other characters."""
         counts, total, at = [0], 0, 0
         gap = len(chunk) - len(chunk.lstrip(BLANKS))
+        if gap < 2 and gap < len(chunk) and "'" not in chunk:  # the pieces' prefixes are those of the chunk
+            word = chunk[gap:]
+            pieces = [chunk] if chunk[0] in " " + word and word.isascii() and word.isalpha() else PIECES.findall(chunk)
+            return b"".join(map(self._piece_steps, pieces))
         if gap > 1:  # as long as nothing follows, white space is one piece
             blank = self._piece(chunk[:gap])
             if gap == len(chunk):
@@ -157,6 +162,14 @@ class PrefixTable:
     def _steps(counts: list[int]) -> bytes:
         return bytes([(b - a) & 0xFF for a, b in zip(counts, counts[1:])])
 
+    def _piece_steps(self, piece: str) -> bytes:
+        if piece == self.latest[0]:
+            return self.latest[1]
+        if len(piece) > 3:
+            self.latest = piece, self._steps([0, *self._piece(piece)])
+            return self.latest[1]
+        return self._steps([0, *self._short(piece)])
+
     def _short(self, piece: str) -> list[int]:
         """As ``_piece``, remembered; marks between words so leave the state of the last word alone."""
         if piece not in self.short:
@@ -169,7 +182,8 @@ class PrefixTable:
 
     def _piece(self, piece: str) -> list[int]:
         """Token counts of the prefixes of one piece, by character."""
-        coded = piece if piece.isascii() and piece.isalpha() else "".join(map(LETTERS.__getitem__, piece.encode()))
+        simple = piece.isascii() and piece.isprintable()
+        coded = piece.replace(" ", LETTERS[32]) if simple else "".join(map(LETTERS.__getitem__, piece.encode()))
         apart, same = self.apart, 0
         for a, b in zip(coded, self.coded):
             if a != b:
