@@ -17,7 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,12 +27,13 @@ from shelfstream.llm.storage import by_batch
 from shelfstream.llm.token_counts import LETTERS
 
 BLOCK_IDS = 1 << 21
-REMEMBERED = 1_000_000  # words whose ids a worker keeps
+REMEMBERED = 1_000_000  # words and pieces whose ids a worker keeps
 TEXTS_AT_ONCE = 500
-# The split pattern of lower-case vocabularies with word ends, and words on which it needs no
-# further normalising: no special strings, and only letters that have one form.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-PLAIN = re.compile("[\n!-;=-~À-ÖØ-öø-ÿ]+")
+# The split pattern of lower-case vocabularies with word ends, and the same for texts of plain
+# characters: no special strings, and only letters that have one form.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN = re.compile(r"[\t\n\r -;=-~À-ÖØ-öø-ÿ]*")
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
@@ -47,7 +47,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     end = np.uint16(end_id).tobytes()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, encode_text = TaskContext.get().partitionId(), 0, _words(tokenizer_file).encode
         waiting: list[tuple[list, list]] = []
         held = 0
 
@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
             doc_type = batch.schema.field("doc_id").type
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 some = batch.slice(start, TEXTS_AT_ONCE)
-                coded = _words(tokenizer_file).encode(some.column("text").to_pylist(), end)
+                coded = [encode_text(t or "") + end for t in some.column("text").to_pylist()]
                 waiting.append((some.column("doc_id").to_pylist(), coded))
                 held += sum(map(len, coded)) // 2
                 if held >= BLOCK_IDS:
@@ -116,40 +116,49 @@ def _read(spark: SparkSession, path: str, value, column: str, kind: pa.DataType)
         by_batch(documents), f"doc_id {doc_kind}, start long, n_tokens long, {column}")
 
 
-class _Words:
-    """Ids of words as 16-bit integers, each word encoded once by a worker."""
+class _Pieces(dict):
+    """Ids, as 16-bit integers, of the lower-case pieces that the tokenizer's split pattern gives."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        coded = piece if piece.isascii() else "".join(map(LETTERS.__getitem__, piece.encode()))
+        ids = self[piece] = array("H", [t.id for t in self.model.tokenize(coded)]).tobytes()
+        return ids
+
+
+class _Words(dict):
+    """Ids, as 16-bit integers, of the words between spaces."""
 
     def __init__(self, tokenizer_file: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.pieces = _Pieces(self.tokenizer)
         rules = self.tokenizer.to_str()
-        self.known: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.lower_pieces = json.dumps(PIECES.pattern) in rules and '"Lowercase"' in rules
-
-    def encode(self, texts: list[str | None], end: bytes) -> list[bytes]:
-        """A space always parts tokens, so a text's ids are those of its words."""
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-            self.pieces.clear()
-        split = [(t or "").split(" ") for t in texts]
-        others = []
-        for word in {w for words in split for w in words}.difference(known):
-            if self.lower_pieces and PLAIN.fullmatch(word):
-                known[word] = b"".join(map(self._piece, PIECES.findall(word.lower())))
-            else:
-                others.append(word)
-        for word, coded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, np.uint16).tobytes()
-        return [b"".join(map(known.__getitem__, words)) + end for words in split]
-
-    def _piece(self, piece: str) -> bytes:
-        """Most words differ only by case and marks, so their pieces are remembered too."""
-        if (ids := self.pieces.get(piece)) is None:
-            coded = piece if piece.isascii() else "".join(map(LETTERS.__getitem__, piece.encode()))
-            ids = self.pieces[piece] = array("H", [t.id for t in self.tokenizer.model.tokenize(coded)]).tobytes()
+        self.by_piece = json.dumps(SPLIT) in rules and '"Lowercase"' in rules
+
+    def __missing__(self, word: str) -> bytes:
+        if self.by_piece and PLAIN.fullmatch(word):
+            ids = self._plain(word)
+        else:
+            ids = array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
         return ids
 
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text.lower())))
+
+    def encode(self, text: str) -> bytes:
+        """Each piece, or else each word, is encoded once; a space always parts tokens."""
+        for known in (self, self.pieces):
+            if len(known) > REMEMBERED:
+                known.clear()
+        if self.by_piece and PLAIN.fullmatch(text):
+            return self._plain(text)
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
 
 @lru_cache(maxsize=1)
 def _words(tokenizer_file: str) -> _Words:
