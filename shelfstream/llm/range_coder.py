@@ -19,6 +19,7 @@ import numpy as np
 MAX_IDS = 1 << 16
 LANE_IDS, MAX_LANES = 1024, 2048
 _ORDER0, _WEIGHT, _PAIRS = 19, 8, 18  # bits: of frequencies, of mixing weights, of the two-id table
+WEIGH_EVERY = 8  # steps
 _HEAD = struct.Struct("<IIII")
 _U = np.uint64
 _DIGIT, _MASK = _U(32), _U(0xFFFFFFFF)
@@ -34,9 +35,15 @@ class _Contexts:
         self.score = np.ones((32, 3), np.int64)
         self.counts = np.zeros(alphabet, np.int64)
         self.last = self.before = np.zeros(lanes, np.int64)
-        self.lanes = lanes
+        self.step = 0
+        self._weigh()
         self._spread()
 
+    def _weigh(self) -> None:
+        """The two guesses' shares of the coding range at each confidence, by their success so far."""
+        share = self.score * ((1 << _WEIGHT) - 3) // self.score.sum(axis=1, keepdims=True) + 1
+        self.share = np.ascontiguousarray(share.T[:2])
+
     def _spread(self) -> None:
         """Deal out the order-0 range: at least 1 for every id, the rest by its count."""
         rest = (1 << _ORDER0) - self.alphabet
@@ -49,8 +56,7 @@ class _Contexts:
         self.one, self.two = self.guess[0][self.last], self.guess[1][self.pair]
         self.trust1, self.trust2 = self.trust[0][self.last], self.trust[1][self.pair]
         self.state = self.trust2 * 4 + self.trust1 + 16 * (self.one == self.two)
-        share = self.score * ((1 << _WEIGHT) - 3) // self.score.sum(axis=1, keepdims=True) + 1
-        self.weight2, self.weight1 = share[:, 0][self.state], share[:, 1][self.state]
+        self.weight2, self.weight1 = self.share[0][self.state], self.share[1][self.state]
         self.weight0 = (1 << _WEIGHT) - self.weight2 - self.weight1
 
     def place(self, ids: np.ndarray, by2: np.ndarray, by1: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +68,10 @@ class _Contexts:
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def learn(self, ids: np.ndarray, by2: np.ndarray, by1: np.ndarray) -> None:
-        self.score += np.bincount(self.state * 3 + np.where(by2, 0, np.where(by1, 1, 2)), minlength=96).reshape(32, 3)
+        if self.step % WEIGH_EVERY == 0:
+            self.score += np.bincount(self.state * 3 + np.where(by2, 0, np.where(by1, 1, 2)), minlength=96).reshape(32, 3)
+            self._weigh()
+        self.step += 1
         for k, at, hit, trust, guess in ((0, self.last, ids == self.one, self.trust1, self.one),
                                          (1, self.pair, by2, self.trust2, self.two)):
             self.trust[k][at] = np.where(hit, np.minimum(trust + 1, 3), trust >> 1)
