@@ -1,9 +1,10 @@
 """Per-series alert evaluation state for the streaming alert job.
 
 Runs inside ``applyInPandasWithState``, one call per (rule, series) and
-micro-batch.  Ticks whose window the watermark has passed are final: their
+micro-batch.  Ticks whose window the watermark has passed, or that lie more
+than the allowed lateness before the series' newest sample, are final: their
 episode transitions are emitted once, with ``final`` true.  The ticks after
-the watermark are evaluated again on every call from the buffered samples
+those are evaluated again on every call from the buffered samples
 and emitted with ``final`` false; a sink keeps only the latest such view of
 each series, so when the input ends the result covers every tick.
 
@@ -121,7 +122,12 @@ def evaluate_series(key: tuple, batches: Iterator[pd.DataFrame], state) -> Itera
         return sorted((t, v[1]) for t, v in best.items())
 
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    final_tick = -(-watermark_us // STEP_US) - 1 if watermark_us > 0 else NONE
+    # The next watermark will be at least the series' newest sample less the
+    # lateness, so ticks before that are final already: a first micro-batch
+    # over a long history leaves only its last two minutes in state.
+    newest_us = max((s[1] for s in samples), default=0) // 1000 * 1000
+    settled_us = max(watermark_us, newest_us - LATENESS_US)
+    final_tick = -(-settled_us // STEP_US) - 1 if settled_us > 0 else NONE
     if params is not None:
         if final_tick > done:
             ready = [s for s in samples if s[0] <= final_tick]

@@ -139,3 +139,36 @@ def test_digest_split_equals_whole_replay(spark, sf001):
              alerts.digest(eps, alerts.last_tick_time(samples))
              .withColumn("sent_s", F.unix_seconds("sent_at")).collect()}
     assert split == whole and len(whole) > 0
+
+
+def test_alert_state_keeps_two_minutes_of_a_long_first_batch():
+    import json
+
+    import pandas as pd
+
+    from shelfstream.operators import alert_state
+
+    class FirstBatch:
+        exists, kept = False, None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, values):
+            self.kept = values
+
+        def setTimeoutTimestamp(self, ms):
+            assert ms > 0
+
+    # One sample per tick; breaching for ticks 1000 to 1019, then well.
+    ticks = range(1000, 3000)
+    batch = pd.DataFrame({
+        "tick": ticks, "ts_us": [t * alert_state.STEP_US for t in ticks],
+        "value": [0.0 if t < 1020 else 1.0 for t in ticks],
+        "op": "==", "threshold": 0.0, "hold_ticks": 4, "severity": "critical"})
+    state = FirstBatch()
+    rows = pd.concat(alert_state.evaluate_series(("Down", "up", "j", "i", "[]"), iter([batch]), state))
+    assert {s[0] for s in json.loads(state.kept[6])} == set(range(2991, 3000))
+    final = rows[rows["final"] & rows["resolved_at"].notna()]
+    assert list(final[["started_at", "fired_at", "resolved_at"]].itertuples(index=False, name=None)) == [
+        (1000, 1004, 1020)]
