@@ -6,8 +6,8 @@ single straggler task.  ``with_previous`` splits each key's rows into
 segments of the order (offset ranges, time buckets), orders every
 (key, segment) independently in parallel, and hands the first row of each
 segment the last row of the nearest earlier non-empty segment.  That hand-off
-runs over one summary row per segment, built with a partial (map-side)
-aggregate, so its size is the number of segments rather than rows.
+runs over the first and last rows of the segments alone, so its size is the
+number of segments rather than rows.
 """
 
 from __future__ import annotations
@@ -23,30 +23,25 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], segment: lis
 
     ``segment`` must never decrease along ``order`` within a key; ``order``
     should be unique within a key so that "previous" is well defined.
-    Rows with a null key each count as their own group.
+    Rows with a null key form one group, as in any window.
     """
     seg_names = [f"_seg{i}" for i in range(len(segment))]
     base = df.select("*", *[c.alias(n) for c, n in zip(segment, seg_names)])
+    added = [f"{prefix}{v}" for v in values]
 
     within = Window.partitionBy(*keys, *seg_names).orderBy(*order)
     local = base.select(
         "*",
         F.lag(F.lit(True)).over(within).isNull().alias("_first"),
-        *[F.lag(v).over(within).alias(f"_local_{v}") for v in values],
+        F.lead(F.lit(True)).over(within).isNull().alias("_last"),
+        *[F.lag(v).over(within).alias(name) for v, name in zip(values, added)],
     )
-
-    last = (base.groupBy(*keys, *seg_names)
-            .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_last")))
-    across = Window.partitionBy(*keys).orderBy(*seg_names)
-    carry = last.select(*keys, *seg_names, F.lag("_last").over(across).alias("_carry"))
-
-    joined = local.join(carry, on=[*keys, *seg_names], how="left")
-    out = joined.select(
-        *df.columns,
-        *[F.when(F.col("_first"), F.col("_carry")[v]).otherwise(F.col(f"_local_{v}"))
-          .alias(f"{prefix}{v}") for v in values],
-    )
-    return out
+    # Both branches read the same shuffled rows, so the input is computed once.
+    across = Window.partitionBy(*keys).orderBy(*seg_names, *order)
+    edges = local.where(F.col("_first") | F.col("_last")).withColumns(
+        {name: F.lag(v).over(across) for v, name in zip(values, added)})
+    return local.where(~F.col("_first")).unionByName(edges.where(F.col("_first"))) \
+        .select(*df.columns, *added)
 
 
 def running_max_before(df: DataFrame, keys: list[str], order: list[str], segment: list[Column],

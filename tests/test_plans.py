@@ -49,3 +49,10 @@ def test_tables_are_spread_only_when_under_partitioned(spark, sf001, scratch):
         .write.parquet(f"{scratch}/product_records.parquet")
     wide = plan(read_table(spark, scratch, "product_records"))
     assert "RoundRobinPartitioning" not in wide
+
+
+def test_previous_rows_come_from_one_shuffle_of_the_input(spark, sf001):
+    for job in (monitoring.scrape_gaps, shop.product_price_changes):
+        df = job(spark, sf001)
+        df.collect()
+        assert "ReusedExchange" in plan(df).split("== Initial Plan ==")[0]
