@@ -179,18 +179,11 @@ def ingest_readings(readings: DataFrame, job: str = BROKER_JOB) -> DataFrame:
 def dashboard(samples: DataFrame) -> DataFrame:
     """The broker dashboard's five panels as one table with a ``panel`` column."""
     cols = ["panel", *SERIES, "ts", "value"]
-    status = latest_values(samples, (F.col("metric") == UP) & (F.col("job") == BROKER_JOB))
-    controller = latest_values(samples, F.col("metric") == ACTIVE_CONTROLLERS)
+    latest = latest_values(samples, status_panels_selection())
     under = dedup_samples(samples.where(F.col("metric") == UNDER_REPLICATED))
-    rates = counter_rates(samples).select(*SERIES, F.col("tick").alias("ts"), F.col("rate").alias("value"))
-    panels = [
-        status.withColumn("panel", F.lit("broker_status")),
-        under.withColumn("panel", F.lit("under_replicated")),
-        controller.withColumn("panel", F.lit("active_controller")),
-        rates.where(F.col("metric") == BYTES_IN).withColumn("panel", F.lit("bytes_in")),
-        rates.where(F.col("metric") == BYTES_OUT).withColumn("panel", F.lit("bytes_out")),
-    ]
-    out = panels[0].select(*cols)
-    for p in panels[1:]:
-        out = out.unionByName(p.select(*cols))
-    return out
+    rates = counter_rates(samples).withColumnsRenamed({"tick": "ts", "rate": "value"})
+    is_status, is_inbound = F.col("metric") == UP, F.col("metric") == BYTES_IN
+    return latest.withColumn("panel", F.when(is_status, "broker_status").otherwise("active_controller")) \
+        .select(*cols).unionByName(
+        under.withColumn("panel", F.lit("under_replicated")).select(*cols)).unionByName(
+        rates.withColumn("panel", F.when(is_inbound, "bytes_in").otherwise("bytes_out")).select(*cols))
