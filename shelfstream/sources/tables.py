@@ -42,17 +42,17 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a stored table as they appear, from the earliest.
+                 max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the files of a stored table as they appear, from the earliest,
+    at most ``max_files_per_trigger`` in one micro-batch, so that a long
+    history is worked through in steps.
 
     A table stored as a folder of Parquet files is streamed as that folder;
     a table stored as one local file is streamed from its parent folder,
     restricted to that file name.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
