@@ -25,7 +25,7 @@ LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Long lines that an earlier document or line already has, to be cut."""
+    """Lines that an earlier document or line already has, to be cut."""
     return repeated_lines(documents(spark, folder))
 
 

@@ -15,15 +15,15 @@ from shelfstream.llm.storage import by_batch, saved
 LINE = re.compile(r"[^\n]+")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
     """Every occurrence of a repeated line but its first, which stays.
 
-    Lines are compared in lower case with runs of white space as one space;
-    only lines of at least ``min_words`` words take part, so that short set
-    phrases stay.  Occurrences are ranked by ``doc_id`` (null first), then by
-    position.  Returns ``doc_id``, ``start`` and ``stop`` (characters of the
-    original text, from 0) of each line to cut, and ``kept_doc_id`` and
-    ``kept_start`` of the one that stays.
+    Lines are compared in lower case with runs of white space as one space.
+    Every line with a word takes part; a higher ``min_words`` leaves out
+    shorter lines, to spare set phrases when cutting.  Occurrences are ranked
+    by ``doc_id`` (null first), then by position.  Returns ``doc_id``,
+    ``start`` and ``stop`` (characters of the original text, from 0) of each
+    line to cut, and ``kept_doc_id`` and ``kept_start`` of the one that stays.
 
     Null and empty texts have no lines.  Rows that repeat both ``doc_id`` and
     text count as one document.  Other columns are ignored.
