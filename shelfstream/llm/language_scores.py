@@ -3,9 +3,10 @@
 Tokens are words in lower case (A-Z only) and one end per text.  A suffix
 tree predicts the next token from the last three; it knows the frequent words
 one by one and all others as one symbol, whose words share its probability by
-their counts.  The vocabulary grows with the corpus, so its counts are never
-gathered: texts are packed into slices, slices send their distinct words to
-buckets by hash, and each bucket answers with the counts over the corpus.
+their counts.  Words and sequences grow with the corpus, so their counts are
+never gathered: texts are packed into slices, slices send their distinct words
+and sequences to buckets by hash, and each bucket answers with the sums over
+the corpus.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.storage import by_batch, saved
-from shelfstream.llm.suffix_tree import DEPTH, fit_suffix_tree, packed
+from shelfstream.llm.suffix_tree import DEPTH, Places, log_probability, question
 from shelfstream.llm.words import hash_words, row_slices
 
 SLICE_BYTES = 2 << 20
-BUCKET_WORDS = 2_000_000
+BUCKET_KEYS = 2_000_000
 LEAST_SHARE = 5e-4  # of all tokens, for a word to be a symbol of its own: 2,000 at most
-OTHER, END, FIRST_WORD = 0, 1, 2
+OTHER, END = np.uint64(0), np.uint64(1)
 
 
 def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -42,43 +43,58 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     slices = saved(flagged.mapInArrow(
         _slices, f"slice string, doc_ids array<{kind}>, held array<boolean>, lengths array<int>, "
         "words binary, own binary, tokens binary, train_docs long, train_words long"), "language-scores")
-    docs_seen, words_seen, distinct = slices.agg(
-        F.sum("train_docs"), F.sum("train_words"), F.sum(F.octet_length("words") / 8)).first()
-    if docs_seen is None:  # no rows
-        docs_seen = words_seen = distinct = 0
+    docs_seen, words_seen, distinct, n_places = (x or 0 for x in slices.agg(
+        F.sum("train_docs"), F.sum("train_words"), F.sum(F.octet_length("words") / 8),
+        F.sum(F.octet_length("tokens") / 4 + F.size("lengths"))).first())
     total = docs_seen + words_seen
-    buckets = int(distinct) // BUCKET_WORDS + 1
+    least = max(LEAST_SHARE * total, 1)
 
-    counts = saved(slices.select("slice", "words", "own").mapInArrow(
-        by_batch(lambda batch: _to_buckets(batch, buckets)), "bucket int, slice string, words binary, own binary"
-    ).groupBy("bucket").applyInArrow(
-        lambda table: _total(table, LEAST_SHARE * total),
-        "slice string, bucket int, counts binary, common binary, seen long, once long"), "language-scores")
-    frequent = np.frombuffer(b"".join(bytes(r[0]) for r in counts.where("common is not null").select(
-        "common").collect()), np.uint64).reshape(-1, 2)  # at most 1 / LEAST_SHARE words
-    frequent = frequent[np.argsort(frequent[:, 0])]
-    seen, once = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.coalesce(F.sum("once"), F.lit(0))).first()
-
-    grams = slices.select("held", "lengths", "words", "tokens").mapInArrow(
-        by_batch(lambda batch: _grams(batch, frequent[:, 0])), "gram long, n long")
-    tree = fit_suffix_tree(grams, FIRST_WORD + len(frequent))
-    answers = counts.where("slice is not null").groupBy("slice").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", "counts")))["counts"].alias("counts"))
-    rest = words_seen - int(frequent[:, 1].sum())
+    answers = _summed(slices.select("slice", F.col("words").alias("keys"), F.col("own").alias("values")), 0, distinct, least)
+    seen, once, frequent, rest = np.sum([np.frombuffer(r[0]) for r in answers.where("slice is null").select(
+        "sums").collect()] or [np.zeros(4)], axis=0)
     size = seen + bool(docs_seen)
 
+    def unpacked(batch: pa.RecordBatch, k: int) -> tuple:
+        """One slice: its words' counts, its places in the tree with their root probabilities, and later answers."""
+        lengths = batch.column("lengths")[k].values.to_numpy().astype(np.int64)
+        tokens = np.frombuffer(batch.column("tokens")[k].as_py(), np.uint32)
+        sums: list[list[bytes]] = [[] for _ in range(DEPTH + 2)]
+        for answer in batch.column("answers")[k].as_py():
+            sums[answer["question"]].append(answer["sums"])
+        n, *later = (np.frombuffer(b"".join(s)) for s in sums)
+        symbols = np.where(n >= least, np.frombuffer(batch.column("words")[k].as_py(), np.uint64), OTHER)
+        train = ~batch.column("held")[k].values.to_numpy(zero_copy_only=False)
+        places, words, ends = _places(symbols[tokens], np.where(n >= least, n, rest)[tokens], lengths, train, docs_seen)
+        root = (places.counts + 1) / (total + frequent + 2)
+        return lengths, tokens, n, symbols, places, words, ends, root, later
+
+    def joined() -> DataFrame:
+        given = answers.where("slice is not null").groupBy("slice").agg(
+            F.sort_array(F.collect_list(F.struct("question", "bucket", "sums"))).alias("answers"))
+        return slices.drop("own", "train_docs", "train_words").join(given, "slice", "left").withColumn(
+            "answers", F.coalesce("answers", F.array().cast(given.schema["answers"].dataType)))
+
+    for number in range(1, DEPTH + 2):
+        def ask(batch: pa.RecordBatch, number=number) -> Iterator[pa.RecordBatch]:
+            for k in range(batch.num_rows):
+                *_, places, _, _, root, later = unpacked(batch, k)
+                keys, values = question(places, root, later[:number - 1])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("slice").slice(k, 1), pa.array([keys.tobytes()]), pa.array([values.astype(float).tobytes()])],
+                    ["slice", "keys", "values"])
+
+        asked = joined().mapInArrow(by_batch(ask), "slice string, keys binary, values binary")
+        answers = answers.unionByName(_summed(asked, number, n_places, least))
+
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
-            lengths, words, tokens = _unpacked(batch, k)
-            n = np.frombuffer(b"".join(batch.column("counts")[k].as_py()), np.int64)
+            lengths, tokens, n, symbols, places, words, ends, root, later = unpacked(batch, k)
             n_all = total + 0.1 * (size + 1)
             base = np.log10((n + 0.1) / n_all)
             unseen = (once + 1) / (rest + once + 2)  # the share of rare words met for the first time
             within = np.log10(np.where(n > 0, n * (1 - unseen) / max(rest, 1), unseen))
-            symbols = _symbols(words, frequent[:, 0])
             within[symbols != OTHER] = 0
-            sequence, places, ends = _sequence(symbols[tokens], lengths)
-            own = tree.score(packed(sequence))
+            own = log_probability(places, root, later)
             doc = np.repeat(np.arange(len(lengths)), lengths)
 
             def summed(values: np.ndarray) -> np.ndarray:
@@ -89,13 +105,21 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
                 pa.array(lengths + 1), pa.array((summed(n[tokens] > 0) + (docs_seen > 0)).astype(np.int64)),
                 pa.array(np.full(len(lengths), total, np.int64)),
                 pa.array(summed(base[tokens]) + np.log10((docs_seen + 0.1) / n_all)),
-                pa.array(summed(own[places] + within[tokens]) + own[ends]),
+                pa.array(summed(own[words] + within[tokens]) + own[ends]),
             ], ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return slices.join(answers, "slice", "left").select(
-        "doc_ids", "held", "lengths", "words", "tokens", F.coalesce("counts", F.array().cast("array<binary>")).alias("counts")
-    ).mapInArrow(by_batch(score), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "
-                 "train_tokens long, base_score double, score double")
+    return joined().mapInArrow(by_batch(score), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, "
+                               "train_tokens long, base_score double, score double")
+
+
+def _summed(asked: DataFrame, number: int, n_keys: float, least: float) -> DataFrame:
+    """Each slice's sorted ``keys`` answered with the sums of their ``values`` over all slices."""
+    buckets = int(n_keys) // BUCKET_KEYS + 1
+    return saved(asked.mapInArrow(
+        by_batch(lambda batch: _to_buckets(batch, buckets)), "bucket int, slice string, keys binary, values binary"
+    ).groupBy("bucket").applyInArrow(
+        lambda table: _total(table, least), "slice string, bucket int, sums binary"
+    ).withColumn("question", F.lit(number)), "language-scores")
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +134,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.bincount(tokens[np.repeat(train, found.counts)], minlength=len(words))
             number += 1
             row = (f"{TaskContext.get().partitionId()}-{number}", part.column("doc_id").to_pylist(), (~train).tolist(),
-                   found.counts.tolist(), words.tobytes(), own.astype(np.uint32).tobytes(),
+                   found.counts.tolist(), words.tobytes(), own.astype(float).tobytes(),
                    tokens.astype(np.uint32).tobytes(), int(train.sum()), int(own.sum()))
             kinds = (pa.string(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()),
                      pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
@@ -120,66 +144,43 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _to_buckets(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Cut each slice's sorted words into ranges of equal width, one for each bucket."""
+    """Cut each slice's sorted keys into ranges of equal width, one for each bucket."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-    for name, words, own in zip(*(batch.column(c).to_pylist() for c in ("slice", "words", "own"))):
-        words, own = np.frombuffer(words, np.uint64), np.frombuffer(own, np.uint32)
-        cuts = [0, *np.searchsorted(words, edges).tolist(), len(words)]
-        rows = [(i, name, words[a:b].tobytes(), own[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    for name, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
+        keys, values = np.frombuffer(keys, np.uint64), np.frombuffer(values)
+        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        rows = [(i, name, keys[a:b].tobytes(), values[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
-            ["bucket", "slice", "words", "own"])
+            ["bucket", "slice", "keys", "values"])
 
 
 def _total(table: pa.Table, least: float) -> pa.Table:
-    """One bucket: counts over all slices for each slice's words, and a last row about the bucket."""
-    words = [np.frombuffer(w, np.uint64) for w in table.column("words").to_pylist()]
-    own = np.concatenate([np.frombuffer(w, np.uint32) for w in table.column("own").to_pylist()])
-    distinct, inverse = np.unique(np.concatenate(words), return_inverse=True)
-    counts = np.bincount(inverse, own, len(distinct)).astype(np.int64)
-    cuts = np.cumsum([0, *map(len, words)])
-    answers = [counts[inverse[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-    common = np.flatnonzero(counts >= max(least, 1))
-    pairs = np.column_stack([distinct[common], counts[common].astype(np.uint64)]).tobytes()
-    n, bucket = len(answers), table.column("bucket")[0].as_py()
-    columns = ([*table.column("slice").to_pylist(), None], [bucket] * (n + 1), [*answers, None], [None] * n + [pairs],
-               [0] * n + [int((counts > 0).sum())], [0] * n + [int((counts == 1).sum())])
-    kinds = pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64()
-    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)],
-                    ["slice", "bucket", "counts", "common", "seen", "once"])
-
-
-def _unpacked(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (batch.column("lengths")[k].values.to_numpy().astype(np.int64),
-            np.frombuffer(batch.column("words")[k].as_py(), np.uint64),
-            np.frombuffer(batch.column("tokens")[k].as_py(), np.uint32))
-
-
-def _symbols(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The symbol of each word; ``frequent`` is sorted."""
-    if not len(frequent):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at + FIRST_WORD, OTHER)
-
-
-def _sequence(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One bucket: sums over all slices for each slice's keys, and a last row about the bucket.
+
+    That row has the number of keys with any sum, with a sum of one and with at
+    least ``least``, and what the keys below ``least`` sum up to.
+    """
+    keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
+    values = np.concatenate([np.frombuffer(v) for v in table.column("values").to_pylist()])
+    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(inverse, values, len(distinct)).astype(float)
+    cuts = np.cumsum([0, *map(len, keys)])
+    answers = [sums[inverse[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+    about = np.array([(sums > 0).sum(), (sums == 1).sum(), (sums >= least).sum(), sums[sums < least].sum()], float)
+    return pa.table([pa.array([*table.column("slice").to_pylist(), None], pa.string()),
+                     pa.array([table.column("bucket")[0].as_py()] * (len(answers) + 1), pa.int32()),
+                     pa.array([*answers, about.tobytes()], pa.binary())], ["slice", "bucket", "sums"])
+
+
+def _places(symbols: np.ndarray, counts: np.ndarray, lengths: np.ndarray, train: np.ndarray,
+            docs_seen: int) -> tuple[Places, np.ndarray, np.ndarray]:
     """All texts in one row, ends before and after each; the places of its words and of its own end."""
     doc = np.repeat(np.arange(len(lengths)), lengths)
-    places = np.arange(len(symbols)) + doc * (DEPTH + 1) + DEPTH
+    words = np.arange(len(symbols)) + doc * (DEPTH + 1) + DEPTH
     ends = np.cumsum(lengths + DEPTH + 1) - 1
-    sequence = np.full(int(lengths.sum()) + len(lengths) * (DEPTH + 1), END)
-    sequence[places] = symbols
-    return sequence, places, ends
-
-
-def _grams(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counted sequences of the training texts."""
-    for k in range(batch.num_rows):
-        lengths, words, tokens = _unpacked(batch, k)
-        train = ~batch.column("held")[k].values.to_numpy(zero_copy_only=False)
-        sequence, places, ends = _sequence(_symbols(words, frequent)[tokens], lengths)
-        grams = packed(sequence)
-        grams = np.concatenate([grams[places][np.repeat(train, lengths)], grams[ends][train]])
-        distinct, n = np.unique(grams, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["gram", "n"])
+    n = int(lengths.sum()) + len(lengths) * (DEPTH + 1)
+    places = Places(np.full(n, END), np.full(n, float(docs_seen)), np.ones(n, bool), np.repeat(train, lengths + DEPTH + 1))
+    places.symbols[words], places.counts[words] = symbols, counts
+    places.before[words] = places.before[ends] = False
+    return places, words, ends

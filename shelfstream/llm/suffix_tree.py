@@ -1,9 +1,14 @@
-"""A probabilistic suffix tree over sequences of symbols.
+"""A probabilistic suffix tree over sequences of symbols, never held in one place.
 
-The tree holds contexts of up to ``DEPTH`` symbols.  A longer context is kept
-only where what follows it differs clearly from what follows its own shorter
-ending.  Each distribution is smoothed with that of the next shorter context,
-and a symbol is scored by the longest context kept.
+The tree holds contexts of up to ``DEPTH`` symbols that were seen at least
+twice.  The distribution after a context is smoothed with that after the next
+shorter one.  A context is kept only where what follows it differs clearly
+from what follows its own shorter ending, and a symbol is scored by the
+longest context kept.
+
+Texts are worked on in slices.  A slice asks for the counts of its own
+sequences over the whole corpus, one length after the other, and last for the
+evidence of its contexts.
 """
 
 from __future__ import annotations
@@ -11,89 +16,92 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfstream.llm.storage import saved
+from shelfstream.llm.words import mix
 
 DEPTH = 3
-BITS = 16  # per symbol: a context and the symbol after it are packed into 64 bits
-
-
-def packed(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol with the ``DEPTH`` before it, itself lowest."""
-    symbols = symbols.astype(np.uint64)
-    grams = np.zeros(len(symbols), np.uint64)
-    for back in range(DEPTH + 1):
-        grams[back:] |= symbols[:max(len(symbols) - back, 0)] << np.uint64(BITS * back)
-    return grams
+LEAST_SEEN = 2  # times, for a context to count and for a sequence to be evidence
+EVIDENCE = 10.0  # nats by which a context must tell more than its shorter ending
+SMOOTHING = 4.0
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
-class SuffixTree:
-    """Log10 probabilities by packed context and symbol, and what a context leaves to shorter ones."""
+class Places:
+    """The symbols of a slice in a row, ``DEPTH`` ends before each text.
 
-    root: np.ndarray
-    follows: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-
-    def score(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last symbol of each packed sequence after the others."""
-        distinct, inverse = np.unique(grams, return_inverse=True)
-        value = self.root[_ending(distinct, 0).astype(np.int64)]
-        for depth, (follow, context) in enumerate(zip(self.follows, self.contexts), 1):
-            own = _ending(distinct, depth)
-            known, rest = _look_up(context, own >> np.uint64(BITS))
-            seen, log = _look_up(follow, own)
-            value = np.where(known, np.where(seen, log, value + rest), value)
-        return value[inverse]
+    ``counts`` are those of each symbol over the training texts, for the ends
+    before a text the number of texts; ``before`` marks these ends and
+    ``train`` the places of training texts.
+    """
 
+    symbols: np.ndarray
+    counts: np.ndarray
+    before: np.ndarray
+    train: np.ndarray
 
-def _ending(grams: np.ndarray, depth: int) -> np.ndarray:
-    return grams & np.uint64((1 << BITS * (depth + 1)) - 1)
 
+@dataclass
+class _Level:
+    """Places whose context of one length is known: the context, its count and that of the whole sequence."""
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(table[0]):
-        return np.zeros(len(keys), bool), np.zeros(len(keys))
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    return table[0][at] == keys, table[1][at]
+    at: np.ndarray
+    context: np.ndarray
+    whole: np.ndarray
+    n: np.ndarray
 
 
-def fit_suffix_tree(grams: DataFrame, symbols: int, least_share: float = 1e-6, evidence: float = 10.0,
-                    smoothing: float = 4.0) -> SuffixTree:
-    """Learn a tree from counted sequences ``grams(gram, n)`` of symbols below ``symbols``.
+def question(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys to sum over all slices, and this slice's values, after the ``answers`` so far.
 
-    Rows may repeat a sequence.  Only sequences that make up at least
-    ``least_share`` of all are gathered, so at most 1 / ``least_share`` of each
-    length, whatever the size of the corpus.  A context is kept if the
-    divergence of what follows it from what follows its shorter ending, times
-    its count, reaches ``evidence`` nats.
+    The first ``DEPTH`` questions count sequences, the last sums up evidence.
     """
-    left = saved(grams.groupBy("gram").agg(F.sum("n").alias("n")), "suffix-tree")
-    total = left.agg(F.sum("n")).first()[0] or 0
-    counts = []
-    for depth in range(DEPTH, -1, -1):  # a shorter ending's count is the sum over all that share it
-        mask = (1 << BITS * (depth + 1)) - 1
-        own = left if depth == DEPTH else left.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(
-            F.sum("n").alias("n"))
-        found = own.where(F.col("n") >= (max(2, least_share * total) if depth else 1)).toArrow()
-        gram, n = found.column("gram").to_numpy().astype(np.uint64), found.column("n").to_numpy().astype(float)
-        order = np.argsort(gram)
-        counts.append((gram[order], n[order]))
-
-    root = np.ones(symbols)
-    gram, n = counts.pop()
-    root[gram.astype(np.int64)] += n
-    tree = SuffixTree(np.log10(root / root.sum()), [], [])
-    while counts:
-        own, n = counts.pop()
-        context, group = np.unique(own >> np.uint64(BITS), return_inverse=True)
-        whole = np.bincount(group, n, len(context))
-        shorter = 10.0 ** tree.score(own)
-        gain = np.bincount(group, n * np.log(n / whole[group] / shorter), len(context))
-        stays = gain >= evidence
-        log = np.log10((n + smoothing * shorter) / (whole[group] + smoothing))
-        tree.follows.append((own[stays[group]], log[stays[group]]))
-        tree.contexts.append((context[stays], np.log10(smoothing / (whole + smoothing))[stays]))
-    return tree
+    levels, keys, own = _levels(places, answers)
+    if len(answers) < DEPTH:
+        return keys, own
+    contexts, gains = [], []
+    for level, shorter in zip(levels, _smoothed(root, levels)):
+        told = places.train[level.at] & (level.n >= LEAST_SEEN)
+        gain = np.zeros(len(level.at))
+        gain[told] = np.log(level.n[told] / level.whole[told] / shorter[level.at[told]])
+        contexts.append(level.context)
+        gains.append(gain)
+    keys, inverse = np.unique(np.concatenate(contexts), return_inverse=True)
+    return keys, np.bincount(inverse, np.concatenate(gains), len(keys))
+
+
+def log_probability(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
+    """Log10 probability of the symbol at each place, from the answers to all questions."""
+    levels, _, _ = _levels(places, answers)
+    _, inverse = np.unique(np.concatenate([level.context for level in levels]), return_inverse=True)
+    kept = np.split(answers[DEPTH][inverse] >= EVIDENCE, np.cumsum([len(level.at) for level in levels])[:-1])
+    value = root.copy()
+    for level, stays, longer in zip(levels, kept, _smoothed(root, levels)[1:]):
+        value[level.at[stays]] = longer[level.at[stays]]
+    return np.log10(value)
+
+
+def _levels(places: Places, answers: list[np.ndarray]) -> tuple[list[_Level], np.ndarray, np.ndarray]:
+    """All lengths that were answered, and the next one's distinct sequences with their counts in this slice."""
+    levels, grams, n = [], places.symbols, places.counts
+    for depth in range(DEPTH):
+        context, whole = np.roll(grams, 1), np.roll(n, 1)
+        at = np.flatnonzero(~places.before & (whole >= LEAST_SEEN))
+        grams = mix(context * _BASE + places.symbols)
+        keys, inverse = np.unique(grams[at], return_inverse=True)
+        if depth == len(answers):
+            return levels, keys, np.bincount(inverse, places.train[at], len(keys))
+        n = np.where(places.before, places.counts, 0.0)
+        n[at] = answers[depth][inverse]
+        levels.append(_Level(at, context[at], whole[at], n[at]))
+    return levels, np.zeros(0, np.uint64), np.zeros(0)
+
+
+def _smoothed(root: np.ndarray, levels: list[_Level]) -> list[np.ndarray]:
+    """Probabilities at all places after contexts of no symbol, one symbol and so on."""
+    values = [root]
+    for level in levels:
+        value = values[-1].copy()
+        value[level.at] = (level.n + SMOOTHING * value[level.at]) / (level.whole + SMOOTHING)
+        values.append(value)
+    return values
