@@ -1,9 +1,9 @@
 """How likely texts are under a language model of the corpus.
 
 Tokens are words in lower case (A-Z only) and one end per text.  A suffix
-tree predicts the next token from the last three; it knows the frequent words
-one by one and all others as one symbol, whose words share its probability by
-their counts.  Words and sequences grow with the corpus, so their counts are
+tree predicts the next token from the last three; it knows words seen at least
+twice one by one and all others as one symbol, whose words share its
+probability.  Words and sequences grow with the corpus, so their counts are
 never gathered: texts are packed into slices, slices send their distinct words
 and sequences to buckets by hash, and each bucket answers with the sums over
 the corpus.
@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.storage import by_batch, saved
-from shelfstream.llm.suffix_tree import DEPTH, Places, log_probability, question
+from shelfstream.llm.suffix_tree import DEPTH, EVIDENCE, Places, log_probability, question
 from shelfstream.llm.words import hash_words, row_slices
 
 SLICE_BYTES = 2 << 20
 BUCKET_KEYS = 2_000_000
-LEAST_SHARE = 5e-4  # of all tokens, for a word to be a symbol of its own: 2,000 at most
+LEAST_COUNT = 2  # in training texts, for a word to be a symbol of its own
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OTHER, END = np.uint64(0), np.uint64(1)
 
 
@@ -47,9 +48,8 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
         F.sum("train_docs"), F.sum("train_words"), F.sum(F.octet_length("words") / 8),
         F.sum(F.octet_length("tokens") / 4 + F.size("lengths"))).first())
     total = docs_seen + words_seen
-    least = max(LEAST_SHARE * total, 1)
 
-    answers = _summed(slices.select("slice", F.col("words").alias("keys"), F.col("own").alias("values")), 0, distinct, least)
+    answers = _summed(slices.select("slice", F.col("words").alias("keys"), F.col("own").alias("values")), 0, distinct)
     seen, once, frequent, rest = np.sum([np.frombuffer(r[0]) for r in answers.where("slice is null").select(
         "sums").collect()] or [np.zeros(4)], axis=0)
     size = seen + bool(docs_seen)
@@ -58,13 +58,13 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
         """One slice: its words' counts, its places in the tree with their root probabilities, and later answers."""
         lengths = batch.column("lengths")[k].values.to_numpy().astype(np.int64)
         tokens = np.frombuffer(batch.column("tokens")[k].as_py(), np.uint32)
-        sums: list[list[bytes]] = [[] for _ in range(DEPTH + 2)]
+        sums: list[list[bytes]] = [[] for _ in range(2 * DEPTH + 1)]
         for answer in batch.column("answers")[k].as_py():
             sums[answer["question"]].append(answer["sums"])
         n, *later = (np.frombuffer(b"".join(s)) for s in sums)
-        symbols = np.where(n >= least, np.frombuffer(batch.column("words")[k].as_py(), np.uint64), OTHER)
+        symbols = np.where(n >= LEAST_COUNT, np.frombuffer(batch.column("words")[k].as_py(), np.uint64), OTHER)
         train = ~batch.column("held")[k].values.to_numpy(zero_copy_only=False)
-        places, words, ends = _places(symbols[tokens], np.where(n >= least, n, rest)[tokens], lengths, train, docs_seen)
+        places, words, ends = _places(symbols[tokens], np.where(n >= LEAST_COUNT, n, rest)[tokens], lengths, train, docs_seen)
         root = (places.counts + 1) / (total + frequent + 2)
         return lengths, tokens, n, symbols, places, words, ends, root, later
 
@@ -74,7 +74,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
         return slices.drop("own", "train_docs", "train_words").join(given, "slice", "left").withColumn(
             "answers", F.coalesce("answers", F.array().cast(given.schema["answers"].dataType)))
 
-    for number in range(1, DEPTH + 2):
+    for number in range(1, 2 * DEPTH + 1):
         def ask(batch: pa.RecordBatch, number=number) -> Iterator[pa.RecordBatch]:
             for k in range(batch.num_rows):
                 *_, places, _, _, root, later = unpacked(batch, k)
@@ -84,7 +84,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
                     ["slice", "keys", "values"])
 
         asked = joined().mapInArrow(by_batch(ask), "slice string, keys binary, values binary")
-        answers = answers.unionByName(_summed(asked, number, n_places, least))
+        answers = answers.unionByName(_summed(asked, number, n_places))
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
@@ -112,14 +112,24 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
                                "train_tokens long, base_score double, score double")
 
 
-def _summed(asked: DataFrame, number: int, n_keys: float, least: float) -> DataFrame:
-    """Each slice's sorted ``keys`` answered with the sums of their ``values`` over all slices."""
+def _summed(asked: DataFrame, number: int, n_keys: float) -> DataFrame:
+    """Each slice's sorted ``keys`` answered with the sums of their ``values`` over all slices.
+
+    The result is written, so Spark may delete the shuffle files behind it at once.
+    """
     buckets = int(n_keys) // BUCKET_KEYS + 1
-    return saved(asked.mapInArrow(
-        by_batch(lambda batch: _to_buckets(batch, buckets)), "bucket int, slice string, keys binary, values binary"
-    ).groupBy("bucket").applyInArrow(
-        lambda table: _total(table, least), "slice string, bucket int, sums binary"
-    ).withColumn("question", F.lit(number)), "language-scores")
+    evidence = number > DEPTH
+    conf = asked.sparkSession.conf
+    before = conf.get(CLEAN_UP)
+    conf.set(CLEAN_UP, "true")
+    try:
+        return saved(asked.mapInArrow(
+            by_batch(lambda batch: _to_buckets(batch, buckets)), "bucket int, slice string, keys binary, values binary"
+        ).groupBy("bucket").applyInArrow(
+            lambda table: _total(table, evidence), "slice string, bucket int, sums binary"
+        ).withColumn("question", F.lit(number)), "language-scores")
+    finally:
+        conf.set(CLEAN_UP, before)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,19 +165,22 @@ def _to_buckets(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]
             ["bucket", "slice", "keys", "values"])
 
 
-def _total(table: pa.Table, least: float) -> pa.Table:
+def _total(table: pa.Table, evidence: bool) -> pa.Table:
     """One bucket: sums over all slices for each slice's keys, and a last row about the bucket.
 
     That row has the number of keys with any sum, with a sum of one and with at
-    least ``least``, and what the keys below ``least`` sum up to.
+    least ``LEAST_COUNT``, and what the keys below that sum up to.
     """
     keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
     values = np.concatenate([np.frombuffer(v) for v in table.column("values").to_pylist()])
     distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(inverse, values, len(distinct)).astype(float)
+    if evidence:
+        sums = (sums >= EVIDENCE).astype(float)
     cuts = np.cumsum([0, *map(len, keys)])
     answers = [sums[inverse[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-    about = np.array([(sums > 0).sum(), (sums == 1).sum(), (sums >= least).sum(), sums[sums < least].sum()], float)
+    about = np.array([(sums > 0).sum(), (sums == 1).sum(), (sums >= LEAST_COUNT).sum(),
+                      sums[sums < LEAST_COUNT].sum()], float)
     return pa.table([pa.array([*table.column("slice").to_pylist(), None], pa.string()),
                      pa.array([table.column("bucket")[0].as_py()] * (len(answers) + 1), pa.int32()),
                      pa.array([*answers, about.tobytes()], pa.binary())], ["slice", "bucket", "sums"])

@@ -7,8 +7,8 @@ from what follows its own shorter ending, and a symbol is scored by the
 longest context kept.
 
 Texts are worked on in slices.  A slice asks for the counts of its own
-sequences over the whole corpus, one length after the other, and last for the
-evidence of its contexts.
+sequences over the whole corpus, one length after the other, and then which of
+its contexts of each length have enough evidence.
 """
 
 from __future__ import annotations
@@ -54,29 +54,27 @@ class _Level:
 def question(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys to sum over all slices, and this slice's values, after the ``answers`` so far.
 
-    The first ``DEPTH`` questions count sequences, the last sums up evidence.
+    The first ``DEPTH`` questions count sequences.  As many more sum up the
+    evidence for contexts, and are answered by whether it reaches ``EVIDENCE``.
     """
     levels, keys, own = _levels(places, answers)
     if len(answers) < DEPTH:
         return keys, own
-    contexts, gains = [], []
-    for level, shorter in zip(levels, _smoothed(root, levels)):
-        told = places.train[level.at] & (level.n >= LEAST_SEEN)
-        gain = np.zeros(len(level.at))
-        gain[told] = np.log(level.n[told] / level.whole[told] / shorter[level.at[told]])
-        contexts.append(level.context)
-        gains.append(gain)
-    keys, inverse = np.unique(np.concatenate(contexts), return_inverse=True)
-    return keys, np.bincount(inverse, np.concatenate(gains), len(keys))
+    depth = len(answers) - DEPTH
+    level, shorter = levels[depth], _smoothed(root, levels)[depth]
+    told = places.train[level.at] & (level.n >= LEAST_SEEN)
+    gain = np.zeros(len(level.at))
+    gain[told] = np.log(level.n[told] / level.whole[told] / shorter[level.at[told]])
+    keys, inverse = np.unique(level.context, return_inverse=True)
+    return keys, np.bincount(inverse, gain, len(keys))
 
 
 def log_probability(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of the symbol at each place, from the answers to all questions."""
     levels, _, _ = _levels(places, answers)
-    _, inverse = np.unique(np.concatenate([level.context for level in levels]), return_inverse=True)
-    kept = np.split(answers[DEPTH][inverse] >= EVIDENCE, np.cumsum([len(level.at) for level in levels])[:-1])
     value = root.copy()
-    for level, stays, longer in zip(levels, kept, _smoothed(root, levels)[1:]):
+    for level, kept, longer in zip(levels, answers[DEPTH:], _smoothed(root, levels)[1:]):
+        stays = kept[np.unique(level.context, return_inverse=True)[1]] > 0
         value[level.at[stays]] = longer[level.at[stays]]
     return np.log10(value)
 
