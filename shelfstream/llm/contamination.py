@@ -5,7 +5,8 @@ document badly.  So benchmark items are put in classes by size, and for each
 class a document is cut into overlapping windows of twice the class's largest
 size: any passage of the class lies whole in one of them.  A window that
 shares a minimum with an item is a candidate, and the exact share of the
-item's shingles found in the document decides.
+item's shingles found in the document decides.  Very short items have too few
+shingles for that; any document that has one of them is a candidate.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from shelfstream.llm.storage import by_batch
 from shelfstream.llm.words import hash_words, mix, row_slices, shingles
 
 MINIMA = 32  # an item of 80 % containment shares one of 32 minima with its window with probability 0.999
-SMALLEST = 16  # shingles; the first class holds all shorter items
+SHORT = 8  # shingles; items with fewer are looked up by every shingle
+SMALLEST = 16  # shingles; the first class holds all items from SHORT to this size
 ITEMS_AT_ONCE = 50_000  # items compared in one pass over the documents; further items take further passes
 SLICE_BYTES = 1 << 20
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
@@ -83,14 +85,13 @@ def _matcher(items: pa.Table, containment: float) -> Callable[[pa.Array], tuple]
     size = np.array([len(s) for s in sets])
     level = np.ceil(np.log2(np.maximum(size, SMALLEST) / SMALLEST)).astype(int)
     index = {}
-    for lv in np.unique(level[size > 0]):
-        members = np.flatnonzero((level == lv) & (size > 0))
+    short = np.flatnonzero((size > 0) & (size < SHORT))
+    if len(short):
+        index[-1] = _table(np.concatenate([sets[i] for i in short]), np.repeat(short, size[short]))
+    for lv in np.unique(level[size >= SHORT]):
+        members = np.flatnonzero((level == lv) & (size >= SHORT))
         minima = np.array([(sets[i][:, None] * _FACTORS).min(axis=0) for i in members])
-        order = np.argsort(minima.ravel(), kind="stable")
-        values = minima.ravel()[order]
-        seen = np.zeros(1 << 20, bool)
-        seen[values >> np.uint64(4) & np.uint64(0xFFFFF)] = True
-        index[int(lv)] = seen, values, members[order // MINIMA]
+        index[int(lv)] = _table(minima.ravel(), np.repeat(members, MINIMA))
 
     def match(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found: tuple[list, ...] = ([], [], [])
@@ -107,13 +108,32 @@ def _matcher(items: pa.Table, containment: float) -> Callable[[pa.Array], tuple]
     return match
 
 
+def _table(values: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted values with the item of each, behind a bitmap that rules out most others."""
+    order = np.argsort(values, kind="stable")
+    seen = np.zeros(1 << 20, bool)
+    seen[values >> np.uint64(4) & np.uint64(0xFFFFF)] = True
+    return seen, values[order], members[order]
+
+
 def _candidates(grams: np.ndarray, doc: np.ndarray, first: np.ndarray, index: dict) -> list[tuple[int, int]]:
-    """Pairs of a document and an item that share a minimum in some window."""
+    """Pairs of a document and an item that share a minimum in some window, or any shingle of a short item."""
     if not len(grams) or not index:
         return []
     cut = np.flatnonzero((np.arange(len(grams)) - first[doc]) % SMALLEST == 0)
     minima = np.stack([np.minimum.reduceat(grams * f, cut) for f in _FACTORS], axis=1)
     owner, pairs = doc[cut], set()
+
+    def meet(keys: np.ndarray, owner: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> None:
+        seen, values, members = table
+        at, register = np.nonzero(seen[keys >> np.uint64(4) & np.uint64(0xFFFFF)])
+        value = keys[at, register]
+        low, high = np.searchsorted(values, value), np.searchsorted(values, value, "right")
+        for k in np.flatnonzero(high > low):
+            pairs.update((int(owner[at[k]]), int(i)) for i in members[low[k]:high[k]])
+
+    if -1 in index:
+        meet(grams[:, None], doc, index[-1])
     for level in range(max(index) + 1):
         if level:  # join neighbours: each piece is twice as long as before
             begin = np.searchsorted(owner, owner)
@@ -121,13 +141,8 @@ def _candidates(grams: np.ndarray, doc: np.ndarray, first: np.ndarray, index: di
             minima, owner = np.minimum.reduceat(minima, cut, axis=0), owner[cut]
         if level not in index:
             continue
-        seen, values, members = index[level]
         window = minima.copy()
         same = owner[1:] == owner[:-1]
         window[:-1][same] = np.minimum(minima[:-1][same], minima[1:][same])
-        at, register = np.nonzero(seen[window >> np.uint64(4) & np.uint64(0xFFFFF)])
-        value = window[at, register]
-        low, high = np.searchsorted(values, value), np.searchsorted(values, value, "right")
-        for k in np.flatnonzero(high > low):
-            pairs.update((int(owner[at[k]]), int(i)) for i in members[low[k]:high[k]])
+        meet(window, owner, index[level])
     return sorted(pairs)
