@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstream.llm.centroid_clusters import cluster
 from shelfstream.llm.contamination import contaminated
 from shelfstream.llm.language_scores import score_language
 from shelfstream.llm.mixing import copies, fit_mixture
@@ -14,6 +15,7 @@ from shelfstream.llm.near_duplicates import near_duplicate_groups
 from shelfstream.llm.quality_rules import fit_quality_rules, with_statistics
 from shelfstream.llm.repeated_lines import repeated_lines
 from shelfstream.llm.resharding import reshard
+from shelfstream.llm.sequence_packing import pack, token_pieces
 from shelfstream.llm.storage import documents
 from shelfstream.llm.token_counts import count_tokens
 from shelfstream.llm.token_files import token_file_digest, write_token_files
@@ -91,3 +93,15 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is by a model of nine tenths of them."""
     return score_language(documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents packed into sequences of 1,024 tokens: place, length and checksum of each piece."""
+    pieces = token_pieces(documents(spark, folder), f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector with 64 sound components, among 40."""
+    return cluster(read_table(spark, folder, "embeddings"))
