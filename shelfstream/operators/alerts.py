@@ -1,4 +1,4 @@
-"""Threshold-and-hold alerting over monitoring samples, and grouped notices.
+"""Threshold-and-hold alerting over monitoring samples.
 
 Rules are data (``alert_rules``): a metric, an optional job, ``==`` or ``>``
 against a threshold, a hold time and a severity.  Evaluation runs on ticks,
@@ -11,13 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstream.functions.monitoring import (
-    FIRING_MARK, RESOLVED_MARK, render_template, series_name)
+from shelfstream.functions.monitoring import render_template
 from shelfstream.operators.joins import broadcast_if_small
-from shelfstream.operators.replay import (
-    GROUP_INTERVAL_SECONDS, GROUP_WAIT_SECONDS, REPEAT_INTERVAL_SECONDS, replay_digest)
 from shelfstream.operators.metrics import SERIES, STEP_SECONDS, with_label_entries
-from shelfstream.operators.ordered import running_max_before
 
 STEP_US = STEP_SECONDS * 1_000_000
 RULE_COLUMNS = ["alertname", "severity", "op", "threshold", "hold_seconds"]
@@ -119,77 +115,7 @@ def render_alerts(eps: DataFrame, rules: DataFrame) -> DataFrame:
         render_template(F.col("_d"), F.col("instance"), F.col("fire_value")).alias("description"))
 
 
-DIGEST_SCHEMA = "alertname string, sent_at long, firing array<string>, resolved array<string>"
-
-
-def digest(eps: DataFrame, until: Column) -> DataFrame:
-    """Grouped notifications per alert name, up to ``until`` (a timestamp).
-
-    The replay is sequential within a group, but groups that are more than
-    one interval apart cannot interact: after the last firing of a stretch
-    ends, the next check closes the group within one interval.  Stretches
-    split there are replayed in parallel, one pandas call each, fed only
-    with episodes (transitions), never with samples.  Stretches are found
-    with running maxima computed per hour in parallel (a stretch is named
-    by its first firing time), so no task orders all episodes of a rule.
-    """
-    ev = eps.select("alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
-                    F.unix_seconds("fired_at").alias("fired"),
-                    F.unix_seconds("resolved_at").alias("resolved"))
-    ev = ev.withColumn("_end", F.coalesce(F.col("resolved"), F.lit(2 ** 62)))
-    order, hour = ["fired", "series"], [F.floor(F.col("fired") / 3600)]
-    ev = running_max_before(ev, ["alertname"], order, hour, "_end", "_prev_end")
-    ev = ev.withColumn("_start", F.when(
-        F.col("_prev_end").isNull() | (F.col("fired") >= F.col("_prev_end") + GROUP_INTERVAL_SECONDS),
-        F.col("fired")))
-    ev = running_max_before(ev, ["alertname"], order, hour, "_start", "_stretch", inclusive=True)
-    ev = ev.withColumn("until", F.unix_seconds(until))
-    rows = ev.groupBy("alertname", "_stretch").applyInPandas(replay_digest, DIGEST_SCHEMA)
-    return rows.select("alertname", F.timestamp_seconds("sent_at").alias("sent_at"), "firing", "resolved")
-
-
 def last_tick_time(samples: DataFrame) -> Column:
     """Time of the last tick whose window holds a sample of the table."""
     _, last = evaluation_range(samples)
     return tick_time(last)
-
-
-def notifications(digest_rows: DataFrame, rendered: DataFrame, eps: DataFrame) -> DataFrame:
-    """One message per digest row and listed series.
-
-    A firing series takes the texts of its episode firing at ``sent_at``; a
-    resolved one those of its most recently resolved episode.  Both are
-    as-of lookups, done in one union ordered per (alertname, series, status)
-    with the last episode carried forward, so no series is joined to all its
-    episodes and the digest is read once.
-    """
-    texts = rendered.join(eps.select("alertname", *SERIES, "started_at", "fired_at", "resolved_at"),
-                          ["alertname", *SERIES, "started_at"]).select(
-        "alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
-        "fired_at", "resolved_at", "summary", "description")
-    # Both lists in one pass, so the digest is computed once.
-    tagged = F.concat(
-        F.transform("firing", lambda x: F.struct(x.alias("series"), F.lit("firing").alias("status"))),
-        F.transform("resolved", lambda x: F.struct(x.alias("series"), F.lit("resolved").alias("status"))))
-    listed = digest_rows.select("alertname", "sent_at", F.explode(tagged).alias("_l")).select(
-        "alertname", "sent_at", "_l.series", "_l.status")
-
-    # One ordered pass per (alertname, series, status): a firing row takes the
-    # latest episode fired by then, a resolved row the latest one resolved.
-    text = F.struct("summary", "description").alias("_text")
-    events = texts.select("alertname", "series", F.lit("firing").alias("status"),
-                          F.col("fired_at").alias("_t"), text).unionByName(
-        texts.where(F.col("resolved_at").isNotNull()).select(
-            "alertname", "series", F.lit("resolved").alias("status"), F.col("resolved_at").alias("_t"), text))
-    events = events.select("*", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp").alias("sent_at"))
-    asked = listed.select("alertname", "series", "status", F.col("sent_at").alias("_t"),
-                          F.lit(None).cast("struct<summary:string,description:string>").alias("_text"),
-                          F.lit(1).alias("_kind"), "sent_at")
-    w = Window.partitionBy("alertname", "series", "status").orderBy("_t", "_kind").rowsBetween(
-        Window.unboundedPreceding, 0)
-    found = events.unionByName(asked).withColumn("_carry", F.last("_text", ignorenulls=True).over(w)) \
-        .where(F.col("_kind") == 1)
-    head = F.concat(F.when(F.col("status") == "firing", F.lit(FIRING_MARK)).otherwise(F.lit(RESOLVED_MARK)),
-                    F.lit(" ["), F.upper("status"), F.lit("] "), F.col("alertname"))
-    message = F.concat_ws("\n", head, F.col("_carry.summary"), F.col("_carry.description"))
-    return found.select("alertname", "sent_at", "series", "status", message.alias("message"))

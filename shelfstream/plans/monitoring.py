@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfstream.operators import alerts, metrics
+from shelfstream.operators import alerts, metrics, notices
 from shelfstream.session import checkpoint_root
 from shelfstream.sources.sinks import stored
 from shelfstream.sources.tables import ALERT_RULES, JMX_READINGS, METRIC_SAMPLES, read_table
@@ -103,37 +104,37 @@ def _saved_episodes(spark: SparkSession, samples: DataFrame, rules: DataFrame) -
     return alerts.episodes(samples, rules).checkpoint(eager=True)
 
 
+def _notices(spark: SparkSession, samples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every notice and listed series up to the samples' last tick."""
+    eps = notices.episode_times(_saved_episodes(spark, samples, rules))
+    until = F.unix_seconds(alerts.last_tick_time(samples))
+    return notices.notices(notices.checked(eps, until).checkpoint())
+
+
 def alert_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Grouped notifications per alert name (30 s wait, 5 min interval, 3 h
     repeat); the digest table written by this run."""
-    samples = _samples(spark, folder)
-    eps = _saved_episodes(spark, samples, _rules(spark, folder))
-    return stored(alerts.digest(eps, alerts.last_tick_time(samples)), "alert_digest")
+    return stored(notices.digest(_notices(spark, _samples(spark, folder), _rules(spark, folder))), "alert_digest")
 
 
 def broker_alert_notify(spark: SparkSession, folder: str) -> DataFrame:
     """Notification messages of firing and resolved broker alerts, end to end:
     the digest table and the outbox table of this run, the latter read back."""
-    samples = _samples(spark, folder)
     rules = _rules(spark, folder)
-    eps = _saved_episodes(spark, samples, rules)
-    rows = stored(alerts.digest(eps, alerts.last_tick_time(samples)), "alert_digest")
-    return stored(alerts.notifications(rows, alerts.render_alerts(eps, rules), eps), "alert_outbox")
+    rows = stored(_notices(spark, _samples(spark, folder), rules), "alert_notices")
+    stored(notices.digest(rows), "alert_digest")
+    return stored(notices.messages(rows, rules), "alert_outbox")
 
 
 def ingest_job(spark: SparkSession, folder: str, metric_table: str) -> None:
-    """Name, relabel and deduplicate exporter readings and append them to the
-    metric table."""
-    jmx_metric_ingest(spark, folder).write.mode("append").parquet(metric_table)
+    """Name, relabel and deduplicate exporter readings into a new metric table."""
+    jmx_metric_ingest(spark, folder).write.parquet(metric_table)
 
 
 def notify_job(spark: SparkSession, folder: str, digest_table: str, outbox_table: str) -> None:
     """The monitoring job end to end: evaluate the rules and hold times, write
-    the digest table, then the notification messages to the outbox table."""
-    samples = _samples(spark, folder)
+    a new digest table and the notification messages to a new outbox table."""
     rules = _rules(spark, folder)
-    eps = _saved_episodes(spark, samples, rules)
-    alerts.digest(eps, alerts.last_tick_time(samples)).write.mode("overwrite").parquet(digest_table)
-    rows = spark.read.parquet(digest_table)
-    alerts.notifications(rows, alerts.render_alerts(eps, rules), eps) \
-        .write.mode("overwrite").parquet(outbox_table)
+    rows = stored(_notices(spark, _samples(spark, folder), rules), "alert_notices")
+    notices.digest(rows).write.parquet(digest_table)
+    notices.messages(rows, rules).write.parquet(outbox_table)

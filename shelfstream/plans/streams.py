@@ -19,6 +19,7 @@ from shelfstream.sources.tables import (
     read_table, table_path, table_stream)
 from shelfstream.streaming import alerts as alert_streams
 from shelfstream.streaming import metrics as metric_streams
+from shelfstream.streaming import notices as notice_streams
 from shelfstream.streaming import products as product_streams
 from shelfstream.streaming import requests as request_streams
 from shelfstream.streaming import topics
@@ -178,3 +179,14 @@ def alert_firing_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = alert_streams.start_alert_stream(samples, rules, f"{run}/events", f"{run}/checkpoint")
     await_all(spark, [q])
     return alert_streams.read_alert_stream(spark.read.parquet(f"{run}/events"))
+
+
+def alert_notify_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Notification messages sent while the samples stream in, and the last
+    ones at their end; the outbox table."""
+    run = run_folder(spark, "alert_notify_stream")
+    rules = read_table(spark, folder, ALERT_RULES)
+    samples = table_stream(spark, folder, METRIC_SAMPLES, METRIC_SAMPLE)
+    await_all(spark, [notice_streams.start_notices(samples, rules, run, f"{run}/checkpoint")])
+    notice_streams.finish_notices(spark, rules, run)
+    return spark.read.parquet(f"{run}/outbox").drop("batch")

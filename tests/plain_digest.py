@@ -1,24 +1,10 @@
-"""Sequential replays that run inside Spark tasks on pandas batches.
-
-The module has no dependency on the rest of the package and is pickled by
-value, so executors run it without the package being installed on them.
-"""
+"""Alert notices by following each group check by check: what the joins have to agree with."""
 
 from __future__ import annotations
 
 import heapq
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Notification grouping: first check after the wait, then once per interval,
-# and a reminder of an unchanged firing set after the repeat time.
-GROUP_WAIT_SECONDS = 30
-GROUP_INTERVAL_SECONDS = 300
-REPEAT_INTERVAL_SECONDS = 3 * 3600
 
 
 def replay_digest(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -46,7 +32,7 @@ def replay_digest(pdf: pd.DataFrame) -> pd.DataFrame:
             if i >= n:
                 break
         opened = eps[i][0]
-        check = opened + GROUP_WAIT_SECONDS
+        check = opened + 30
         last_set: tuple[str, ...] = ()
         last_sent = None
         close_at = None
@@ -63,7 +49,7 @@ def replay_digest(pdf: pd.DataFrame) -> pd.DataFrame:
                     del active[s]
             current = tuple(sorted(active))
             repeat = bool(current) and last_sent is not None and \
-                check - last_sent >= REPEAT_INTERVAL_SECONDS
+                check - last_sent >= 3 * 3600
             if current != last_set or repeat:
                 resolved = tuple(sorted(set(last_set) - set(current)))
                 rows.append((name, check, list(current), list(resolved)))
@@ -71,7 +57,7 @@ def replay_digest(pdf: pd.DataFrame) -> pd.DataFrame:
             if not current:
                 close_at = check
                 break
-            check += GROUP_INTERVAL_SECONDS
+            check += 300
         if close_at is None:
             break
     return pd.DataFrame(rows, columns=["alertname", "sent_at", "firing", "resolved"])

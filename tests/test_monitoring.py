@@ -5,9 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfstream.operators import alerts, metrics
-from shelfstream.operators.replay import replay_digest
+from shelfstream.operators import alerts, metrics, notices
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 # Made-up alert rules and series for the tests.
@@ -83,30 +83,14 @@ def test_still_breaching_at_last_tick_and_gap_breaks(spark):
     assert episodes_of(spark, gap) == []
 
 
-def digest_rows(episodes, until):
-    import pandas as pd
-    pdf = pd.DataFrame([("A", s, f, r) for s, f, r in episodes],
-                       columns=["alertname", "series", "fired", "resolved"])
-    pdf["until"] = until
-    return [(r.sent_at, list(r.firing), list(r.resolved)) for r in replay_digest(pdf).itertuples()]
-
-
-def test_digest_timelines():
-    assert digest_rows([("s", 60, 390.0)], 10_000) == [(90, ["s"], []), (390, [], ["s"])]
-    rows = digest_rows([("s", 60, float("nan"))], 30_000)
-    assert [r[0] for r in rows] == [90, 10_890, 21_690]
-    rows = digest_rows([("s", 60, float("nan")), ("t", 100, 700.0), ("u", 200, 250.0)], 1000)
-    assert rows == [(90, ["s"], []), (390, ["s", "t"], []), (990, ["s"], ["t"])]
-
-
 def test_digest_and_notifications_end_to_end(spark):
     rows = [("up", "kafka-brokers", "b1", {}, s, 0 if s <= 120 else 1) for s in range(0, 600, 15)]
     df = samples(spark, rows)
     eps = alerts.episodes(df, rules(spark))
-    dig = alerts.digest(eps, alerts.last_tick_time(df)).orderBy("sent_at").collect()
+    rows = notices.notices(notices.checked(notices.episode_times(eps), F.unix_seconds(alerts.last_tick_time(df))))
+    dig = notices.digest(rows).orderBy("sent_at").collect()
     assert [(r.sent_at - T0.replace(tzinfo=None)).seconds for r in dig] == [90, 390]
-    notes = alerts.notifications(alerts.digest(eps, alerts.last_tick_time(df)),
-                                 alerts.render_alerts(eps, rules(spark)), eps).collect()
+    notes = notices.messages(rows, rules(spark)).collect()
     msgs = sorted((r.status, r.message) for r in notes)
     assert msgs[0] == ("firing", "\U0001F525 [FIRING] KafkaBrokerDown\nBroker down (b1)\nb1 value 0")
     assert msgs[1][1].startswith("✅ [RESOLVED] KafkaBrokerDown\n")
@@ -121,26 +105,6 @@ def test_notify_job_writes_digest_and_outbox(spark, sf001, scratch):
     assert outbox.count() == listed > 0
 
 
-def test_digest_split_equals_whole_replay(spark, sf001):
-    from pyspark.sql import functions as F
-    from shelfstream.functions.monitoring import series_name
-    samples = spark.read.parquet(f"{sf001}/metric_samples.parquet")
-    eps = alerts.episodes(samples, spark.read.parquet(f"{sf001}/alert_rules.parquet"))
-    until = spark.range(1).select(F.unix_seconds(alerts.last_tick_time(samples))).first()[0]
-    ev = eps.select("alertname", series_name(F.col("instance"), F.col("labels")).alias("series"),
-                    F.unix_seconds("fired_at").alias("fired"),
-                    F.unix_seconds("resolved_at").cast("double").alias("resolved")).toPandas()
-    ev["until"] = until
-    whole = set()
-    for _, group in ev.groupby("alertname"):
-        for r in replay_digest(group.reset_index(drop=True)).itertuples():
-            whole.add((r.alertname, r.sent_at, tuple(r.firing), tuple(r.resolved)))
-    split = {(r.alertname, r.sent_s, tuple(r.firing), tuple(r.resolved)) for r in
-             alerts.digest(eps, alerts.last_tick_time(samples))
-             .withColumn("sent_s", F.unix_seconds("sent_at")).collect()}
-    assert split == whole and len(whole) > 0
-
-
 def test_alert_state_keeps_two_minutes_of_a_long_first_batch():
     import json
 
