@@ -21,14 +21,25 @@ def utf8_text(value: Column) -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one whole JSON object (``{}`` included).
+def is_json_value(text: Column) -> Column:
+    """True when the text is one whole JSON value.
 
-    A parser stops behind the first value, so the text is read as the only
-    element of an array: whatever follows the object then shows.
+    A parser stops behind the first value it can close, so the text is read
+    both as the only element of an array and as the only field of an object:
+    no text can close the two.
     """
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.size(alone) == 1), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(element) == 1) & is_json_field(text), F.lit(False))
+
+
+def is_json_field(text: Column) -> Column:
+    """True when the text can stand as the only value of an object."""
+    return F.coalesce(F.size(F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))) == 1, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one whole JSON object (``{}`` included)."""
+    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{"), F.lit(False)) & is_json_value(text)
 
 
 def payload_status(value: Column, text: Column) -> Column:

@@ -184,6 +184,34 @@ def price_changes(decoded: DataFrame, timestamp_col: str = "timestamp") -> DataF
                           F.col("amount").alias("new_amount"), "currency")
 
 
+# What makes one version of a product differ from the next.
+VERSION_FIELDS = {"name": "name", "category": "category", "brand": "brand", "store_id": "store_id",
+                  "amount": "price.amount", "currency": "price.currency",
+                  "available": "stock.available", "reserved": "stock.reserved"}
+
+
+def product_versions(decoded: DataFrame, timestamp_col: str = "timestamp") -> DataFrame:
+    """Every product's history as dated versions, in order of message time.
+
+    A version is a run of messages that agree in all ``VERSION_FIELDS``.  It is
+    valid from its first message until the next version (null for the last).
+    Of messages with equal time the one with the greatest (partition, offset)
+    counts, so the order of arrival matters for these alone.  A product's
+    messages are ordered day by day in parallel.
+    """
+    usable = decoded.where(F.col("status").isin(*USABLE) & F.col("product_id").isNotNull())
+    state = F.struct(*[F.col(path).alias(name) for name, path in VERSION_FIELDS.items()])
+    states = usable.groupBy("product_id", F.col(timestamp_col).alias("valid_from")).agg(
+        F.max_by(state, F.struct("partition", "offset")).alias("state"))
+    day = F.floor(F.unix_seconds("valid_from") / 86_400)
+    changes = with_previous(states, ["product_id"], ["valid_from"], [day], ["state"]).where(
+        ~F.col("state").eqNullSafe(F.col("prev_state"))).drop("prev_state")
+    # The next version is the previous one in reversed time.
+    back = changes.withColumn("_back", -F.unix_micros("valid_from"))
+    dated = with_previous(back, ["product_id"], ["_back"], [-day], ["valid_from"])
+    return dated.select("product_id", "valid_from", F.col("prev_valid_from").alias("valid_to"), "state.*")
+
+
 def drop_resends(records: DataFrame) -> DataFrame:
     """Keep one message of each group of exact copies (equal key and value
     bytes, null equal to null): the one with the least (partition, offset).
@@ -261,9 +289,7 @@ def late_arrivals(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     per partition and offset range in parallel and completed from one
     summary row per range, so no task reads a whole partition's history.
     """
-    parsed = evaluate_once(records, ["partition", "offset", "timestamp"], {
-        "_p": F.from_json(utf8_text(F.col("value")), "store_id string")})
-    stage = parsed.select("partition", "offset", "timestamp", F.col("_p.store_id").alias("store_id"))
+    stage = decode_products(records, ["store_id"], with_status=False, keep=("partition", "offset", "timestamp"))
     newest = running_max_before(stage, ["partition"], ["offset"],
                                 [F.floor(F.col("offset") / OFFSET_SEGMENT)], "timestamp", "_newest")
     lateness = (F.unix_micros("_newest") - F.unix_micros("timestamp")) / 1e6

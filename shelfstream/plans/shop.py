@@ -13,7 +13,7 @@ from shelfstream.operators import feed, moderation, products, search
 from shelfstream.sources import catalog
 from shelfstream.sources.sinks import stored
 from shelfstream.sources.tables import (
-    BANNED_PRODUCTS, CATALOG_FILES, PRODUCT_RECORDS, REQUEST_RECORDS, read_table)
+    BAN_PERIODS, BANNED_PRODUCTS, CATALOG_FILES, PRODUCT_RECORDS, REQUEST_RECORDS, read_table)
 
 STATS_FIELDS = ["category", "price", "stock"]
 
@@ -209,3 +209,17 @@ def category_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     decoded = products.decode_products(_records(spark, folder), fields=["product_id", "category", "price", "stock"],
                                        keep=("partition", "offset", "timestamp"))
     return products.category_daily_state(decoded)
+
+
+def filtered_topic_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The filtered products topic for past messages, each ban applying only
+    while it was in force; the topic written by this run."""
+    periods = read_table(spark, folder, BAN_PERIODS)
+    return stored(moderation.drop_banned_when_sent(_records(spark, folder), periods), "filtered_products")
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product's dated versions; the history table written by this run."""
+    fields = ["product_id", "name", "category", "brand", "store_id", "price", "stock"]
+    decoded = products.decode_products(_records(spark, folder), fields=fields, keep=("partition", "offset", "timestamp"))
+    return stored(products.product_versions(decoded), "product_history")

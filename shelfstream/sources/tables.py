@@ -15,6 +15,7 @@ PRODUCT_RECORDS = "product_records"
 REQUEST_RECORDS = "request_records"
 CATALOG_FILES = "catalog_files"
 BANNED_PRODUCTS = "banned_products"
+BAN_PERIODS = "ban_periods"
 METRIC_SAMPLES = "metric_samples"
 JMX_READINGS = "jmx_readings"
 ALERT_RULES = "alert_rules"

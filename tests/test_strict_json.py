@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shelfstream.functions.monitoring import shortest_number
 from shelfstream.functions.payloads import compact_json, is_json_object, set_json_field
 from shelfstream.functions.times import parse_iso_timestamp
-from shelfstream.operators import products
+from shelfstream.operators import moderation, products
 from shelfstream.sources import catalog
 from shelfstream.sources.tables import table_stream
 from shelfstream.schemas import METRIC_SAMPLE
 from shelfstream.streaming.metrics import start_counter_rates
+from shelfstream.streaming.products import start_banned_filter
 
 PRODUCT = '{"product_id":"p-1","category":"Дом","price":{"amount":12.5,"currency":"RUB"},"stock":{"available":3}}'
 
@@ -31,6 +32,37 @@ def test_only_one_whole_object_counts(spark):
     assert dict(map(tuple, rows)) == texts
 
 
+BROKEN = [f"{PRODUCT}{tail}" for tail in (
+    "]", "}", "] x", "} x", " junk", "]}", "}]", '] , {"a":1}', '} , "b":{"a":1}', ",", "[]", PRODUCT, "\u0000", "]]]", '}, "k":1', "],[1")]
+BROKEN += [PRODUCT.replace('"', "'"), f"[{PRODUCT}]", f"x{PRODUCT}", PRODUCT[:-1], f'"k":{PRODUCT}', json.dumps(PRODUCT)]
+
+
+def test_malformed_messages_are_told_apart_everywhere(spark, scratch):
+    feed = messages(spark, [*BROKEN, PRODUCT]).selectExpr(
+        "cast(null as binary) key", "value", "'products' topic", "partition", "offset", "timestamp'2026-03-02 10:00:00' timestamp")
+    statuses = [r.status for r in products.decode_products(feed).orderBy("offset").collect()]
+    assert statuses == ["malformed"] * len(BROKEN) + ["ok"]
+    stats = products.category_stats(products.decode_products(feed, ["category", "price", "stock"], with_status=False))
+    assert {(r.category, r.product_count) for r in stats.collect()} == {(None, len(BROKEN)), ("Дом", 1)}
+
+    banned = spark.createDataFrame([("p-1", None)], "product_id string, reason string")
+    assert {r.offset for r in moderation.drop_banned_messages(feed, banned).collect()} == set(range(len(BROKEN)))
+    banned.write.parquet(f"{scratch}/banned")
+    feed.write.parquet(f"{scratch}/feed")
+    start_banned_filter(spark, spark.readStream.schema(feed.schema).parquet(f"{scratch}/feed"), f"{scratch}/banned",
+                        {"path": f"{scratch}/filtered"}, f"{scratch}/checkpoint").awaitTermination()
+    assert {r.offset for r in spark.read.parquet(f"{scratch}/filtered").collect()} == set(range(len(BROKEN)))
+
+
+def test_catalog_files_with_more_behind_the_array(spark):
+    good = f"[{PRODUCT}]"
+    bodies = [good + tail for tail in ("]", "}", "] x", "} x", " x", "]}", "}]", ",[]", good, '}, "k":1')]
+    files = spark.createDataFrame([(str(i), "s", b) for i, b in enumerate([*bodies, good])],
+                                  "file_name string, store_id string, body string")
+    assert {tuple(r) for r in catalog.catalog_rejects(files).collect()} == {(str(i), None, "invalid_json") for i in range(len(bodies))}
+    assert [r.file_name for r in catalog.scan_catalog(files, lenient=True).collect()] == [str(len(bodies))]
+
+
 def test_a_product_cut_at_any_byte_counts_under_the_null_category(spark):
     whole = PRODUCT.encode()
     cut = messages(spark, [whole[:n] for n in range(len(whole))])
