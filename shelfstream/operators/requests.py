@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import is_json_object
 from shelfstream.functions.text import normalize_query
-from shelfstream.functions.times import iso_utc_text, parse_iso_timestamp, utc_day
+from shelfstream.functions.times import DAY_SECONDS, iso_utc_text, parse_iso_timestamp, utc_day
 from shelfstream.operators.once import evaluate_once
 
 REQUEST_FIELDS = "type string, data struct<action: string, query: string, user_id: string>, timestamp string"
@@ -111,6 +111,19 @@ def client_behaviour(decoded: DataFrame) -> DataFrame:
         F.max("event_ts").alias("last_seen"))
 
 
+def client_retention(decoded: DataFrame) -> DataFrame:
+    """Per UTC day of the clients' first request and number of days since:
+    how many of them were active again, and their share."""
+    ok = ok_requests(decoded).where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    days = ok.select("user_id", utc_day(F.col("event_ts")).alias("day")).distinct()
+    # A client has one row per day, so these windows are bounded by the time span.
+    first = days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+    number = ((F.unix_seconds("day") - F.unix_seconds("cohort_day")) / DAY_SECONDS).cast("int")
+    active = first.groupBy("cohort_day", number.alias("day_no")).agg(F.count(F.lit(1)).alias("clients"))
+    size = F.max(F.when(F.col("day_no") == 0, F.col("clients"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_size", size).withColumn("retention", F.col("clients") / F.col("cohort_size"))
+
+
 def client_sessions(decoded: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Cut each user's requests into sessions separated by more than ``gap``.
 

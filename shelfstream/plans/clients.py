@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators import products, recommend, requests, search
+from shelfstream.operators import moderation, offers, products, recommend, requests, search
 from shelfstream.plans.shop import product_documents
 from shelfstream.session import checkpoint_root
 from shelfstream.sources.tables import BANNED_PRODUCTS, PRODUCT_RECORDS, REQUEST_RECORDS, read_table
@@ -102,3 +102,17 @@ def recommendation_model(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     results = product_ranked_search(spark, folder).select("query", "product_id").checkpoint(eager=True)
     return recommend.recommendation_model(ok, results)
+
+
+def client_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each day's new clients that came back, by days since."""
+    return requests.client_retention(_decoded(spark, folder))
+
+
+def restock_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed products without stock that clients still search for."""
+    decoded = products.decode_products(read_table(spark, folder, PRODUCT_RECORDS),
+                                       fields=["product_id", "name", "category", "stock", "store_id"],
+                                       keep=("partition", "offset", "timestamp"))
+    allowed = moderation.drop_banned(products.current_products(decoded), read_table(spark, folder, BANNED_PRODUCTS))
+    return offers.wanted_products(allowed, _searches(spark, folder))

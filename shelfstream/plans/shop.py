@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators import feed, moderation, products, search
+from shelfstream.operators import feed, moderation, offers, products, reconcile, search
 from shelfstream.sources import catalog
 from shelfstream.sources.sinks import stored
 from shelfstream.sources.tables import (
@@ -223,3 +223,18 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
     fields = ["product_id", "name", "category", "brand", "store_id", "price", "stock"]
     decoded = products.decode_products(_records(spark, folder), fields=fields, keep=("partition", "offset", "timestamp"))
     return stored(products.product_versions(decoded), "product_history")
+
+
+def offer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The offers of one product from all shops, the cheapest in stock marked."""
+    return offers.compare_offers(moderation.drop_banned(_current(spark, folder), _banned(spark, folder)))
+
+
+def catalog_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the catalog exports against those sent to the topic;
+    unreadable files and elements are stored as a table of this run."""
+    files = read_table(spark, folder, CATALOG_FILES)
+    stored(catalog.catalog_rejects(files), "catalog_rejects")
+    exported = reconcile.latest_exported(catalog.scan_catalog(files, lenient=True), files)
+    decoded = products.decode_products(_records(spark, folder), keep=("partition", "offset", "timestamp"))
+    return reconcile.reconcile(exported, products.current_products(decoded))
