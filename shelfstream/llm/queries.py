@@ -23,12 +23,13 @@ from shelfstream.llm.vector_search import nearest
 from shelfstream.session import run_folder
 from shelfstream.sources.tables import read_table
 
+PASSAGE_WORDS = 30  # from how many words on a repeated passage is more than a set phrase
 LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
 def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that an earlier document or line already has, to be cut."""
-    return repeated_lines(documents(spark, folder))
+    """Passages of 30 words or more that stand in the corpus before, to be cut."""
+    return repeated_lines(documents(spark, folder), PASSAGE_WORDS)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
