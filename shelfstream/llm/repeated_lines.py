@@ -47,10 +47,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 1) -> DataFrame:
                                          ["digest", "doc_id", "row", "number", "words", "start", "stop"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = saved(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        by_batch(digests), f"digest binary, doc_id {kind}, row long, number int, words int, start int, stop int"), "repeated-lines")
-    first = parts.groupBy("digest").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
+        by_batch(digests), f"digest binary, doc_id {kind}, row long, number int, words int, start int, stop int")
+    # Most parts occur once, so only the others are written.  As a table of its own they leave Spark free to split
+    # the join where one part is very frequent.
+    first = saved(parts.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-lines")
     again = parts.join(first, "digest").where(
         ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))))
     if min_words > 1:
