@@ -74,9 +74,9 @@ def split_quarantine(products: DataFrame, requests: DataFrame) -> tuple[DataFram
 
 
 def write_quarantine(products: DataFrame, requests: DataFrame, path: str) -> None:
-    """Append the messages that cannot be used as sent to the quarantine table."""
+    """Write the messages that cannot be used as sent to a new quarantine table."""
     _, _, bad = split_quarantine(products, requests)
-    bad.write.mode("append").parquet(path)
+    bad.write.parquet(path)
 
 
 def feed_quality(products: DataFrame, requests: DataFrame) -> DataFrame:

@@ -104,12 +104,6 @@ def record_publish(spark: SparkSession, folder: str) -> DataFrame:
     return stored(messages, "record_publish")
 
 
-def record_publish_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Usable decoded products that cannot be published: no product_id."""
-    _, rejects = products.publish_products(products.decode_products(_records(spark, folder)))
-    return rejects
-
-
 def ingest_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Product payloads with kafka_timestamp set to the send time."""
     return feed.stamp_send_time(_records(spark, folder))

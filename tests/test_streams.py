@@ -218,6 +218,30 @@ def test_current_upsert_stream_restart(spark, sf001, scratch, product_parts):
     assert_same_rows(got.collect(), expected.collect(), expected.columns)
 
 
+def test_changes_are_folded_and_nothing_is_lost(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(product_streams, "FOLD", 2)
+    parts = split_table(f"{sf001}/product_records.parquet", f"{scratch}/in", 7)
+    for p in parts:
+        release(p)
+    stream = spark.readStream.schema(RECORD).option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", True).parquet(f"{scratch}/in")
+    run(spark, lambda: product_streams.start_current_upsert(spark, stream, f"{scratch}/current", f"{scratch}/ckpt"))
+    batches = spark.read.parquet(f"{scratch}/current/changes").select("batch").distinct().count()
+    folders = product_streams.current_folders(f"{scratch}/current", batches)
+    assert batches == 7 and len(folders) == 3  # of 4, 2 and 1 micro-batches
+    expected = products.current_products(products.decode_products(
+        spark.read.parquet(f"{sf001}/product_records.parquet"), keep=("partition", "offset", "timestamp")))
+    assert_same_rows(product_streams.read_current(spark, f"{scratch}/current").collect(), expected.collect(), expected.columns)
+
+
+@pytest.mark.parametrize("batches", [1, 15, 16, 17, 255, 256, 5000])
+def test_few_folders_hold_all_changes(batches):
+    folders = product_streams.current_folders("t", batches)
+    sizes = [int(f.split("size=")[1].split("/")[0]) if "size=" in f else 1 for f in folders]
+    assert sum(sizes) == batches and len(folders) <= 15 * 4
+    assert [int(f.rsplit("=", 1)[1]) for f in folders] == [sum(sizes[:i]) for i in range(len(sizes))]
+
+
 def test_analytics_job_stops_on_failure(spark, sf001, scratch, product_parts):
     for p in product_parts:
         release(p)
