@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfstream.functions.monitoring import render_template
 from shelfstream.operators.joins import broadcast_if_small
 from shelfstream.operators.metrics import SERIES, STEP_SECONDS, with_label_entries
+from shelfstream.operators.ordered import overlap_groups
 
 STEP_US = STEP_SECONDS * 1_000_000
 RULE_COLUMNS = ["alertname", "severity", "op", "threshold", "hold_seconds"]
@@ -115,6 +116,28 @@ def render_alerts(eps: DataFrame, rules: DataFrame) -> DataFrame:
         render_template(F.col("_d"), F.col("instance"), F.col("fire_value")).alias("description"))
 
 
+def incidents(eps: DataFrame, samples: DataFrame) -> DataFrame:
+    """Fired episodes of one cluster that overlap or touch, as one incident.
+
+    An instance's cluster is the least ``cluster`` label of its samples; an
+    instance without one is its own.  ``ended_at`` is null while an episode
+    lasts; ``began_with`` lists the alerts that started the incident.
+    """
+    clusters = samples.groupBy("instance").agg(F.min(F.col("labels")["cluster"]).alias("cluster"))
+    lasting = F.lit("9999-12-31").cast("timestamp")
+    spans = eps.join(clusters, "instance", "left").select(
+        F.coalesce("cluster", "instance").alias("cluster"), "alertname", "instance", "severity", "started_at",
+        F.coalesce("resolved_at", lasting).alias("_end"))
+    grouped = overlap_groups(spans, ["cluster"], "started_at", "_end", F.trunc("started_at", "month"), "_began")
+    first = F.when(F.col("started_at") == F.col("_began"), F.struct("alertname", "instance"))
+    return grouped.groupBy("cluster", F.col("_began").alias("started_at")).agg(
+        F.max("_end").alias("_end"), F.sort_array(F.collect_set(first)).alias("began_with"),
+        F.sort_array(F.collect_set("alertname")).alias("alertnames"), F.sort_array(F.collect_set("instance")).alias("instances"),
+        F.count(F.lit(1)).alias("episodes"), F.bool_or(F.col("severity") == "critical").alias("critical")).select(
+        "cluster", "started_at", F.when(F.col("_end") < lasting, F.col("_end")).alias("ended_at"),
+        "began_with", "alertnames", "instances", "episodes", F.coalesce("critical", F.lit(False)).alias("critical"))
+
+
 def last_tick_time(samples: DataFrame) -> Column:
     """Time of the last tick whose window holds a sample of the table."""
     _, last = evaluation_range(samples)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.monitoring import FIRING_MARK, RESOLVED_MARK, render_template, series_name
 from shelfstream.operators.joins import broadcast_if_small
-from shelfstream.operators.ordered import running_max_before
+from shelfstream.operators.ordered import overlap_groups
 
 WAIT_SECONDS = 30
 INTERVAL_SECONDS = 300
@@ -55,12 +55,9 @@ def checked(episodes: DataFrame, until: Column) -> DataFrame:
     ``last``, the group's last check up to ``until``.
     """
     ends = episodes.withColumn("_end", F.coalesce("resolved", F.lit(NEVER)))
-    order, hour = ["fired", "series"], [F.floor(F.col("fired") / 3600)]
-    ends = running_max_before(ends, ["alertname"], order, hour, "_end", "_before")
-    ends = ends.withColumn("_start", F.when(F.col("_before").isNull() | (F.col("fired") > F.col("_before")), F.col("fired")))
     # The busy time that an episode is part of, by its start: something is firing all through it.
-    busy = running_max_before(ends, ["alertname"], order, hour, "_start", "_busy", inclusive=True)
-    return busy.drop("opened", "_end", "_before", "_start").join(_openings(busy), ["alertname", "_busy"]).drop("_busy").select(
+    busy = overlap_groups(ends, ["alertname"], "fired", "_end", F.floor(F.col("fired") / 3600), "_busy")
+    return busy.drop("opened", "_end").join(_openings(busy), ["alertname", "_busy"]).drop("_busy").select(
         "*", first_check(F.col("opened"), F.col("fired")).alias("_enters"),
         first_check(F.col("opened"), F.col("resolved")).alias("_leaves"),
         last_check(F.col("opened"), until).alias("last")).select(

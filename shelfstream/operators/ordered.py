@@ -64,3 +64,18 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], segment
     carry = summary.select(*keys, *seg_names, F.max("_seg_max").over(across).alias("_carry"))
     joined = local.join(carry, on=[*keys, *seg_names], how="left")
     return joined.select(*df.columns, F.greatest("_local", "_carry").alias(name))
+
+
+def overlap_groups(df: DataFrame, keys: list[str], start: str, end: str, segment: Column, name: str) -> DataFrame:
+    """Add ``name``: when the unbroken stretch began that a row's time from
+    ``start`` to ``end`` is part of.
+
+    Rows of one key that overlap or touch, directly or over others, share it.
+    ``segment`` must never decrease along ``start``; neither time may be null.
+    """
+    seen = running_max_before(df, keys, [start, end], [segment], end, "_before")
+    opens = F.when(F.col("_before").isNull() | (F.col(start) > F.col("_before")), F.col(start))
+    # Among equal starts the row that opens a stretch goes first.
+    order = [F.col(start), F.col("_opens").isNull()]
+    return running_max_before(seen.withColumn("_opens", opens), keys, order, [segment], "_opens", name,
+                              inclusive=True).select(*df.columns, name)

@@ -9,6 +9,7 @@ from shelfstream.functions.payloads import is_json_object
 from shelfstream.functions.text import normalize_query
 from shelfstream.functions.times import DAY_SECONDS, iso_utc_text, parse_iso_timestamp, utc_day
 from shelfstream.operators.once import evaluate_once
+from shelfstream.operators.ordered import with_previous
 
 REQUEST_FIELDS = "type string, data struct<action: string, query: string, user_id: string>, timestamp string"
 
@@ -124,6 +125,28 @@ def client_retention(decoded: DataFrame) -> DataFrame:
     return active.withColumn("cohort_size", size).withColumn("retention", F.col("clients") / F.col("cohort_size"))
 
 
+def next_searches(decoded: DataFrame, k: int = 5, within_seconds: int = 1800) -> DataFrame:
+    """The ``k`` queries that most users searched for right after each query.
+
+    A step leads from one search of a user to the next with another query, at
+    most ``within_seconds`` later.  Equal numbers of users go by the number of
+    steps, then by the text.  A user's searches are ordered day by day in parallel.
+    """
+    searches = ok_requests(decoded).where((F.col("type") == "search") & F.col("user_id").isNotNull()
+                                          & F.col("event_ts").isNotNull() & (F.col("norm_query") != ""))
+    steps = with_previous(
+        searches.select("user_id", "event_ts", "partition", "offset", "norm_query"), ["user_id"],
+        ["event_ts", "partition", "offset"], [utc_day(F.col("event_ts"))], ["norm_query", "event_ts"]).where(
+        (F.col("norm_query") != F.col("prev_norm_query"))
+        & (F.unix_micros("event_ts") - F.unix_micros("prev_event_ts") <= within_seconds * 1_000_000))
+    by_user = steps.groupBy(F.col("prev_norm_query").alias("query"), F.col("norm_query").alias("next_query"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts = by_user.groupBy("query", "next_query").agg(F.count(F.lit(1)).alias("users"), F.sum("n").alias("steps"))
+    best = Window.partitionBy("query").orderBy(F.desc("users"), F.desc("steps"), "next_query")
+    return counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query", "rank", "next_query", "users", "steps")
+
+
 def client_sessions(decoded: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Cut each user's requests into sessions separated by more than ``gap``.
 

@@ -116,3 +116,8 @@ def restock_priorities(spark: SparkSession, folder: str) -> DataFrame:
                                        keep=("partition", "offset", "timestamp"))
     allowed = moderation.drop_banned(products.current_products(decoded), read_table(spark, folder, BANNED_PRODUCTS))
     return offers.wanted_products(allowed, _searches(spark, folder))
+
+
+def next_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """What clients search for right after each query."""
+    return requests.next_searches(_decoded(spark, folder))

@@ -96,6 +96,11 @@ def alert_render(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.render_alerts(alert_episodes(spark, folder), _rules(spark, folder))
 
 
+def broker_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping alerts of a cluster combined into incidents."""
+    return alerts.incidents(alert_episodes(spark, folder), _samples(spark, folder))
+
+
 def _saved_episodes(spark: SparkSession, samples: DataFrame, rules: DataFrame) -> DataFrame:
     """Episodes written once to the checkpoint folder: they are read by the
     digest, the rendering and the message lookup, and are few compared with
