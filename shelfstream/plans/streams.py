@@ -118,7 +118,7 @@ def request_log_write(spark: SparkSession, folder: str) -> DataFrame:
     q = request_streams.start_request_log(spark, _records(spark, folder, REQUEST_RECORDS),
                                           f"{run}/log", f"{run}/checkpoint")
     await_all(spark, [q])
-    return spark.read.parquet(f"{run}/log/index").drop("batch")
+    return request_streams.read_request_log(spark, f"{run}/log")
 
 
 def request_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfstream.functions.payloads import compact_json, epoch_millis_json, set_json_field
@@ -59,7 +59,8 @@ def start_request_log(spark: SparkSession, records: DataFrame, log_path: str, ch
 
     Each micro-batch writes its own ``batch=<id>`` folder of UTF-8 text files
     (overwritten on replay) and, beside it, an index of (partition, offset,
-    line) so any line can be traced to its message.
+    digest of the line), by which ``read_request_log`` traces each line to its
+    message.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = _object_requests(batch).where(F.col("_status") == "ok").select(
@@ -67,13 +68,26 @@ def start_request_log(spark: SparkSession, records: DataFrame, log_path: str, ch
         lines = lines.persist()
         try:
             lines.select("line").write.mode("overwrite").text(batch_folder(f"{log_path}/lines", batch_id))
-            lines.write.mode("overwrite").parquet(batch_folder(f"{log_path}/index", batch_id))
+            lines.select("partition", "offset", F.sha2("line", 256).alias("digest")).write.mode("overwrite").parquet(
+                batch_folder(f"{log_path}/index", batch_id))
         finally:
             lines.unpersist()
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()
 
 
+def read_request_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The lines of the log with their messages' ``partition`` and ``offset``.
+
+    Of equal lines in one micro-batch each takes one of their messages.
+    """
+    equal = Window.partitionBy("batch", "digest")
+    lines = spark.read.text(f"{log_path}/lines").select("batch", F.col("value").alias("line"), F.sha2("value", 256).alias("digest"))
+    index = spark.read.parquet(f"{log_path}/index").withColumn("n", F.row_number().over(equal.orderBy("partition", "offset")))
+    return lines.withColumn("n", F.row_number().over(equal.orderBy("line"))).join(
+        index, ["batch", "digest", "n"]).select("partition", "offset", "line")
+
+
 def start_request_counts(spark: SparkSession, records: DataFrame, output_path: str, checkpoint: str,
                          trigger: Trigger = Trigger()):
     """Requests per one-minute event-time window and type, emitting the

@@ -132,8 +132,10 @@ def test_request_streams(spark, sf001, scratch):
     source = {(r.partition, r.offset): json.loads(r.value.decode()) for r in
               spark.read.parquet(f"{sf001}/request_records.parquet").where("value is not null").collect()
               if r.value and r.value.strip().startswith(b"{") and _is_json(r.value)}
-    index = spark.read.parquet(f"{scratch}/log/index").collect()
-    assert all(json.loads(r.line) == source[(r.partition, r.offset)] for r in index)
+    traced = request_streams.read_request_log(spark, f"{scratch}/log").collect()
+    assert {(r.partition, r.offset) for r in traced} == set(source) and len(traced) == len(source)
+    assert sorted(r.line for r in traced) == sorted(lines)
+    assert all(json.loads(r.line) == source[(r.partition, r.offset)] for r in traced)
 
 
 def _is_json(b):
