@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.storage import by_batch, saved
-from shelfstream.llm.suffix_tree import DEPTH, EVIDENCE, Places, log_probability, question
+from shelfstream.llm.suffix_tree import DEPTH, EVIDENCE, QUESTIONS, Places, log_probability, question
 from shelfstream.llm.words import hash_words, row_slices
 
 SLICE_BYTES = 2 << 20
-BUCKET_KEYS = 2_000_000
+BUCKET_KEYS = 1_000_000
 LEAST_COUNT = 2  # in training texts, for a word to be a symbol of its own
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OTHER, END = np.uint64(0), np.uint64(1)
@@ -57,12 +57,12 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     def unpacked(batch: pa.RecordBatch, k: int) -> tuple:
         """One slice: its words' counts, its places in the tree with their root probabilities, and later answers."""
         lengths = batch.column("lengths")[k].values.to_numpy().astype(np.int64)
-        tokens = np.frombuffer(batch.column("tokens")[k].as_py(), np.uint32)
-        sums: list[list[bytes]] = [[] for _ in range(2 * DEPTH + 1)]
+        tokens = _unplaned(batch.column("tokens")[k].as_py(), np.uint32)
+        sums: list[list[bytes]] = [[] for _ in range(QUESTIONS + 1)]
         for answer in batch.column("answers")[k].as_py():
             sums[answer["question"]].append(answer["sums"])
-        n, *later = (np.frombuffer(b"".join(s)) for s in sums)
-        symbols = np.where(n >= LEAST_COUNT, np.frombuffer(batch.column("words")[k].as_py(), np.uint64), OTHER)
+        n, *later = (np.concatenate([_unplaned(part, np.int64) for part in s] or [np.zeros(0, np.int64)]) for s in sums)
+        symbols = np.where(n >= LEAST_COUNT, _keys(batch.column("words")[k].as_py()), OTHER)
         train = ~batch.column("held")[k].values.to_numpy(zero_copy_only=False)
         places, words, ends = _places(symbols[tokens], np.where(n >= LEAST_COUNT, n, rest)[tokens], lengths, train, docs_seen)
         root = (places.counts + 1) / (total + frequent + 2)
@@ -74,17 +74,17 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
         return slices.drop("own", "train_docs", "train_words").join(given, "slice", "left").withColumn(
             "answers", F.coalesce("answers", F.array().cast(given.schema["answers"].dataType)))
 
-    for number in range(1, 2 * DEPTH + 1):
+    for number in range(1, QUESTIONS + 1):
         def ask(batch: pa.RecordBatch, number=number) -> Iterator[pa.RecordBatch]:
             for k in range(batch.num_rows):
                 *_, places, _, _, root, later = unpacked(batch, k)
                 keys, values = question(places, root, later[:number - 1])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("slice").slice(k, 1), pa.array([keys.tobytes()]), pa.array([values.astype(float).tobytes()])],
+                    [batch.column("slice").slice(k, 1), pa.array([_steps(keys)]), pa.array([_planed(values)])],
                     ["slice", "keys", "values"])
 
         asked = joined().mapInArrow(by_batch(ask), "slice string, keys binary, values binary")
-        answers = answers.unionByName(_summed(asked, number, n_places))
+        answers = answers.unionByName(_summed(asked, number, DEPTH * n_places))
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
@@ -118,7 +118,7 @@ def _summed(asked: DataFrame, number: int, n_keys: float) -> DataFrame:
     The result is written, so Spark may delete the shuffle files behind it at once.
     """
     buckets = int(n_keys) // BUCKET_KEYS + 1
-    evidence = number > DEPTH
+    evidence = number == QUESTIONS
     conf = asked.sparkSession.conf
     before = conf.get(CLEAN_UP)
     conf.set(CLEAN_UP, "true")
@@ -144,8 +144,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.bincount(tokens[np.repeat(train, found.counts)], minlength=len(words))
             number += 1
             row = (f"{TaskContext.get().partitionId()}-{number}", part.column("doc_id").to_pylist(), (~train).tolist(),
-                   found.counts.tolist(), words.tobytes(), own.astype(float).tobytes(),
-                   tokens.astype(np.uint32).tobytes(), int(train.sum()), int(own.sum()))
+                   found.counts.tolist(), _steps(words), _planed(own.astype(np.int64)),
+                   _planed(tokens.astype(np.uint32)), int(train.sum()), int(own.sum()))
             kinds = (pa.string(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()),
                      pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -157,9 +157,9 @@ def _to_buckets(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]
     """Cut each slice's sorted keys into ranges of equal width, one for each bucket."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     for name, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
-        keys, values = np.frombuffer(keys, np.uint64), np.frombuffer(values)
+        keys, values = _keys(keys), _unplaned(values, np.int64)
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows = [(i, name, keys[a:b].tobytes(), values[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        rows = [(i, name, _steps(keys[a:b]), _planed(values[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
             ["bucket", "slice", "keys", "values"])
@@ -171,14 +171,13 @@ def _total(table: pa.Table, evidence: bool) -> pa.Table:
     That row has the number of keys with any sum, with a sum of one and with at
     least ``LEAST_COUNT``, and what the keys below that sum up to.
     """
-    keys = [np.frombuffer(k, np.uint64) for k in table.column("keys").to_pylist()]
-    values = np.concatenate([np.frombuffer(v) for v in table.column("values").to_pylist()])
+    keys = [_keys(k) for k in table.column("keys").to_pylist()]
+    values = np.concatenate([_unplaned(v, np.int64) for v in table.column("values").to_pylist()])
     distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(inverse, values, len(distinct)).astype(float)
-    if evidence:
-        sums = (sums >= EVIDENCE).astype(float)
+    sums = np.bincount(inverse, values, len(distinct))
+    sums = (sums >= EVIDENCE if evidence else sums).astype(np.int64)
     cuts = np.cumsum([0, *map(len, keys)])
-    answers = [sums[inverse[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
+    answers = [_planed(sums[inverse[a:b]]) for a, b in zip(cuts, cuts[1:])]
     about = np.array([(sums > 0).sum(), (sums == 1).sum(), (sums >= LEAST_COUNT).sum(),
                       sums[sums < LEAST_COUNT].sum()], float)
     return pa.table([pa.array([*table.column("slice").to_pylist(), None], pa.string()),
@@ -186,6 +185,25 @@ def _total(table: pa.Table, evidence: bool) -> pa.Table:
                      pa.array([*answers, about.tobytes()], pa.binary())], ["slice", "bucket", "sums"])
 
 
+def _planed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second bytes: small or sorted numbers then compress well."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unplaned(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _steps(keys: np.ndarray) -> bytes:
+    """Sorted keys as bytes, by their distances."""
+    return _planed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unplaned(data, np.uint64), dtype=np.uint64)
+
+
 def _places(symbols: np.ndarray, counts: np.ndarray, lengths: np.ndarray, train: np.ndarray,
             docs_seen: int) -> tuple[Places, np.ndarray, np.ndarray]:
     """All texts in one row, ends before and after each; the places of its words and of its own end."""

@@ -7,8 +7,8 @@ from what follows its own shorter ending, and a symbol is scored by the
 longest context kept.
 
 Texts are worked on in slices.  A slice asks for the counts of its own
-sequences over the whole corpus, one length after the other, and then which of
-its contexts of each length have enough evidence.
+sequences over the whole corpus, first of pairs and then of all longer ones,
+and last which of its contexts have enough evidence.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ import numpy as np
 from shelfstream.llm.words import mix
 
 DEPTH = 3
+COUNTED = ((1,), (2, 3))  # context lengths whose sequences are counted by one question
+QUESTIONS = len(COUNTED) + 1
 LEAST_SEEN = 2  # times, for a context to count and for a sequence to be evidence
-EVIDENCE = 10.0  # nats by which a context must tell more than its shorter ending
+NAT = 64  # evidence is summed in whole 64ths of a nat, so the order of adding doesn't matter
+EVIDENCE = 10 * NAT  # by which a context must tell more than its shorter ending
 SMOOTHING = 4.0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,45 +57,61 @@ class _Level:
 def question(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys to sum over all slices, and this slice's values, after the ``answers`` so far.
 
-    The first ``DEPTH`` questions count sequences.  As many more sum up the
-    evidence for contexts, and are answered by whether it reaches ``EVIDENCE``.
+    All questions but the last count sequences.  The last sums up the evidence
+    for contexts, and is answered by whether it reaches ``EVIDENCE``.
     """
     levels, keys, own = _levels(places, answers)
-    if len(answers) < DEPTH:
+    if len(answers) < len(COUNTED):
         return keys, own
-    depth = len(answers) - DEPTH
-    level, shorter = levels[depth], _smoothed(root, levels)[depth]
-    told = places.train[level.at] & (level.n >= LEAST_SEEN)
-    gain = np.zeros(len(level.at))
-    gain[told] = np.log(level.n[told] / level.whole[told] / shorter[level.at[told]])
-    keys, inverse = np.unique(level.context, return_inverse=True)
-    return keys, np.bincount(inverse, gain, len(keys))
+    gains = []
+    for level, shorter in zip(levels, _smoothed(root, levels)):
+        told = places.train[level.at] & (level.n >= LEAST_SEEN)
+        gain = np.zeros(len(level.at))
+        gain[told] = np.rint(NAT * np.log(level.n[told] / level.whole[told] / shorter[level.at[told]]))
+        gains.append(gain)
+    keys, inverse = _contexts(levels)
+    return keys, np.bincount(inverse, np.concatenate(gains), len(keys)).astype(np.int64)
 
 
 def log_probability(places: Places, root: np.ndarray, answers: list[np.ndarray]) -> np.ndarray:
     """Log10 probability of the symbol at each place, from the answers to all questions."""
     levels, _, _ = _levels(places, answers)
+    kept = answers[-1][_contexts(levels)[1]] > 0
     value = root.copy()
-    for level, kept, longer in zip(levels, answers[DEPTH:], _smoothed(root, levels)[1:]):
-        stays = kept[np.unique(level.context, return_inverse=True)[1]] > 0
-        value[level.at[stays]] = longer[level.at[stays]]
+    for level, longer in zip(levels, _smoothed(root, levels)[1:]):
+        stays, kept = level.at[kept[:len(level.at)]], kept[len(level.at):]
+        value[stays] = longer[stays]
     return np.log10(value)
 
 
+def _contexts(levels: list[_Level]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct contexts of all lengths, and where each level's contexts stand among them."""
+    return np.unique(np.concatenate([level.context for level in levels]), return_inverse=True)
+
+
 def _levels(places: Places, answers: list[np.ndarray]) -> tuple[list[_Level], np.ndarray, np.ndarray]:
-    """All lengths that were answered, and the next one's distinct sequences with their counts in this slice."""
+    """All lengths that were answered, and the next question's distinct sequences with their counts in this slice."""
     levels, grams, n = [], places.symbols, places.counts
-    for depth in range(DEPTH):
-        context, whole = np.roll(grams, 1), np.roll(n, 1)
-        at = np.flatnonzero(~places.before & (whole >= LEAST_SEEN))
-        grams = mix(context * _BASE + places.symbols)
-        keys, inverse = np.unique(grams[at], return_inverse=True)
-        if depth == len(answers):
-            return levels, keys, np.bincount(inverse, places.train[at], len(keys))
-        n = np.where(places.before, places.counts, 0.0)
-        n[at] = answers[depth][inverse]
-        levels.append(_Level(at, context[at], whole[at], n[at]))
-    return levels, np.zeros(0, np.uint64), np.zeros(0)
+    for number, lengths in enumerate(COUNTED):
+        possible = ~places.before & (np.roll(n, 1) >= LEAST_SEEN)
+        at, contexts, sequences = [], [], []
+        for _ in lengths:
+            context, grams = np.roll(grams, 1), mix((np.roll(grams, 1) + np.uint64(1)) * _BASE + places.symbols)
+            at.append(np.flatnonzero(possible))
+            contexts.append(context[at[-1]])
+            sequences.append(grams[at[-1]])
+            possible = ~places.before & np.roll(possible | places.before, 1)
+        keys, inverse = np.unique(np.concatenate(sequences), return_inverse=True)
+        if number == len(answers):
+            return levels, keys, np.bincount(inverse, places.train[np.concatenate(at)], len(keys)).astype(np.int64)
+        found = answers[number][inverse]
+        for here, context in zip(at, contexts):
+            whole = np.roll(n, 1)[here]
+            n = np.where(places.before, places.counts, 0.0)
+            n[here], found = found[:len(here)], found[len(here):]
+            seen = whole >= LEAST_SEEN
+            levels.append(_Level(here[seen], context[seen], whole[seen], n[here[seen]]))
+    return levels, np.zeros(0, np.uint64), np.zeros(0, np.int64)
 
 
 def _smoothed(root: np.ndarray, levels: list[_Level]) -> list[np.ndarray]:
