@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.operators import moderation, offers, products, recommend, requests, search
+from shelfstream.operators import corrections, moderation, offers, products, recommend, requests, search
 from shelfstream.plans.shop import product_documents
 from shelfstream.session import checkpoint_root
-from shelfstream.sources.tables import BANNED_PRODUCTS, PRODUCT_RECORDS, REQUEST_RECORDS, read_table
+from shelfstream.sources.tables import BAN_PERIODS, BANNED_PRODUCTS, PRODUCT_RECORDS, REQUEST_RECORDS, read_table
 
 
 def _decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,21 +75,35 @@ def zero_result_searches(spark: SparkSession, folder: str) -> DataFrame:
     return search.zero_result_queries(_searches(spark, folder), product_documents(spark, folder))
 
 
-def _recommendable(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = products.decode_products(read_table(spark, folder, PRODUCT_RECORDS),
-                                       fields=["product_id", "name", "category", "stock"],
+def recommendable(records: DataFrame, banned: DataFrame) -> DataFrame:
+    """Allowed products with stock, from all their messages."""
+    decoded = products.decode_products(records, fields=["product_id", "name", "category", "stock"],
                                        keep=("partition", "offset", "timestamp"))
     current = products.current_products(decoded)
     # One row per product, read three times by the recommender: written once.
-    checkpoint_root(spark)
-    return recommend.recommendable_products(
-        current, read_table(spark, folder, BANNED_PRODUCTS)).checkpoint(eager=True)
+    checkpoint_root(records.sparkSession)
+    return recommend.recommendable_products(current, banned).checkpoint(eager=True)
 
 
 def user_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Five in-stock allowed products per user asking for recommendations."""
     ok = requests.ok_requests(_decoded(spark, folder))
-    return recommend.user_recommendations(ok, _recommendable(spark, folder))
+    return recommend.user_recommendations(ok, recommendable(
+        read_table(spark, folder, PRODUCT_RECORDS), read_table(spark, folder, BANNED_PRODUCTS)))
+
+
+def recommendation_backtest(spark: SparkSession, folder: str, cut: datetime | None = None) -> DataFrame:
+    """Recommendations as of a past moment, checked against later searches.
+
+    ``cut`` is that moment; by default the last day with requests begins there.
+    """
+    ok = requests.ok_requests(_decoded(spark, folder))
+    if cut is None:
+        cut = ok.agg(F.date_trunc("day", F.max("event_ts"))).first()[0]
+    at = F.lit(cut).cast("timestamp")
+    sent = read_table(spark, folder, PRODUCT_RECORDS).where(F.col("timestamp") < at)
+    banned = moderation.banned_at(read_table(spark, folder, BAN_PERIODS), cut)
+    return recommend.backtest(ok.where(F.col("event_ts") < at), ok.where(F.col("event_ts") >= at), recommendable(sent, banned))
 
 
 def client_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +137,8 @@ def restock_priorities(spark: SparkSession, folder: str) -> DataFrame:
 def next_searches(spark: SparkSession, folder: str) -> DataFrame:
     """What clients search for right after each query."""
     return requests.next_searches(_decoded(spark, folder))
+
+
+def search_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """A correction for every searched word that no allowed product's name contains."""
+    return corrections.search_corrections(_searches(spark, folder), product_documents(spark, folder))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstream.plans.clients import recommendable
 from shelfstream.schemas import CATEGORY_STATS, METRIC_SAMPLE, RECORD
 from shelfstream.session import run_folder
 from shelfstream.sources.tables import (
@@ -21,6 +22,7 @@ from shelfstream.streaming import alerts as alert_streams
 from shelfstream.streaming import metrics as metric_streams
 from shelfstream.streaming import notices as notice_streams
 from shelfstream.streaming import products as product_streams
+from shelfstream.streaming import recommendations
 from shelfstream.streaming import requests as request_streams
 from shelfstream.streaming import topics
 from shelfstream.streaming.runner import await_all, latest_per_key
@@ -190,3 +192,14 @@ def alert_notify_stream(spark: SparkSession, folder: str) -> DataFrame:
     await_all(spark, [notice_streams.start_notices(samples, rules, run, f"{run}/checkpoint")])
     notice_streams.finish_notices(spark, rules, run)
     return spark.read.parquet(f"{run}/outbox").drop("batch")
+
+
+def recommendation_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommendation requests answered while they stream in, and answers
+    renewed when later searches change them; the last answer per user."""
+    run = run_folder(spark, "recommendation_stream")
+    products = recommendable(read_table(spark, folder, PRODUCT_RECORDS), read_table(spark, folder, BANNED_PRODUCTS))
+    topic = {"path": f"{run}/recommendations"}
+    await_all(spark, [recommendations.start_recommendations(
+        spark, _records(spark, folder, REQUEST_RECORDS), products, f"{run}/state", topic, f"{run}/checkpoint")])
+    return recommendations.read_recommendations(spark.read.parquet(topic["path"]))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfstream.operators import moderation, products, search
 from shelfstream.schemas import PRODUCT_FIELDS
 from shelfstream.sources.sinks import batch_folder, topic_batch_writer
+from shelfstream.streaming.changes import current_folders, write_changes
 from shelfstream.streaming.files import read_parquet_or_none
 from shelfstream.streaming.runner import Trigger, await_all
 
@@ -146,54 +147,23 @@ def _earlier_batches(spark: SparkSession, root: str, batch_id: int) -> DataFrame
     return written.where(F.col("batch") < batch_id) if written is not None else None
 
 
-# Change folders that are folded into one, and so many of these again, and so on.
-FOLD = 16
-
-
 def start_current_upsert(spark: SparkSession, records: DataFrame, table_path: str, checkpoint: str,
                          trigger: Trigger = Trigger()):
     """Merge every micro-batch into the current-state product table.
 
-    A micro-batch writes the latest usable message of every product it
-    carries into its own folder.  Every ``FOLD`` folders are then merged into
-    one, and every ``FOLD`` of those again: each change is rewritten a few
-    times in all, and ``read_current`` finds the state in a few folders
-    however many micro-batches there were.  Replaying a micro-batch or
-    rerunning over the same messages leaves the table unchanged.
+    A micro-batch adds the latest usable message of every product it carries
+    to the table's changes.  Replaying a micro-batch or rerunning over the same
+    messages leaves the table unchanged.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = products.decode_products(batch, keep=("partition", "offset", "timestamp"))
-        products.current_products(decoded).write.mode("overwrite").parquet(_change_folder(table_path, 1, batch_id))
-        size = FOLD
-        while (batch_id + 1) % size == 0:
-            first = batch_id + 1 - size
-            parts = [_change_folder(table_path, size // FOLD, at) for at in range(first, batch_id + 1, size // FOLD)]
-            _merged(spark, parts).write.mode("overwrite").parquet(_change_folder(table_path, size, first))
-            size *= FOLD
+        write_changes(products.current_products(decoded), table_path, batch_id, _latest)
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return trigger.apply(writer).start()
 
 
-def _change_folder(table_path: str, size: int, first: int) -> str:
-    """The changes of ``size`` micro-batches from number ``first`` on."""
-    return batch_folder(f"{table_path}/changes" if size == 1 else f"{table_path}/folded/size={size}", first)
-
-
-def current_folders(table_path: str, batches: int) -> list[str]:
-    """The fewest folders that hold the changes of the first ``batches`` micro-batches."""
-    folders, at = [], 0
-    while at < batches:
-        size = 1
-        while at % (size * FOLD) == 0 and at + size * FOLD <= batches:
-            size *= FOLD
-        folders.append(_change_folder(table_path, size, at))
-        at += size
-    return folders
-
-
-def _merged(spark: SparkSession, folders: list[str]) -> DataFrame:
+def _latest(changes: DataFrame) -> DataFrame:
     """One row per product: the one with the greatest (partition, offset)."""
-    changes = spark.read.parquet(*folders)
     cols = [c for c in changes.columns if c != "product_id"]
     merged = changes.groupBy("product_id").agg(F.max_by(
         F.struct(*cols), F.struct("src_partition", "src_offset")).alias("_s"))
@@ -203,7 +173,7 @@ def _merged(spark: SparkSession, folders: list[str]) -> DataFrame:
 def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-state table, one row per product_id."""
     last = spark.read.parquet(f"{table_path}/changes").agg(F.max("batch")).first()[0]
-    return _merged(spark, current_folders(table_path, last + 1))
+    return _latest(spark.read.parquet(*current_folders(table_path, last + 1)))
 
 
 def compact_current(spark: SparkSession, table_path: str, snapshot_path: str) -> None:

@@ -14,6 +14,7 @@ from shelfstream.operators import alerts, metrics, moderation, products, request
 from shelfstream.schemas import METRIC_SAMPLE, RECORD
 from shelfstream.sources.records import parquet_record_stream
 from shelfstream.streaming import alerts as alert_streams
+from shelfstream.streaming import changes
 from shelfstream.streaming import metrics as metric_streams
 from shelfstream.streaming import products as product_streams
 from shelfstream.streaming import requests as request_streams
@@ -221,7 +222,7 @@ def test_current_upsert_stream_restart(spark, sf001, scratch, product_parts):
 
 
 def test_changes_are_folded_and_nothing_is_lost(spark, sf001, scratch, monkeypatch):
-    monkeypatch.setattr(product_streams, "FOLD", 2)
+    monkeypatch.setattr(changes, "FOLD", 2)
     parts = split_table(f"{sf001}/product_records.parquet", f"{scratch}/in", 7)
     for p in parts:
         release(p)
@@ -229,7 +230,7 @@ def test_changes_are_folded_and_nothing_is_lost(spark, sf001, scratch, monkeypat
         "recursiveFileLookup", True).parquet(f"{scratch}/in")
     run(spark, lambda: product_streams.start_current_upsert(spark, stream, f"{scratch}/current", f"{scratch}/ckpt"))
     batches = spark.read.parquet(f"{scratch}/current/changes").select("batch").distinct().count()
-    folders = product_streams.current_folders(f"{scratch}/current", batches)
+    folders = changes.current_folders(f"{scratch}/current", batches)
     assert batches == 7 and len(folders) == 3  # of 4, 2 and 1 micro-batches
     expected = products.current_products(products.decode_products(
         spark.read.parquet(f"{sf001}/product_records.parquet"), keep=("partition", "offset", "timestamp")))
@@ -238,7 +239,7 @@ def test_changes_are_folded_and_nothing_is_lost(spark, sf001, scratch, monkeypat
 
 @pytest.mark.parametrize("batches", [1, 15, 16, 17, 255, 256, 5000])
 def test_few_folders_hold_all_changes(batches):
-    folders = product_streams.current_folders("t", batches)
+    folders = changes.current_folders("t", batches)
     sizes = [int(f.split("size=")[1].split("/")[0]) if "size=" in f else 1 for f in folders]
     assert sum(sizes) == batches and len(folders) <= 15 * 4
     assert [int(f.rsplit("=", 1)[1]) for f in folders] == [sum(sizes[:i]) for i in range(len(sizes))]
