@@ -92,8 +92,8 @@ def copies(rate: Column, key: Column) -> Column:
 def mixed(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``docs`` with every row repeated by its rate; a row with no use goes."""
     # The generator over one value keeps the rate from being worked out again for a filter on it.
-    uses = docs.select("*", F.explode(F.array(copies(mixture.rate, F.col("doc_id")))).alias("_uses"))
-    return uses.select("*", F.explode(F.array_repeat(F.lit(1), F.col("_uses"))).alias("_use")).drop("_uses", "_use")
+    uses = docs.select(F.struct("*").alias("doc"), F.explode(F.array(copies(mixture.rate, F.col("doc_id")))).alias("uses"))
+    return uses.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("uses")))).select("doc.*")
 
 
 def _buckets(words: Column) -> Column:

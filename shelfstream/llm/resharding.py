@@ -30,11 +30,12 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int) ->
     the shared folder, and the result is read from them.  Rows stay whole, so
     sizes can differ by as much as a row.  Equal texts aren't kept together.
     """
-    rows = docs.drop("size", "shard", "slot").withColumns({
-        "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8,
-        "_old": old_shard.cast("int"),
-        "_block": F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.substring("text", 1, 100)), F.lit(BLOCKS)).cast("int")})
-    sizes = rows.groupBy("_old", "_block").agg(F.sum("size"), F.count(F.lit(1))).collect()  # old_shards * BLOCKS at most
+    # The documents' own columns stay together, so that their names can't clash with others.
+    own = F.struct(*(docs[f"`{c}`"] for c in docs.columns if c.lower() not in ("size", "shard", "slot")))
+    rows = docs.select(
+        own.alias("doc"), (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8).alias("size"), old_shard.cast("int").alias("old"),
+        F.pmod(F.xxhash64("doc_id", F.octet_length("text"), F.substring("text", 1, 100)), F.lit(BLOCKS)).cast("int").alias("block"))
+    sizes = rows.groupBy("old", "block").agg(F.sum("size"), F.count(F.lit(1))).collect()  # old_shards * BLOCKS at most
     placed = place_blocks({(r[0], r[1]): r[2] for r in sizes}, old_shards, shards)
     spark = docs.sparkSession
 
@@ -49,14 +50,13 @@ def reshard(docs: DataFrame, old_shard: Column, old_shards: int, shards: int) ->
         where.append((old, block, placed[old, block], len(own) - 1))
     first = {(s, k): sum(f[1] for f in own[:k]) for s, own in files.items() for k in range(len(own))}
     plan = spark.createDataFrame([(*w, first[w[2:]]) for w in where],
-                                 "_old int, _block int, shard int, _file int, _first long")
-    order = Window.partitionBy("shard", "_file").orderBy("doc_id", "size")
-    moved = rows.join(F.broadcast(plan), ["_old", "_block"]).withColumn(
-        "slot", F.col("_first") + F.row_number().over(order) - 1)
+                                 "old int, block int, shard int, file int, first long")
+    order = Window.partitionBy("shard", "file").orderBy("doc.doc_id", "size")
+    moved = rows.join(F.broadcast(plan), ["old", "block"]).select(
+        "doc.*", "size", "shard", (F.col("first") + F.row_number().over(order) - 1).alias("slot"))
     path = run_folder(spark, "shards")
-    moved.drop("_old", "_block", "_file", "_first").write.partitionBy("shard").parquet(path)
-    schema = moved.drop("_old", "_block", "_file", "_first").schema
-    return spark.read.schema(schema).parquet(path)
+    moved.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(moved.schema).parquet(path)
 
 
 def place_blocks(sizes: dict[tuple[int, int], int], old_shards: int, shards: int) -> dict[tuple[int, int], int]:
