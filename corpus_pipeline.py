@@ -8,6 +8,7 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstream.llm.contamination import decontaminated
 from shelfstream.llm.mixing import fit_mixture, mixed
@@ -29,9 +30,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each group of near duplicates: that with the smallest ``doc_id``.
+
+    Of rows that repeat this ``doc_id`` one stays; rows without one stay only
+    where their group has no other.  Null and empty texts are one group.
+    """
+    rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "corpus")
+    place = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), "row")
+    kept = near_duplicate_groups(rows.select(place.alias("doc_id"), "doc.text")).where("kept").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
