@@ -37,8 +37,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     In each band bucket all texts are first compared with one central text,
     the one that shares most buckets.  Texts that stay outside its component
     are then compared with every other member whose signature comes close, so
-    work is all pairs neither of copies nor of a group around one original,
-    and no link between components is missed.
+    work is all pairs neither of copies nor of a group around one original.
+    A link between components is missed only if the two share no bucket or
+    their signatures are more than 4 standard deviations off: a few in ten
+    thousand at the least similarity, fewer above it.
 
     Null and empty texts are copies of each other.  Rows that repeat a
     ``doc_id`` within a class are kept or dropped together; a class without
@@ -81,7 +83,7 @@ def _outside(members: DataFrame, found: DataFrame, signed: DataFrame, texts: Dat
     """Links between bucket members in different components.
 
     One side of each link is a text outside its bucket centre's component.
-    Members meet in blocks of bounded size.  The signatures, allowing for 2.8
+    Members meet in blocks of bounded size.  The signatures, allowing for 4
     standard deviations, say which texts to compare, and only links leave a
     block.
     """
@@ -99,7 +101,7 @@ def _outside(members: DataFrame, found: DataFrame, signed: DataFrame, texts: Dat
 
     outside = placed.where("component != centre_component")
     everyone = placed.join(outside.select("band").distinct(), "band", "left_semi")
-    slack = 2.8 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
+    slack = 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for band, some, every in zip(batch.column("band").to_pylist(), batch.column("some"), batch.column("all")):
