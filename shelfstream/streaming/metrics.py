@@ -19,21 +19,26 @@ def rate_of_window(samples: Column) -> Column:
 
     Samples are sorted, one per timestamp is kept (the greatest value), and
     consecutive differences summed (a drop counts as a reset contributing
-    the new value) over the seconds from first to last; null below two."""
-    ordered = F.array_sort(samples)
-    n_all = F.size(ordered)
-    # F.get returns null outside the array, where ANSI indexing would fail.
-    one_per_ts = F.filter(ordered, lambda x, i: (i == n_all - 1)
-                          | F.coalesce(F.get(ordered, i + 1)["ts"] != x["ts"], F.lit(True)))
-    d = one_per_ts
-    n = F.size(d)
+    the new value) over the seconds from first to last; null below two.
 
-    def step(i: Column) -> Column:
-        return counter_increase(F.get(d, i)["value"], F.get(d, i - 1)["value"])
-    total = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0),
-                        lambda acc, i: acc + F.coalesce(step(i), F.lit(0.0)))
-    seconds = (F.unix_micros(F.get(d, n - 1)["ts"]) - F.unix_micros(F.get(d, 0)["ts"])) / 1e6
-    return F.when(n >= 2, total / seconds)
+    One pass over the sorted samples: inside a function over an array, Spark
+    computes whatever the function refers to anew for every element."""
+    start = F.lit(None).cast("struct<first: timestamp, ts: timestamp, value: double, before: double, total: double>")
+
+    def increase(at: Column) -> Column:
+        return F.coalesce(counter_increase(at["value"], at["before"]), F.lit(0.0))
+
+    def add(at: Column, x: Column) -> Column:
+        same = at["ts"] == x["ts"]
+        return F.struct(
+            F.coalesce(at["first"], x["ts"]).alias("first"), x["ts"].alias("ts"), x["value"].alias("value"),
+            F.when(same, at["before"]).otherwise(at["value"]).alias("before"),
+            F.when(same, at["total"]).otherwise(F.coalesce(at["total"] + increase(at), F.lit(0.0))).alias("total"))
+
+    def rate(at: Column) -> Column:
+        seconds = (F.unix_micros(at["ts"]) - F.unix_micros(at["first"])) / 1e6
+        return F.when(seconds > 0, (at["total"] + increase(at)) / seconds)
+    return F.aggregate(F.array_sort(samples), start, add, rate)
 
 
 def start_counter_rates(samples: DataFrame, output_path: str, checkpoint: str,

@@ -136,3 +136,13 @@ def test_alert_state_keeps_two_minutes_of_a_long_first_batch():
     final = rows[rows["final"] & rows["resolved_at"].notna()]
     assert list(final[["started_at", "fired_at", "resolved_at"]].itertuples(index=False, name=None)) == [
         (1000, 1004, 1020)]
+
+
+def test_a_window_of_samples_is_sorted_once(spark):
+    from shelfstream.streaming.metrics import rate_of_window
+    at = dt.datetime(2026, 1, 1)
+    samples = spark.createDataFrame([([(at + dt.timedelta(seconds=t), v) for t, v in [
+        (45, 15.0), (15, 100.0), (60, 60.0), (30, 130.0), (30, 120.0)]],)], "s array<struct<ts: timestamp, value: double>>")
+    rates = samples.select(rate_of_window(F.col("s")).alias("rate"), rate_of_window(F.slice("s", 1, 1)).alias("one"))
+    assert [tuple(r) for r in rates.collect()] == [(2.0, None)]
+    assert str(rate_of_window(F.col("s"))).count("array_sort") == 1
