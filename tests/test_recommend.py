@@ -25,6 +25,19 @@ def test_recommendations(spark):
                                  (4, "p5", "C3", 0), (5, "p1", "C1", 0)]
 
 
+def test_a_query_stays_one_row_however_many_shelves_it_finds(spark):
+    products = spark.range(300).selectExpr("concat('часы ', id) AS name", "concat('C', id) AS category")
+    shelves = spark.range(300).selectExpr("concat('C', id) AS category", "cast(id AS int) AS shelf")
+    queries = spark.createDataFrame([("часы 7",), ("лампа",)], "norm_query string")
+    found = recommend.query_shelves(queries, products, shelves).collect()
+    assert [(r.norm_query, sorted(r.shelves)) for r in found] == [("часы 7", list(range(300)))]
+
+
+def test_tasks_get_a_bounded_number_of_searches(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "SEARCHES_PER_TASK", 2)
+    test_recommendations(spark)
+
+
 def test_dense_ids_are_exact_and_stable(spark):
     from shelfstream.operators.ids import dense_ids
     df = spark.range(0, 1000, 1, 7).selectExpr("cast(id * 3 as string) AS k")
