@@ -47,6 +47,18 @@ def test_dense_ids_are_exact_and_stable(spark):
     assert {r.k: r.n for r in numbered.collect()} == first
 
 
+def test_result_pages_travel_whole(spark):
+    requests = spark.createDataFrame([("search", "u1", "часы"), ("search", "u1", "часы"), ("search", "u1", "ремень"),
+                                      ("search", "u2", "часы")], "type string, user_id string, norm_query string")
+    pages = spark.createDataFrame([("часы", [1, 2]), ("ремень", [2, 3])], "norm_query string, products array<int>")
+    users = spark.createDataFrame([("u1", 0)], "user_id string, _u int")
+    found = recommend.interaction_strength(requests, pages, users)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2.0), (0, 2, 3.0), (0, 3, 1.0)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    opened = plan.index("Generate explode(products")
+    assert "Exchange" not in plan[:opened]
+
+
 def test_recommendation_model_ranks_products(spark):
     reqs = spark.createDataFrame(
         [("search", f"u{i % 7}", q) for i, q in enumerate(["часы", "ремень", "лампа"] * 20)]
