@@ -11,7 +11,7 @@ the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from shelfstream.llm.storage import by_batch, saved
 from shelfstream.llm.suffix_tree import DEPTH, EVIDENCE, QUESTIONS, Places, log_probability, question
 from shelfstream.llm.words import hash_words, row_slices
 
-SLICE_BYTES = 2 << 20
-BUCKET_KEYS = 1_000_000
+# Each slice sends a piece to each bucket, so small slices or buckets make many pieces.
+SLICE_BYTES = 4 << 20
+BUCKET_KEYS = 2_000_000
 LEAST_COUNT = 2  # in training texts, for a word to be a symbol of its own
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OTHER, END = np.uint64(0), np.uint64(1)
@@ -43,13 +44,17 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     slices = saved(flagged.mapInArrow(
         _slices, f"slice string, doc_ids array<{kind}>, held array<boolean>, lengths array<int>, "
-        "words binary, own binary, tokens binary, train_docs long, train_words long"), "language-scores")
+        "words binary, own binary, tokens binary, train_docs long, train_words long, n_words long, n_tokens long"), "language-scores")
     docs_seen, words_seen, distinct, n_places = (x or 0 for x in slices.agg(
-        F.sum("train_docs"), F.sum("train_words"), F.sum(F.octet_length("words") / 8),
-        F.sum(F.octet_length("tokens") / 4 + F.size("lengths"))).first())
+        *map(F.sum, ("train_docs", "train_words", "n_words", "n_tokens"))).first())
     total = docs_seen + words_seen
 
-    answers = _summed(slices.select("slice", F.col("words").alias("keys"), F.col("own").alias("values")), 0, distinct)
+    def own_words(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for k in range(batch.num_rows):
+            yield batch.column("slice")[k].as_py(), _keys(batch.column("words")[k].as_py()), _unplaned(
+                batch.column("own")[k].as_py(), np.int64)
+
+    answers = _summed(slices.select("slice", "words", "own"), own_words, 0, distinct)
     seen, once, frequent, rest = np.sum([np.frombuffer(r[0]) for r in answers.where("slice is null").select(
         "sums").collect()] or [np.zeros(4)], axis=0)
     size = seen + bool(docs_seen)
@@ -71,20 +76,16 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     def joined() -> DataFrame:
         given = answers.where("slice is not null").groupBy("slice").agg(
             F.sort_array(F.collect_list(F.struct("question", "bucket", "sums"))).alias("answers"))
-        return slices.drop("own", "train_docs", "train_words").join(given, "slice", "left").withColumn(
+        return slices.select("slice", "doc_ids", "held", "lengths", "words", "tokens").join(given, "slice", "left").withColumn(
             "answers", F.coalesce("answers", F.array().cast(given.schema["answers"].dataType)))
 
     for number in range(1, QUESTIONS + 1):
-        def ask(batch: pa.RecordBatch, number=number) -> Iterator[pa.RecordBatch]:
+        def ask(batch: pa.RecordBatch, number=number) -> Iterator[tuple]:
             for k in range(batch.num_rows):
                 *_, places, _, _, root, later = unpacked(batch, k)
-                keys, values = question(places, root, later[:number - 1])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("slice").slice(k, 1), pa.array([_steps(keys)]), pa.array([_planed(values)])],
-                    ["slice", "keys", "values"])
+                yield batch.column("slice")[k].as_py(), *question(places, root, later[:number - 1])
 
-        asked = joined().mapInArrow(by_batch(ask), "slice string, keys binary, values binary")
-        answers = answers.unionByName(_summed(asked, number, DEPTH * n_places))
+        answers = answers.unionByName(_summed(joined(), ask, number, n_places))
 
     def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for k in range(batch.num_rows):
@@ -112,19 +113,20 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
                                "train_tokens long, base_score double, score double")
 
 
-def _summed(asked: DataFrame, number: int, n_keys: float) -> DataFrame:
-    """Each slice's sorted ``keys`` answered with the sums of their ``values`` over all slices.
+def _summed(slices: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[tuple]], number: int, n_keys: int) -> DataFrame:
+    """Each slice's sorted keys answered with the sums of their values over all slices.
 
-    The result is written, so Spark may delete the shuffle files behind it at once.
+    ``ask`` makes (slice, keys, values) of a batch of ``slices``.  The result
+    is written, so Spark may delete the shuffle files behind it at once.
     """
-    buckets = int(n_keys) // BUCKET_KEYS + 1
+    buckets = n_keys // BUCKET_KEYS + 1
     evidence = number == QUESTIONS
-    conf = asked.sparkSession.conf
+    conf = slices.sparkSession.conf
     before = conf.get(CLEAN_UP)
     conf.set(CLEAN_UP, "true")
     try:
-        return saved(asked.mapInArrow(
-            by_batch(lambda batch: _to_buckets(batch, buckets)), "bucket int, slice string, keys binary, values binary"
+        return saved(slices.mapInArrow(
+            by_batch(lambda batch: _to_buckets(ask(batch), buckets)), "bucket int, slice string, keys binary, values binary"
         ).groupBy("bucket").applyInArrow(
             lambda table: _total(table, evidence), "slice string, bucket int, sums binary"
         ).withColumn("question", F.lit(number)), "language-scores")
@@ -145,23 +147,23 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number += 1
             row = (f"{TaskContext.get().partitionId()}-{number}", part.column("doc_id").to_pylist(), (~train).tolist(),
                    found.counts.tolist(), _steps(words), _planed(own.astype(np.int64)),
-                   _planed(tokens.astype(np.uint32)), int(train.sum()), int(own.sum()))
+                   _planed(tokens.astype(np.uint32)), int(train.sum()), int(own.sum()), len(words), len(tokens))
             kinds = (pa.string(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()),
-                     pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+                     pa.binary(), pa.binary(), pa.binary(), *[pa.int64()] * 4)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([v], t) for v, t in zip(row, kinds)],
-                ["slice", "doc_ids", "held", "lengths", "words", "own", "tokens", "train_docs", "train_words"])
+                ["slice", "doc_ids", "held", "lengths", "words", "own", "tokens", "train_docs", "train_words",
+                 "n_words", "n_tokens"])
 
 
-def _to_buckets(batch: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Cut each slice's sorted keys into ranges of equal width, one for each bucket."""
+def _to_buckets(asked: Iterator[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Cut each slice's sorted keys into ranges of equal width, one for each bucket; empty ones are left out."""
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
-    for name, keys, values in zip(*(batch.column(c).to_pylist() for c in ("slice", "keys", "values"))):
-        keys, values = _keys(keys), _unplaned(values, np.int64)
+    for name, keys, values in asked:
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows = [(i, name, _steps(keys[a:b]), _planed(values[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        rows = [(i, name, _steps(keys[a:b]), _planed(values[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
+            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
             ["bucket", "slice", "keys", "values"])
 
 
@@ -186,13 +188,15 @@ def _total(table: pa.Table, evidence: bool) -> pa.Table:
 
 
 def _planed(values: np.ndarray) -> bytes:
-    """Numbers as bytes, all first bytes before all second bytes: small or sorted numbers then compress well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """Numbers compressed, all first bytes before all second bytes, which suits small or sorted numbers."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unplaned(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    size, n = np.dtype(kind).itemsize, int.from_bytes(data[:8], "little")
+    planes = pa.decompress(memoryview(data)[8:], n * size, "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, n).T).view(kind).ravel()
 
 
 def _steps(keys: np.ndarray) -> bytes:

@@ -4,10 +4,12 @@ import collections
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfstream.llm import language_scores
+from shelfstream.llm.suffix_tree import Places, question
 
 END, OTHER = "\n", None
 
@@ -60,8 +62,22 @@ def test_scores_equal_a_plain_suffix_tree(spark, monkeypatch, slice_bytes, keys)
     rng = random.Random(5)  # texts of made-up words: set phrases, common words and rare ones
     phrases = [[f"p{i}-{k}" for k in range(6)] for i in range(8)]
     texts = [[w for _ in range(rng.randrange(12)) for w in rng.choice(
-        [rng.choice(phrases), [f"c{rng.randrange(9)}"], [f"r{rng.randrange(400)}"]])] for _ in range(150)]
+        [rng.choice(phrases), [f"c{rng.randrange(9)}"], [f"r{rng.randrange(400)}"], ["x", "y", "z"], ["y"],
+         ["x", "y", f"r{rng.randrange(400)}"]])] for _ in range(150)]
+    texts[::5] = texts[1::5]  # texts outside the training texts repeat what only one of these has
     table = spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.score for r in language_scores.score_language(table, F.col("doc_id") % 5 == 0).collect()}
     expected = plain_scores([t for i, t in enumerate(texts) if i % 5], texts)
     assert [found[i] for i in range(150)] == pytest.approx(list(expected), rel=1e-6)
+
+
+def test_longer_sequences_are_asked_for_only_where_they_can_matter():
+    """A passage seen twice whose words stand nowhere else: behind its first word, pairs already tell all."""
+    n = 20
+    before = np.arange(n) < 3
+    places = Places(np.arange(n, dtype=np.uint64), np.where(before, 50.0, 2.0), before, np.ones(n, bool))
+    root = np.full(n, 1e-4)
+    pairs, _ = question(places, root, [])
+    assert len(pairs) == n - 3
+    longer, _ = question(places, root, [np.full(len(pairs), 2)])
+    assert len(longer) == 2
