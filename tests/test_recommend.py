@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from shelfstream.operators import recommend
 
 # Made-up products and requests for the tests.
@@ -38,6 +40,16 @@ def test_tasks_get_a_bounded_number_of_searches(spark, monkeypatch):
     test_recommendations(spark)
 
 
+def test_tasks_get_fewer_searches_the_more_shelves_there_are(spark):
+    products = spark.range(3000).selectExpr("cast(id AS string) AS product_id", "concat('часы ', id) AS name",
+                                            "concat('C', id) AS category", "cast(id AS int) AS available")
+    searches = spark.range(3000).selectExpr("concat('u', id) AS user_id", "concat('часы ', id) AS norm_query", "1L AS n")
+    found = recommend.answers(searches.select("user_id"), searches, products)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    for key in ("user_id", "norm_query"):
+        assert set(re.findall(rf"hashpartitioning\({key}#\d+, (\d+)\), REPARTITION_BY_NUM", plan)) == {"5"}
+
+
 def test_dense_ids_are_exact_and_stable(spark):
     from shelfstream.operators.ids import dense_ids
     df = spark.range(0, 1000, 1, 7).selectExpr("cast(id * 3 as string) AS k")
