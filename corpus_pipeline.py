@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.llm.contamination import decontaminated
+from shelfstream.llm.key_filter import with_possible
 from shelfstream.llm.mixing import fit_mixture, mixed
 from shelfstream.llm.near_duplicates import near_duplicate_groups
 from shelfstream.llm.quality_rules import PREFIX, STATISTICS, fit_quality_rules, with_statistics
@@ -34,11 +35,15 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Of rows that repeat this ``doc_id`` one stays; rows without one stay only
     where their group has no other.  Null and empty texts are one group.
+    Rows that surely stay are passed on without a shuffle.
     """
     rows = saved(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "corpus")
     place = F.struct(F.col("doc.doc_id").isNull(), F.col("doc.doc_id"), "row")
-    kept = near_duplicate_groups(rows.select(place.alias("doc_id"), "doc.text")).where("kept").select("doc_id.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    groups = near_duplicate_groups(rows.select(place.alias("doc_id"), "doc.text"))
+    copies = saved(groups.where("not kept").select("doc_id.row"), "corpus")
+    rows = with_possible(rows, copies, "row")
+    unsure = rows.where("possible").join(copies, "row", "left_anti")
+    return rows.where("not possible").unionByName(unsure).select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

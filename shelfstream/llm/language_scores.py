@@ -27,7 +27,6 @@ from shelfstream.llm.words import hash_words, row_slices
 SLICE_BYTES = 4 << 20
 BUCKET_KEYS = 2_000_000
 LEAST_COUNT = 2  # in training texts, for a word to be a symbol of its own
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 OTHER, END = np.uint64(0), np.uint64(1)
 
 
@@ -116,22 +115,15 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
 def _summed(slices: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[tuple]], number: int, n_keys: int) -> DataFrame:
     """Each slice's sorted keys answered with the sums of their values over all slices.
 
-    ``ask`` makes (slice, keys, values) of a batch of ``slices``.  The result
-    is written, so Spark may delete the shuffle files behind it at once.
+    ``ask`` makes (slice, keys, values) of a batch of ``slices``.
     """
     buckets = n_keys // BUCKET_KEYS + 1
     evidence = number == QUESTIONS
-    conf = slices.sparkSession.conf
-    before = conf.get(CLEAN_UP)
-    conf.set(CLEAN_UP, "true")
-    try:
-        return saved(slices.mapInArrow(
-            by_batch(lambda batch: _to_buckets(ask(batch), buckets)), "bucket int, slice string, keys binary, values binary"
-        ).groupBy("bucket").applyInArrow(
-            lambda table: _total(table, evidence), "slice string, bucket int, sums binary"
-        ).withColumn("question", F.lit(number)), "language-scores")
-    finally:
-        conf.set(CLEAN_UP, before)
+    return saved(slices.mapInArrow(
+        by_batch(lambda batch: _to_buckets(ask(batch), buckets)), "bucket int, slice string, keys binary, values binary"
+    ).groupBy("bucket").applyInArrow(
+        lambda table: _total(table, evidence), "slice string, bucket int, sums binary"
+    ).withColumn("question", F.lit(number)), "language-scores")
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

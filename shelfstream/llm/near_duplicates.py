@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.llm.bag_minhash import signatures
 from shelfstream.llm.components import connected
+from shelfstream.llm.key_filter import with_possible
 from shelfstream.llm.storage import by_batch, saved
 from shelfstream.llm.words import counted, hash_words, mix, row_slices, shingles
 
@@ -56,7 +57,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     members = signed.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = saved(members.join(shared, "band"), "near-duplicates")
-    texts = rows.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
+    compared = members.select("node").distinct()
+    texts = with_possible(rows.select("node", "text"), compared, "node").where("possible").drop("possible")
+    texts = texts.join(compared, "node", "left_semi")
     texts = saved(texts.dropDuplicates(["node"]), "near-duplicates")
 
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
