@@ -61,7 +61,8 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     def unpacked(batch: pa.RecordBatch, k: int) -> tuple:
         """One slice: its words' counts, its places in the tree with their root probabilities, and later answers."""
         lengths = batch.column("lengths")[k].values.to_numpy().astype(np.int64)
-        tokens = _unplaned(batch.column("tokens")[k].as_py(), np.uint32)
+        by_count = _by_count(_unplaned(batch.column("own")[k].as_py(), np.int64))
+        tokens = by_count[_unplaned(batch.column("tokens")[k].as_py(), np.uint32)]
         sums: list[list[bytes]] = [[] for _ in range(QUESTIONS + 1)]
         for answer in batch.column("answers")[k].as_py():
             sums[answer["question"]].append(answer["sums"])
@@ -75,7 +76,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     def joined() -> DataFrame:
         given = answers.where("slice is not null").groupBy("slice").agg(
             F.sort_array(F.collect_list(F.struct("question", "bucket", "sums"))).alias("answers"))
-        return slices.select("slice", "doc_ids", "held", "lengths", "words", "tokens").join(given, "slice", "left").withColumn(
+        return slices.select("slice", "doc_ids", "held", "lengths", "words", "own", "tokens").join(given, "slice", "left").withColumn(
             "answers", F.coalesce("answers", F.array().cast(given.schema["answers"].dataType)))
 
     for number in range(1, QUESTIONS + 1):
@@ -127,7 +128,10 @@ def _summed(slices: DataFrame, ask: Callable[[pa.RecordBatch], Iterator[tuple]],
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbers into their slice's sorted distinct words, with the words' counts in training texts."""
+    """Texts as numbers of their slice's distinct words, which are sorted, with the words' counts in training texts.
+
+    Words are numbered by these counts, as small numbers for frequent words compress best.
+    """
     number = 0
     for batch in batches:
         for start, stop in row_slices(batch.column("text"), SLICE_BYTES):
@@ -136,10 +140,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, tokens = np.unique(found.hashes, return_inverse=True)
             train = ~part.column("held_out").to_numpy(zero_copy_only=False)
             own = np.bincount(tokens[np.repeat(train, found.counts)], minlength=len(words))
+            places = np.empty(len(words), np.uint32)
+            places[_by_count(own)] = np.arange(len(words))
             number += 1
             row = (f"{TaskContext.get().partitionId()}-{number}", part.column("doc_id").to_pylist(), (~train).tolist(),
                    found.counts.tolist(), _steps(words), _planed(own.astype(np.int64)),
-                   _planed(tokens.astype(np.uint32)), int(train.sum()), int(own.sum()), len(words), len(tokens))
+                   _planed(places[tokens]), int(train.sum()), int(own.sum()), len(words), len(tokens))
             kinds = (pa.string(), pa.list_(part.schema.field("doc_id").type), pa.list_(pa.bool_()), pa.list_(pa.int32()),
                      pa.binary(), pa.binary(), pa.binary(), *[pa.int64()] * 4)
             yield pa.RecordBatch.from_arrays(
@@ -153,7 +159,7 @@ def _to_buckets(asked: Iterator[tuple], buckets: int) -> Iterator[pa.RecordBatch
     edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
     for name, keys, values in asked:
         cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        rows = [(i, name, _steps(keys[a:b]), _planed(values[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        rows = [(i, name, _steps(keys[a:b]), _planed(_unsigned(values[a:b]))) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int32(), pa.string(), pa.binary(), pa.binary()))],
             ["bucket", "slice", "keys", "values"])
@@ -166,7 +172,7 @@ def _total(table: pa.Table, evidence: bool) -> pa.Table:
     least ``LEAST_COUNT``, and what the keys below that sum up to.
     """
     keys = [_keys(k) for k in table.column("keys").to_pylist()]
-    values = np.concatenate([_unplaned(v, np.int64) for v in table.column("values").to_pylist()])
+    values = _signed(np.concatenate([_unplaned(v, np.int64) for v in table.column("values").to_pylist()]))
     distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.bincount(inverse, values, len(distinct))
     sums = (sums >= EVIDENCE if evidence else sums).astype(np.int64)
@@ -179,6 +185,20 @@ def _total(table: pa.Table, evidence: bool) -> pa.Table:
                      pa.array([*answers, about.tobytes()], pa.binary())], ["slice", "bucket", "sums"])
 
 
+def _by_count(counts: np.ndarray) -> np.ndarray:
+    """Where the largest count stands, the next one and so on."""
+    return np.argsort(-counts, kind="stable")
+
+
+def _unsigned(values: np.ndarray) -> np.ndarray:
+    """0, -1, 1, -2 ... as 0, 1, 2, 3 ..., so that small negative numbers have few bytes too."""
+    return (values << 1) ^ (values >> 63)
+
+
+def _signed(values: np.ndarray) -> np.ndarray:
+    return (values >> 1) ^ -(values & 1)
+
+
 def _planed(values: np.ndarray) -> bytes:
     """Numbers compressed, all first bytes before all second bytes, which suits small or sorted numbers."""
     planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()

@@ -3,8 +3,10 @@
 import collections
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,23 @@ def test_longer_sequences_are_asked_for_only_where_they_can_matter():
     assert len(pairs) == n - 3
     longer, _ = question(places, root, [np.full(len(pairs), 2)])
     assert len(longer) == 2
+
+
+def test_small_negative_numbers_are_stored_in_few_bytes():
+    values = np.random.default_rng(3).integers(-100, 100, 20_000)
+    packed = language_scores._planed(language_scores._unsigned(values))
+    assert len(packed) < 1.1 * len(values) < 0.9 * len(language_scores._planed(values))
+    assert (language_scores._signed(language_scores._unplaned(packed, np.int64)) == values).all()
+
+
+def test_frequent_words_have_small_numbers():
+    texts = pa.array(["b a c a", "a c a", "d d d d d d"])  # the last is outside the training texts
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2, 3]), texts, pa.array([False, False, True])], ["doc_id", "text", "held_out"])
+    tokens = language_scores._unplaned(next(_slices_of(batch)).column("tokens")[0].as_py(), np.uint32)
+    assert tokens.tolist() == [2, 0, 1, 0, 0, 1, 0, *[3] * 6]
+
+
+def _slices_of(batch):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(language_scores.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+        yield from language_scores._slices(iter([batch]))
