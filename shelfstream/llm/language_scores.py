@@ -6,7 +6,8 @@ twice one by one and all others as one symbol, whose words share its
 probability.  Words and sequences grow with the corpus, so their counts are
 never gathered: texts are packed into slices, slices send their distinct words
 and sequences to buckets by hash, and each bucket answers with the sums over
-the corpus.
+the corpus.  Slices are stored by name, so they stay in place when answers are
+joined to them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.llm.storage import by_batch, saved
+from shelfstream.llm.storage import by_batch, saved, saved_by
 from shelfstream.llm.suffix_tree import DEPTH, EVIDENCE, QUESTIONS, Places, log_probability, question
 from shelfstream.llm.words import hash_words, row_slices
 
@@ -41,7 +42,7 @@ def score_language(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     flagged = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    slices = saved(flagged.mapInArrow(
+    slices = saved_by("slice", flagged.mapInArrow(
         _slices, f"slice string, doc_ids array<{kind}>, held array<boolean>, lengths array<int>, "
         "words binary, own binary, tokens binary, train_docs long, train_words long, n_words long, n_tokens long"), "language-scores")
     docs_seen, words_seen, distinct, n_places = (x or 0 for x in slices.agg(

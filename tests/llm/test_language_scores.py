@@ -103,3 +103,16 @@ def _slices_of(batch):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(language_scores.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
         yield from language_scores._slices(iter([batch]))
+
+
+def test_texts_are_placed_once(spark):
+    """Only the answers are shuffled to join them to the texts, and no table stays in the catalog."""
+    rows = [(None, "a b a b"), (1, None), (1, ""), (2, "a b c"), (2, "a b c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = language_scores.score_language(table, F.col("doc_id") == 2)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == plan.count("Exchange") == 1
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("shelfstream_")]
+    found = sorted((r.doc_id or 0, r.held_out, r.n_tokens) for r in scores.collect())
+    assert found == [(0, False, 5), (1, False, 1), (1, False, 1), (2, True, 4), (2, True, 4)]
+    assert language_scores.score_language(table.limit(0), F.lit(False)).count() == 0
