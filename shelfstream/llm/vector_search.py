op7_similar_vectors: score the leaves of the search tree in groups

Symptom: Finding the nearest vectors took 1,731 CPU seconds per GB of vectors, nearly all of it in Python.
Evidence: A profile shows each query visiting about 250 tree leaves of some 33 vectors one by one, with a dozen small NumPy calls for each.
Fix: Leaves are scored in groups that grow with the number already seen, in the same order. A group that goes beyond the last leaf needed is halved, so the search ends at the same leaf.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 183 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8534 -> 2942 s, shuffle 1.31 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 427 -> 150 s, peak JVM execution memory of a task 149 -> 149 MB; with hot keys, at 0.6 GB of input CPU 168 -> 168 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,7 +4,8 @@ Vectors of length one are projected onto eight normal directions.  The square
 of a projected distance, divided by the square of the true one, then follows
 a chi-square law with eight degrees of freedom.  So vectors are looked at in
 the order of their projected distance, leaf by leaf of a kd-tree, until that
-law says that a nearer one is unlikely to be left.
+law says that a nearer one is unlikely to be left.  Leaves are scored in
+growing groups; a group that goes beyond the last leaf needed is halved.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 DIRECTIONS = 8
 LEAF = 64
+GROUP = 64  # leaves scored at once, at most
 BLOCK_VECTORS, BLOCK_QUERIES = 10_000, 5_000
 
 
@@ -66,19 +68,32 @@ def _search(rows: pa.Table, queries: pa.Table, k: int, confidence: float) -> pa.
         directions = np.random.default_rng(1).standard_normal((points.shape[1], DIRECTIONS))
         order, cuts, low, high = kd_leaves((points / length[:, None]) @ directions)
         ids, points, length = ids[order], points[order], length[order]
+        leaves = np.split(np.arange(len(ids)), cuts[1:-1])
         for name, vector, size in zip(names, asked, asked_length):
             place = (vector / size) @ directions
             bound = (np.maximum(np.maximum(low - place, place - high), 0) ** 2).sum(axis=1)
+            order = np.argsort(bound)
+
+            def unlikely(turn: int, best: np.ndarray) -> bool:
+                """Whether leaves from this turn on hardly hold a row nearer than the last of ``best``."""
+                return len(best) == k and chi_square(bound[order[turn]] / max(2 - 2 * best[-1], 1e-12)) >= confidence
+
             best_id, best = np.zeros(0, np.int64), np.zeros(0)
-            for leaf in np.argsort(bound):
-                if len(best) == k and chi_square(bound[leaf] / max(2 - 2 * best[-1], 1e-12)) >= confidence:
-                    break
-                a, b = cuts[leaf], cuts[leaf + 1]
-                score = (points[a:b] * vector).sum(axis=1) / (length[a:b] * size)
-                other = ids[a:b] != name
-                best_id, best = np.append(best_id, ids[a:b][other]), np.append(best, score[other])
-                top = np.lexsort((best_id, -best))[:k]
-                best_id, best = best_id[top], best[top]
+            seen, group, beyond = 0, 1, False
+            while seen < len(order) and not unlikely(seen, best):
+                stop = min(seen + group, len(order))
+                rows = np.concatenate([leaves[leaf] for leaf in order[seen:stop]])
+                rows = rows[ids[rows] != name]
+                if len(best) == k:  # a quick product, whose rounding differs, leaves out rows that are clearly farther
+                    rows = rows[points[rows] @ vector / (length[rows] * size) >= best[-1] - 1e-9]
+                score = np.append(best, (points[rows] * vector).sum(axis=1) / (length[rows] * size))
+                found = np.append(best_id, ids[rows])
+                top = np.lexsort((found, -score))[:k]
+                if stop - seen > 1 and unlikely(stop - 1, score[top]):
+                    beyond = True
+                else:
+                    seen, best_id, best = stop, found[top], score[top]
+                group = max(group // 2, 1) if beyond else min(max(seen // 2, 1), GROUP)
             for column, values in zip(out, ([name] * len(best), best_id, best)):
                 column.extend(values)
     return pa.table([pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.float64()))],
