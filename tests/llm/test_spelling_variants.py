@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
-from shelfstream.llm.spelling_variants import letter_runs, spelling_variants
+from pyspark.sql import functions as F
+
+from shelfstream.llm.spelling_variants import letter_runs, near_words, spelling_variants
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -59,3 +62,19 @@ def test_letter_runs(spark):
     found = Counter((r.doc_id, r.word) for r in letter_runs(docs).collect())
     assert found == Counter([(1, w) for w in ["don", "t", "stop", "Été", "ÉtÉ", "x", "y", "uf"]] + [(None, "a"), (5, "ab" * 9000)])
     assert spelling_variants(letter_runs(docs.limit(0))).count() == 0
+
+
+def test_each_pair_is_found_once(spark):
+    """Letters repeated in a row can be inserted at several places; a null has no near words."""
+    words = ["".join(w) for size in range(7) for w in product("ab", repeat=size)] + ["aaaaaaaé", "aaaaaaa", "aaaaaaaa", "éaaaaaaa"]
+    counts = spark.createDataFrame([(w, i) for i, w in enumerate(words)] + [(None, 1)], "word string, n long")
+    found = Counter(tuple(r) for r in near_words(counts).collect())
+    assert found == Counter((w, v, i) for w in words for i, v in enumerate(words) if one_edit(w, v))
+
+
+def test_words_with_a_common_ending_are_hardly_compared(spark, monkeypatch):
+    """Without the check of the distance, all pairs compared are returned."""
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.lit(1))
+    rng = random.Random(8)
+    words = {"".join(rng.choices("abcdefghijklmnop", k=8)) + "fication" for _ in range(1000)}
+    assert near_words(spark.createDataFrame([(w, 1) for w in words], "word string, n long")).count() < 1000
